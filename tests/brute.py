@@ -107,3 +107,49 @@ def pct(count: int, total: int) -> float:
     import numpy as np
 
     return float(np.round(count / total * 100, 2))
+
+
+def load_files(exports_rows, prefix: str = ""):
+    """``[(path, arrived_ts, valid, workout, samples)]`` for the listed files."""
+    out = []
+    for r in exports_rows:
+        name = r["file_path"].rsplit("/", 1)[-1]
+        if listed(name, prefix):
+            ok, w, s = parse(r["content"])
+            out.append((r["file_path"], r["arrived_ts"], ok, w, s))
+    return out
+
+
+def import_model(files, stored_keys: set, stored_seconds: set, by_arrival: bool = False,
+                 claimed: set | None = None):
+    """Report ``{path: (workouts_inserted, samples_inserted)}`` and the rows it appends.
+
+    Applies the batch rules: per key the valid file with the smallest path
+    (or earliest arrival, then path) wins; a winner appends its summary when
+    the key is not stored and those samples whose second is not stored.
+    """
+    claimed = claimed or set()
+    best = {}
+    for path, arrived, ok, w, s in files:
+        if not ok:
+            continue
+        key = (w["athlete"], w["workout_id"])
+        if key in claimed:
+            continue
+        rank = (arrived, path) if by_arrival else (path,)
+        if key not in best or rank < best[key][0]:
+            best[key] = (rank, path)
+    winners = {v[1] for v in best.values()}
+    report, new_workouts, new_samples = {}, [], []
+    for path, arrived, ok, w, s in files:
+        if path not in winners:
+            report[path] = (0, 0)
+            continue
+        key = (w["athlete"], w["workout_id"])
+        wi = 0 if key in stored_keys else 1
+        if wi:
+            new_workouts.append(dict(w, source_file=path))
+        added = [(key[0], key[1], e, hr) for e, hr, _ in s if (key[0], key[1], e) not in stored_seconds]
+        new_samples.extend((path,) + a for a in added)
+        report[path] = (wi, len(added))
+    return report, new_workouts, new_samples, best
