@@ -50,12 +50,13 @@ def file_zone_counts(parsed: DataFrame, scheme: ZoneScheme) -> DataFrame:
     hr_texts = F.transform("sample_lines", lambda line: F.get(csv_fields(line), 2))
     hrs = F.transform(hr_texts, lambda t: F.when(t != "", t).try_cast("int"))
     with_hr = valid.select("athlete", "workout_id", "source_file", "arrived_ts", hrs.alias("_hr"))
-    counts = []
-    for i, z in enumerate(scheme.labels):
-        counts.append(
-            F.size(F.filter("_hr", lambda h, z=z: h.isNotNull() & (scheme.classify(h) == F.lit(z))))
-            .cast("long").alias(f"_n{i}")
-        )
+
+    def in_zone(z: int):
+        return lambda h: h.isNotNull() & (scheme.classify(h) == F.lit(z))
+
+    counts = [
+        F.size(F.filter("_hr", in_zone(z))).cast("long").alias(f"_n{i}") for i, z in enumerate(scheme.labels)
+    ]
     return with_hr.select("athlete", "workout_id", "source_file", "arrived_ts", *counts)
 
 
