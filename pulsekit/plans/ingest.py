@@ -69,8 +69,21 @@ class Store:
     def samples(self) -> DataFrame:
         return self.tables.samples()
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Samples range-partitioned by date and key before a write.
+
+        Each write task then holds a contiguous slice of dates and keys: a
+        date folder gets few files instead of one per task, tasks stay even
+        (range bounds come from a sample of the rows), and each file's
+        min/max statistics on the key let lookups skip it.
+        """
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.select(*SAMPLES_SCHEMA.fieldNames()).repartitionByRange(
+            n, "workout_date", "athlete", "workout_id", "elapsed_s"
+        )
+
     def append_samples(self, rows: DataFrame) -> None:
-        (rows.select(*SAMPLES_SCHEMA.fieldNames()).write.mode("append")
+        (self._clustered(rows).write.mode("append")
          .partitionBy("workout_date").parquet(self.tables.path(SAMPLES)))
 
     def append_workouts(self, rows: DataFrame) -> None:
@@ -80,7 +93,7 @@ class Store:
         """Write initial tables into an empty store folder."""
         (workouts.select(*WORKOUTS_SCHEMA.fieldNames()).write.mode("errorifexists")
          .parquet(self.tables.path(WORKOUTS)))
-        (samples.select(*SAMPLES_SCHEMA.fieldNames()).write.mode("errorifexists")
+        (self._clustered(samples).write.mode("errorifexists")
          .partitionBy("workout_date").parquet(self.tables.path(SAMPLES)))
         return self
 
@@ -187,5 +200,7 @@ def write_deduplicated_samples(samples: DataFrame, target: str) -> DataFrame:
     caller's step.
     """
     deduped = dedupe_samples(samples).select(*SAMPLES_SCHEMA.fieldNames())
-    deduped.write.mode("errorifexists").partitionBy("workout_date").parquet(target)
+    n = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = deduped.repartitionByRange(n, "workout_date", "athlete", "workout_id", "elapsed_s")
+    clustered.write.mode("errorifexists").partitionBy("workout_date").parquet(target)
     return samples.sparkSession.read.schema(SAMPLES_SCHEMA).parquet(target).select(*SAMPLES_SCHEMA.fieldNames())

@@ -28,6 +28,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.files.maxPartitionBytes", str(1 << 20))
+        .config("spark.sql.files.openCostInBytes", str(64 << 10))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
