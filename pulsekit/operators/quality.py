@@ -115,19 +115,29 @@ def missing_hr_runs(samples: DataFrame) -> DataFrame:
 
 
 def store_integrity_report(workouts: DataFrame, samples: DataFrame) -> DataFrame:
-    """One row of table-health figures, each a scalar subquery over the tables."""
-    s = samples.agg(
-        F.count(F.lit(1)).alias("sample_rows"), F.count_if(F.col("hr_bpm").isNull()).alias("null_hr")
+    """One row of table-health figures from one scan of each table.
+
+    Samples are aggregated per stored second, then per workout; summaries per
+    workout. The two per-workout frames are both hash-partitioned on the key,
+    so their full outer join needs no further shuffle, and one global
+    aggregate over the join yields every figure.
+    """
+    per_second = samples.groupBy(*SAMPLE_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("hr_bpm").isNull()).alias("_null")
+    )
+    per_workout = per_second.groupBy(*WORKOUT_KEY).agg(
+        F.sum("_rows").alias("_s_rows"), F.sum("_null").alias("_s_null"), F.count(F.lit(1)).alias("_s_seconds")
+    )
+    summaries = workouts.groupBy(*WORKOUT_KEY).agg(F.count(F.lit(1)).alias("_w_rows"))
+    both = per_workout.join(summaries, list(WORKOUT_KEY), "full_outer")
+    has_s, has_w = F.col("_s_rows").isNotNull(), F.col("_w_rows").isNotNull()
+    return both.agg(
+        F.coalesce(F.sum("_w_rows"), F.lit(0)).cast("long").alias("workout_rows"),
+        F.coalesce(F.sum("_s_rows"), F.lit(0)).cast("long").alias("sample_rows"),
+        F.count_if(has_w).cast("long").alias("workouts"),
+        (F.coalesce(F.sum("_s_rows"), F.lit(0)) - F.coalesce(F.sum("_s_seconds"), F.lit(0)))
+        .cast("long").alias("repeated_sample_rows"),
+        F.count_if(has_s & ~has_w).cast("long").alias("orphan_workouts"),
+        F.count_if(has_w & ~has_s).cast("long").alias("empty_workouts"),
+        F.coalesce(F.sum("_s_null"), F.lit(0)).cast("long").alias("null_hr"),
     )
-    figures = {
-        "workout_rows": workouts.select(F.count(F.lit(1))).scalar(),
-        "sample_rows": s.select("sample_rows").scalar(),
-        "workouts": workouts.select(*WORKOUT_KEY).distinct().select(F.count(F.lit(1))).scalar(),
-        "repeated_sample_rows": s.select("sample_rows").scalar()
-        - samples.select(*SAMPLE_KEY).distinct().select(F.count(F.lit(1))).scalar(),
-        "orphan_workouts": orphan_samples(samples, workouts).select(F.count(F.lit(1))).scalar(),
-        "empty_workouts": workouts_without_samples(workouts, samples).select(F.count(F.lit(1))).scalar(),
-        "null_hr": s.select("null_hr").scalar(),
-    }
-    one = workouts.sparkSession.range(1)
-    return one.select(*[v.cast("long").alias(k) for k, v in figures.items()])

@@ -52,22 +52,49 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 REPORT_COLUMNS = ("source_file", "workouts_inserted", "samples_inserted")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 @dataclass(frozen=True)
 class Store:
-    """A writable table folder: summaries and samples (partitioned by workout_date)."""
+    """Stored summaries and samples: an optional read-only base plus appended rows.
+
+    Appends go to ``root`` (samples partitioned by ``workout_date``). Reads
+    return the base folder's tables, if one is named, together with
+    everything appended under ``root``; the base is never written, so a large
+    snapshot can take new days without being rewritten.
+    """
 
     spark: SparkSession
     root: str
+    base: str | None = None
 
     @property
     def tables(self) -> Tables:
         return Tables(self.spark, self.root)
 
+    def _read(self, name: str, schema) -> DataFrame:
+        parts = []
+        if self.base is not None:
+            parts.append(Tables(self.spark, self.base).read(name))
+        if path_exists(self.spark, self.tables.path(name)):
+            parts.append(self.tables.read(name))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def workouts(self) -> DataFrame:
-        return self.tables.workouts()
+        return self._read(WORKOUTS, WORKOUTS_SCHEMA)
 
     def samples(self) -> DataFrame:
-        return self.tables.samples()
+        return self._read(SAMPLES, SAMPLES_SCHEMA)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Samples range-partitioned by date and key before a write.

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators import keys as K
-from pulsekit.plans.ingest import DEFAULT_BROADCAST_ROWS, Store, plan_import, semi_join_checked
+from pulsekit.plans.ingest import DEFAULT_BROADCAST_ROWS, Store, path_exists, plan_import, semi_join_checked
 from pulsekit.session import stage
 from pulsekit.sources import exports as X
 from pulsekit.sources.tables import EXPORTS_SCHEMA, SAMPLE_KEY, WORKOUT_KEY
@@ -38,13 +38,6 @@ REPORT_DIR = "_ingest_report"
 CLAIMS_DIR = "_ingest_claims"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def read_exports_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows of export tables (Parquet, ``hr_exports`` schema) landing in a folder."""
     reader = spark.readStream.schema(EXPORTS_SCHEMA)
@@ -75,7 +68,7 @@ class IncrementalImport:
         return f"{base}/batch_id={batch_id}"
 
     def _earlier_claims(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if not _path_exists(spark, self.claims_path):
+        if not path_exists(spark, self.claims_path):
             return None
         return spark.read.parquet(self.claims_path).where(F.col("batch_id") < batch_id)
 
@@ -83,7 +76,7 @@ class IncrementalImport:
         spark = batch.sparkSession
         parsed = stage(X.parse_exports(X.listed_exports(batch, self.prefix)), "stream-parsed")
         report_dir = self._batch_path(self.report_path, batch_id)
-        if _path_exists(spark, report_dir + "/_SUCCESS"):
+        if path_exists(spark, report_dir + "/_SUCCESS"):
             # A retry: the plan of the first attempt stands; fill in what is missing.
             claims = spark.read.parquet(self._batch_path(self.claims_path, batch_id))
             self._append(parsed, claims)
