@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators import keys as K
 from pulsekit.operators.quality import dedupe_samples
-from pulsekit.session import stage
+from pulsekit.session import StageArea, stage
 from pulsekit.sources import exports as X
 from pulsekit.sources.tables import (
     SAMPLE_KEY,
@@ -150,18 +150,19 @@ class ImportPlan:
 
 def plan_import(parsed: DataFrame, store: Store, keys: Sequence[str] = WORKOUT_KEY, order: str = K.BY_PATH,
                 claimed: DataFrame | None = None,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> ImportPlan:
+                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, area: StageArea | None = None) -> ImportPlan:
     """Stage what an import of ``parsed`` files would append, and its report.
 
     ``claimed`` optionally lists keys that earlier loads already assigned to a
-    file; files of those keys lose. Nothing is written to the store.
+    file; files of those keys lose. Nothing is written to the store. Staged
+    folders are recorded in ``area`` when one is given.
     """
     keys = list(keys)
     valid = X.valid_exports(parsed)
     files = valid.select(*keys, "source_file", "arrived_ts")
     if claimed is not None:
         files = files.join(claimed.select(*keys).distinct(), keys, "left_anti")
-    outcomes = stage(K.file_outcomes(files, store.workouts(), keys, order), "outcomes")
+    outcomes = stage(K.file_outcomes(files, store.workouts(), keys, order), "outcomes", area)
     winners = outcomes.where(F.col("is_winner"))
 
     winner_files = winners.select("source_file")
@@ -169,12 +170,14 @@ def plan_import(parsed: DataFrame, store: Store, keys: Sequence[str] = WORKOUT_K
                                                          broadcast_rows=broadcast_rows))
     stored = semi_join_checked(store.samples().select(*SAMPLE_KEY), winners.select(*keys).distinct(),
                                keys, broadcast_rows=broadcast_rows)
-    new_samples = stage(winner_samples.join(stored.distinct(), list(SAMPLE_KEY), "left_anti"), "new-samples")
+    new_samples = stage(winner_samples.join(stored.distinct(), list(SAMPLE_KEY), "left_anti"), "new-samples",
+                        area)
 
     new_keys = winners.where(~F.col("is_stored")).select("source_file")
     new_workouts = stage(
         _summary_rows(semi_join_checked(valid, new_keys, ["source_file"], broadcast_rows=broadcast_rows)),
         "new-workouts",
+        area,
     )
 
     sample_counts = new_samples.groupBy("source_file").agg(F.count(F.lit(1)).alias("samples_inserted"))
@@ -189,6 +192,7 @@ def plan_import(parsed: DataFrame, store: Store, keys: Sequence[str] = WORKOUT_K
             F.coalesce("samples_inserted", F.lit(0)).cast("long").alias("samples_inserted"),
         ),
         "report",
+        area,
     )
     return ImportPlan(report, new_samples, new_workouts, winners.select(*keys, "source_file"))
 
@@ -199,10 +203,12 @@ def import_exports(exports: DataFrame, store: Store, keys: Sequence[str] = WORKO
 
     ``keys=("workout_id",)`` reproduces the legacy single-column key.
     """
-    parsed = stage(X.parse_exports(X.listed_exports(exports, prefix)), "parsed")
-    plan = plan_import(parsed, store, keys, K.BY_PATH, broadcast_rows=broadcast_rows)
+    area = StageArea(exports.sparkSession)
+    parsed = area.stage(X.parse_exports(X.listed_exports(exports, prefix)), "parsed")
+    plan = plan_import(parsed, store, keys, K.BY_PATH, broadcast_rows=broadcast_rows, area=area)
     store.append_samples(plan.new_samples)
     store.append_workouts(plan.new_workouts)
+    area.release(keep=(plan.report,))
     return plan.report
 
 
@@ -213,9 +219,13 @@ def append_samples_plain(exports: DataFrame, store: Store, prefix: str = "") ->
     appends everything twice. Returns one row per listed file with
     ``samples_appended`` (0 for an invalid file).
     """
-    parsed = stage(X.parse_exports(X.listed_exports(exports, prefix)), "parsed")
-    report = parsed.select("source_file", F.col("sample_count").cast("long").alias("samples_appended"))
+    area = StageArea(exports.sparkSession)
+    parsed = area.stage(X.parse_exports(X.listed_exports(exports, prefix)), "parsed")
+    report = area.stage(
+        parsed.select("source_file", F.col("sample_count").cast("long").alias("samples_appended")), "report"
+    )
     store.append_samples(X.explode_samples(parsed))
+    area.release(keep=(report,))
     return report
 
 

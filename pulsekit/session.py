@@ -64,13 +64,43 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
         return default.rstrip("/")
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, area: StageArea | None = None) -> DataFrame:
     """Write ``df`` once under the checkpoint folder and return a frame reading it.
 
     The result no longer depends on the inputs of ``df``: later appends to the
-    tables it was computed from do not change it.
+    tables it was computed from do not change it. With ``area`` the folder is
+    recorded so that the job can remove it when it no longer needs it.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/pulsekit-stage/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    if area is not None:
+        area.paths.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class StageArea:
+    """The staged folders one job run created, removed by ``release``.
+
+    Only folders written through this object in this run are ever deleted;
+    a job releases them once its writes are done, keeping the ones whose
+    frames it hands back to the caller.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        return stage(df, label, self)
+
+    def release(self, keep: tuple[DataFrame, ...] = ()) -> None:
+        kept = {f for k in keep for f in k.inputFiles()}
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            if any(path in f for f in kept):
+                continue
+            jpath = jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(conf).delete(jpath, True)
+        self.paths = [p for p in self.paths if any(p in f for f in kept)]

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators import keys as K
 from pulsekit.plans.ingest import DEFAULT_BROADCAST_ROWS, Store, path_exists, plan_import, semi_join_checked
-from pulsekit.session import stage
+from pulsekit.session import StageArea
 from pulsekit.sources import exports as X
 from pulsekit.sources.tables import EXPORTS_SCHEMA, SAMPLE_KEY, WORKOUT_KEY
 
@@ -74,34 +74,36 @@ class IncrementalImport:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = stage(X.parse_exports(X.listed_exports(batch, self.prefix)), "stream-parsed")
+        area = StageArea(spark)
+        parsed = area.stage(X.parse_exports(X.listed_exports(batch, self.prefix)), "stream-parsed")
         report_dir = self._batch_path(self.report_path, batch_id)
         if path_exists(spark, report_dir + "/_SUCCESS"):
             # A retry: the plan of the first attempt stands; fill in what is missing.
             claims = spark.read.parquet(self._batch_path(self.claims_path, batch_id))
-            self._append(parsed, claims)
-            return
-        plan = plan_import(parsed, self.store, self.keys, K.BY_ARRIVAL,
-                           claimed=self._earlier_claims(spark, batch_id),
-                           broadcast_rows=self.broadcast_rows)
-        plan.winners.write.mode("overwrite").parquet(self._batch_path(self.claims_path, batch_id))
-        plan.report.write.mode("overwrite").parquet(report_dir)
-        self.store.append_samples(plan.new_samples)
-        self.store.append_workouts(plan.new_workouts)
-
-    def _append(self, parsed: DataFrame, claims: DataFrame) -> None:
+            self._append(parsed, claims, area)
+        else:
+            plan = plan_import(parsed, self.store, self.keys, K.BY_ARRIVAL,
+                               claimed=self._earlier_claims(spark, batch_id),
+                               broadcast_rows=self.broadcast_rows, area=area)
+            plan.winners.write.mode("overwrite").parquet(self._batch_path(self.claims_path, batch_id))
+            plan.report.write.mode("overwrite").parquet(report_dir)
+            self.store.append_samples(plan.new_samples)
+            self.store.append_workouts(plan.new_workouts)
+        area.release()
+
+    def _append(self, parsed: DataFrame, claims: DataFrame, area: StageArea) -> None:
         """Append the winners' rows that the store lacks: samples first, then summaries."""
         mine = semi_join_checked(parsed, claims.select("source_file"), ["source_file"],
                                  broadcast_rows=self.broadcast_rows)
         samples = X.explode_samples(mine)
         stored = semi_join_checked(self.store.samples().select(*SAMPLE_KEY), claims.select(*self.keys),
                                    self.keys, broadcast_rows=self.broadcast_rows)
-        self.store.append_samples(stage(samples.join(stored.distinct(), list(SAMPLE_KEY), "left_anti"),
-                                        "stream-samples"))
+        self.store.append_samples(area.stage(samples.join(stored.distinct(), list(SAMPLE_KEY), "left_anti"),
+                                             "stream-samples"))
         summaries = X.valid_exports(mine).select(*self.store.workouts().columns)
         stored_keys = self.store.workouts().select(*self.keys).distinct()
-        self.store.append_workouts(stage(summaries.join(stored_keys, self.keys, "left_anti"),
-                                         "stream-workouts"))
+        self.store.append_workouts(area.stage(summaries.join(stored_keys, self.keys, "left_anti"),
+                                              "stream-workouts"))
 
     def report(self, spark: SparkSession) -> DataFrame:
         """Every report row written so far: one per listed file read by the stream."""

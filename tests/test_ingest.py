@@ -207,3 +207,15 @@ def test_deduplicated_table_keeps_partitioning_and_is_stable(spark, scratch_dir)
     assert table_rows(once) == table_rows(twice)
     assert any(n.startswith("workout_date=") for n in os.listdir(os.path.join(scratch_dir, "d1")))
     assert once.where(F.col("hr_bpm").isNull()).count() <= samples.where(F.col("hr_bpm").isNull()).count()
+
+
+def test_import_leaves_only_its_report_staged(spark, scratch_dir):
+    from pulsekit.session import checkpoint_dir
+
+    root = os.path.join(checkpoint_dir(spark), "pulsekit-stage")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    exports = exports_frame(spark, [("/in/a.CSV", export_text(), 0)])
+    report = ingest.import_exports(exports, empty_store(spark, scratch_dir))
+    added = set(os.listdir(root)) - before
+    assert len(added) == 1 and next(iter(added)).startswith("report-")
+    assert report.count() == 1
