@@ -116,6 +116,15 @@ class Store:
     def append_workouts(self, rows: DataFrame) -> None:
         rows.select(*WORKOUTS_SCHEMA.fieldNames()).write.mode("append").parquet(self.tables.path(WORKOUTS))
 
+    def ensure(self) -> Store:
+        """Create empty summary and sample tables under ``root`` unless they exist."""
+        if not path_exists(self.spark, self.tables.path(WORKOUTS)):
+            self.spark.createDataFrame([], WORKOUTS_SCHEMA).write.mode("ignore").parquet(self.tables.path(WORKOUTS))
+        if not path_exists(self.spark, self.tables.path(SAMPLES)):
+            (self.spark.createDataFrame([], SAMPLES_SCHEMA).write.mode("ignore")
+             .partitionBy("workout_date").parquet(self.tables.path(SAMPLES)))
+        return self
+
     def create(self, workouts: DataFrame, samples: DataFrame) -> Store:
         """Write initial tables into an empty store folder."""
         (workouts.select(*WORKOUTS_SCHEMA.fieldNames()).write.mode("errorifexists")

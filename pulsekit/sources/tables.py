@@ -118,3 +118,18 @@ class Tables:
 
     def zones(self) -> DataFrame:
         return self.read(ZONES)
+
+
+def register_views(spark: SparkSession, tables_dir: str, prefix: str = "") -> list[str]:
+    """Register the four tables of a folder as temporary views for ``spark.sql``.
+
+    Views are named after the tables (``hr_samples``...), optionally with a
+    prefix; returns the view names.
+    """
+    tables = Tables(spark, tables_dir)
+    names = []
+    for name in SCHEMAS:
+        view = f"{prefix}{name}"
+        tables.read(name).createOrReplaceTempView(view)
+        names.append(view)
+    return names

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest zone table compiled into an expression. Zone tables describe a
@@ -71,6 +71,12 @@ def validate_zone_rows(rows: list[tuple]) -> ZoneScheme:
     return ZoneScheme(tuple(ordered))
 
 
+def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Zone thresholds from a CSV file with a ``Zone,HR`` header, as ``zone``, ``upper_bpm``."""
+    raw = spark.read.csv(path, header=True, schema="Zone int, HR int", enforceSchema=False)
+    return raw.select(F.col("Zone").alias("zone"), F.col("HR").alias("upper_bpm"))
+
+
 def zone_scheme(zones: DataFrame) -> ZoneScheme:
     """Read and validate a zone table (at most ``MAX_ZONES`` rows reach the driver)."""
     rows = zones.select("zone", "upper_bpm").limit(MAX_ZONES + 1).collect()

@@ -219,3 +219,11 @@ def test_import_leaves_only_its_report_staged(spark, scratch_dir):
     added = set(os.listdir(root)) - before
     assert len(added) == 1 and next(iter(added)).startswith("report-")
     assert report.count() == 1
+
+
+def test_ensure_creates_empty_tables_once(spark, scratch_dir):
+    store = ingest.Store(spark, scratch_dir).ensure()
+    assert store.workouts().count() == 0 and store.samples().count() == 0
+    ingest.import_exports(exports_frame(spark, [("/in/a.CSV", export_text(), 0)]), store)
+    store.ensure()
+    assert store.samples().count() == 9

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsekit.operators import zones as Z
-from pulsekit.sources.zones import ZoneTableError, load_zones, zone_scheme
+from pulsekit.sources.zones import ZoneTableError, load_zones, read_zones_csv, zone_scheme
 from pulsekit.sources.tables import Tables
 
 from .conftest import table_dir
@@ -99,3 +99,20 @@ def test_each_reading_gets_one_zone(spark):
     classified = Z.classify_samples(t.samples(), scheme)
     assert classified.count() == t.samples().where(F.col("hr_bpm").isNotNull()).count()
     assert classified.where(F.col("zone").isNull()).count() == 0
+
+
+def test_zone_csv_reads_like_the_table(spark, scratch_dir):
+    import os
+
+    path = os.path.join(scratch_dir, "zones.csv")
+    with open(path, "w") as f:
+        f.write("Zone,HR\n1,148\n2,163\n3,176\n4,180\n5,200")  # no final newline
+    assert zone_scheme(read_zones_csv(spark, path)).zones == tuple(ZONES)
+
+
+def test_views_answer_sql(spark):
+    from pulsekit.sources.tables import register_views
+
+    register_views(spark, table_dir("sf0.001"), prefix="t_")
+    n = spark.sql("SELECT count(*) AS n FROM t_hr_zones").first().n
+    assert n == 5
