@@ -199,6 +199,26 @@ def zone_seconds_by_athlete_sport(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def zone_minutes_by_athlete_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes per athlete, week (Monday of the workout date's ISO week) and zone.
+
+    Each stored second with a reading counts once (the smallest repeated
+    reading decides its zone), so re-imported samples do not inflate the
+    weekly load; minutes are seconds / 60.
+    """
+    t = _tables(spark, tables_dir)
+    scheme = zone_scheme(t.zones())
+    per_second = (
+        t.samples()
+        .where(F.col("hr_bpm").isNotNull())
+        .groupBy("athlete", "workout_id", "elapsed_s")
+        .agg(F.min("hr_bpm").alias("hr_bpm"), F.min("workout_date").alias("workout_date"))
+        .withColumn("week", F.date_trunc("week", F.col("workout_date")).cast("date"))
+    )
+    counts = Z.zone_counts(per_second, scheme, by=("athlete", "week"), count_col="_n")
+    return counts.select("athlete", "week", "zone", (F.col("_n") / F.lit(60.0)).alias("minutes"))
+
+
 # Lookups -------------------------------------------------------------------
 
 
