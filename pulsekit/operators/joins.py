@@ -1,0 +1,30 @@
+"""Joins whose small side is broadcast only after its size is checked.
+
+A broadcast copies one side to every executor, so it is safe only when that
+side is known to be small. These helpers count the candidate side first and
+broadcast it only within ``broadcast_rows``; beyond that bound the same join
+runs as an ordinary shuffle join, so a side that grows with the data never
+overwhelms executor memory.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast in a join.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``big`` joined with ``small``, broadcasting ``small`` only if its row count is within bounds.
+
+    ``how`` must keep ``small`` on the build side of a broadcast join
+    (inner, left, left_semi or left_anti).
+    """
+    n = small.count()
+    side = F.broadcast(small) if n <= broadcast_rows else small
+    return big.join(side, list(on), how)

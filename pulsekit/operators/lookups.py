@@ -56,6 +56,8 @@ def distinct_workouts(workouts: DataFrame) -> DataFrame:
         F.min("sport").alias("sport"),
         F.max("duration_s").alias("duration_s"),
         F.max("calories").alias("calories"),
+        F.max("distance_km").alias("distance_km"),
+        F.min("workout_date").alias("workout_date"),
         F.min("source_file").alias("source_file"),
     )
 
@@ -116,6 +118,24 @@ def athlete_workout_totals(workouts: DataFrame) -> DataFrame:
     )
 
 
+def athlete_weekly_volume(workouts: DataFrame) -> DataFrame:
+    """Per athlete and week (the Monday of the workout date's ISO week): workouts and their totals.
+
+    Each stored key counts once, with the same per-key values as
+    ``athlete_workout_totals``, so the weeks of an athlete add up to that
+    athlete's totals. Missing values count as zero.
+    """
+    per_key = distinct_workouts(workouts).withColumn(
+        "week", F.date_trunc("week", F.col("workout_date")).cast("date")
+    )
+    return per_key.groupBy("athlete", "week").agg(
+        F.count(F.lit(1)).alias("workouts"),
+        F.coalesce(F.sum("duration_s"), F.lit(0)).cast("long").alias("duration_s"),
+        F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("distance_km"),
+        F.coalesce(F.sum("calories"), F.lit(0)).cast("long").alias("calories"),
+    )
+
+
 def shared_workout_ids(workouts: DataFrame) -> DataFrame:
     """Workout ids held by two or more distinct athletes."""
     pairs = workouts.select("workout_id", "athlete").distinct()

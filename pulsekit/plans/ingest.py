@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.operators import keys as K
+from pulsekit.operators.joins import DEFAULT_BROADCAST_ROWS, join_checked
 from pulsekit.operators.quality import dedupe_samples
 from pulsekit.session import StageArea, stage
 from pulsekit.sources import exports as X
@@ -46,9 +47,6 @@ from pulsekit.sources.tables import (
     Tables,
 )
 
-# Largest number of rows a side may have to be broadcast in a join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 REPORT_COLUMNS = ("source_file", "workouts_inserted", "samples_inserted")
 
 
@@ -136,10 +134,8 @@ class Store:
 
 def semi_join_checked(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left_semi",
                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``big`` joined with ``small``, broadcasting ``small`` only if its row count is within bounds."""
-    n = small.count()
-    side = F.broadcast(small) if n <= broadcast_rows else small
-    return big.join(side, list(on), how)
+    """``big`` semi- (or anti-) joined with ``small`` under the checked broadcast rule."""
+    return join_checked(big, small, on, how, broadcast_rows)
 
 
 def _summary_rows(valid: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsekit.operators import effort as E
 from pulsekit.operators import keys as K
 from pulsekit.operators import lookups as L
 from pulsekit.operators import quality as Q
@@ -219,6 +220,23 @@ def zone_minutes_by_athlete_week(spark: SparkSession, tables_dir: str) -> DataFr
     return counts.select("athlete", "week", "zone", (F.col("_n") / F.lit(60.0)).alias("minutes"))
 
 
+def zone_percentages_by_hr_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each stored workout's readings per zone of the athlete's own maximum.
+
+    Zones are bands of percent of the ``hr_max`` on the workout's summary
+    (below 50, 50-60, 60-70, 70-80, 80-90, 90 and above), so athletes with
+    different maxima are compared by effort rather than by one fixed table.
+    """
+    t = _tables(spark, tables_dir)
+    return E.zone_percentages_by_hr_max(t.samples(), t.workouts())
+
+
+def workout_trimp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Banister training impulse of each stored workout, from its distinct seconds."""
+    t = _tables(spark, tables_dir)
+    return E.workout_trimp(t.samples(), t.workouts())
+
+
 # Lookups -------------------------------------------------------------------
 
 
@@ -256,6 +274,11 @@ def athlete_workout_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.athlete_workout_totals(_tables(spark, tables_dir).workouts())
 
 
+def athlete_weekly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete and week: workouts, total duration, distance and calories."""
+    return L.athlete_weekly_volume(_tables(spark, tables_dir).workouts())
+
+
 def shared_workout_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workout ids that two or more athletes share."""
     return L.shared_workout_ids(_tables(spark, tables_dir).workouts())
