@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 # breaks) or any other character except a quote or a line feed; then a line feed.
 RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)\n'
 
-# One field: a whole quoted value or a run without commas and quotes,
-# preceded by the start of the record or by a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# One field: a whole quoted value or a run without commas and quotes, that
+# starts the record or follows a comma, and ends at a comma (consumed) or at
+# the end of the record. Consuming the comma keeps an empty first field from
+# being an empty match, after which the matcher would step over that comma.
+FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"|[^,"]*+)(?:,|$)'
 
 
 def normalise_text(text: Column) -> Column:

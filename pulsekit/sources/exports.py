@@ -130,8 +130,6 @@ _HR_FIELD = r'(?:[+-]?[0-9]++|"[+-]?[0-9]++"|"")?'
 _SAMPLE_LINE = rf'{_ANY_FIELD},(?:{_CLOCK_TEXT}|"{_CLOCK_TEXT}"),{_HR_FIELD}(?:,{_ANY_FIELD}){{9}}\n'
 # A whole sample section: one or more well-formed 12-field sample lines.
 _SAMPLE_SECTION = rf"^(?:{_SAMPLE_LINE})++\z"
-# The clock of each line of a well-formed section, captured line by line.
-_SAMPLE_CLOCKS = rf'{_ANY_FIELD},"?({_CLOCK_TEXT})"?,{_HR_FIELD}(?:,{_ANY_FIELD}){{9}}\n'
 # Heart rates of ten or more digits, the only ones that may not fit an int.
 _LONG_HR = rf'(?m)^[^,"\n]*,"?{_CLOCK_TEXT}"?,"?([+-]?[0-9]{{10,}})"?,'
 # The first three records of a normalised text, with their line feeds.
@@ -147,9 +145,10 @@ def parse_exports(listed: DataFrame) -> DataFrame:
     a valid file, in file order) and ``sample_count``.
 
     Only the first three records are tokenised one by one. The sample section
-    is checked as a whole by one regular expression and its clocks are
-    compared for repeats, all in generated code; the sample lines are typed
-    after they are exploded into rows (``read_samples``).
+    is checked as a whole by one regular expression, then split into lines
+    once; the clocks taken from those lines are compared for repeats, all in
+    generated code. The sample lines are typed after they are exploded into
+    rows (``read_samples``).
     """
     # Each step is its own projection so that every costly expression is
     # evaluated once per file.
@@ -182,9 +181,20 @@ def parse_exports(listed: DataFrame) -> DataFrame:
         section.rlike(_SAMPLE_SECTION).alias("_section_ok"),
     )
     section_ok = F.col("_section_ok")
-    step4 = step3.select(
+    # A well-formed section is split into its lines once. Without quotes
+    # (nearly every export) a line ends at each line feed and its clock is
+    # the text between the first two commas; with quotes the record and field
+    # tokenisers step over quoted commas and line breaks.
+    plain = F.instr(section, '"') == 0
+    lines = F.when(plain, F.array_remove(F.split(section, "\n", -1), "")).otherwise(split_records(section))
+    step4a = step3.select("*", F.when(section_ok, lines).alias("_lines"))
+    line_arr = F.col("_lines")
+    clocks = F.when(
+        plain, F.transform(line_arr, lambda ln: F.substring_index(F.substring_index(ln, ",", 2), ",", -1))
+    ).otherwise(F.transform(line_arr, lambda ln: F.get(csv_fields(ln), 1)))
+    step4 = step4a.select(
         "*",
-        F.when(section_ok, F.regexp_extract_all(section, F.lit(_SAMPLE_CLOCKS), 1)).alias("_clocks"),
+        clocks.alias("_clocks"),
         F.when(section_ok, F.regexp_extract_all(section, F.lit(_LONG_HR), 1)).alias("_long_hr"),
     )
 
@@ -224,16 +234,12 @@ def parse_exports(listed: DataFrame) -> DataFrame:
     ]
     reason = F.coalesce(*[F.when(cond, text) for cond, text in checks])
     step5 = step4.select(
-        "source_file", "arrived_ts", "_s", "_section", reason.alias("reason"), workout_date.alias("_date"),
+        "source_file", "arrived_ts", "_s", "_lines", reason.alias("reason"), workout_date.alias("_date"),
     )
 
     workout_date = F.col("_date")
     valid = F.col("reason").isNull()
-    section = F.col("_section")
-    lines = F.when(
-        F.instr(section, '"') == 0,
-        F.array_remove(F.split(section, "\n", -1), ""),
-    ).otherwise(split_records(section))
+    lines = F.col("_lines")
     typed = [
         F.col("source_file"),
         F.col("arrived_ts"),

@@ -112,3 +112,55 @@ def test_parse_plan_has_no_shuffle_and_no_python(spark):
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert df.where(F.col("hr_bpm").isNull()).count() >= 0
+
+
+def _export_with_lines(sample_lines: list[str]) -> str:
+    """A made-up export whose sample section is ``sample_lines`` verbatim."""
+    from .test_ingest import BASE_HEADER, SAMPLE_HEADER
+
+    summary = "Sam Doe,ROWING,31-01-2024,07:00:00,00:00:08,,174,,,,,3,,,,,,,,,,,170.0,70.0,205,60,45,\n"
+    return BASE_HEADER + summary + SAMPLE_HEADER + "".join(sample_lines)
+
+
+@pytest.mark.parametrize(
+    "lines, reason, samples",
+    [
+        # Quoted clock, a quoted field holding a comma and a line break that
+        # looks like a sample line; clocks are still read per record.
+        (['1,"00:00:00",150,"a,b\n,00:00:01,99,x",,,,,,,,\n', ',00:00:01,151,,,,,,,,,\n'], None, [(0, 150), (1, 151)]),
+        # The same clock twice in a quoted section.
+        (['1,"00:00:00",150,,,,,,,,,\n', ',00:00:00,151,"q",,,,,,,,\n'], "repeated sample Time", []),
+        # The same clock twice without quotes.
+        (["1,00:00:05,150,,,,,,,,,\n", ",00:00:05,151,,,,,,,,,\n"], "repeated sample Time", []),
+    ],
+    ids=["quoted-ok", "quoted-repeat", "plain-repeat"],
+)
+def test_sample_clocks_in_quoted_and_plain_sections(spark, lines, reason, samples):
+    from pulsekit.sources import exports as X
+    from .test_ingest import exports_frame
+
+    text = _export_with_lines(lines)
+    parsed = X.parse_exports(X.listed_exports(exports_frame(spark, [("/in/a.CSV", text, 0)])))
+    assert parsed.first().reason == reason
+    got = sorted((r.elapsed_s, r.hr_bpm) for r in X.read_samples(parsed).collect())
+    assert got == samples
+    ok, _, model_samples = brute.parse(text)
+    assert ok == (reason is None)
+    assert sorted((e, hr) for e, hr, _ in model_samples) == samples
+
+
+@pytest.mark.parametrize(
+    "record",
+    ["", ",", ",,", "a", "a,", ",x", ',"00:00:00",151', '"a,b",,"c""d"', ',"x\ny",', '1,"",3', '"",""'],
+)
+def test_csv_fields_match_python_csv(spark, record):
+    import csv
+
+    from pulsekit.functions.csvtext import csv_fields, csv_fields_tile
+
+    row = spark.createDataFrame([(record,)], "r string").select(
+        csv_fields(F.col("r")).alias("f"), csv_fields_tile(F.col("r")).alias("ok")
+    ).first()
+    expected = next(csv.reader([record])) if record else [""]
+    assert row.f == expected
+    assert row.ok
