@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import share_percent
+from pulsekit.functions.csvtext import csv_fields
+from pulsekit.sources import exports as X
 from pulsekit.sources.zones import ZoneScheme
 
 # Distance below the lowest reading at which the first zone interval starts.
@@ -82,6 +84,41 @@ def zone_percentages(samples: DataFrame, scheme: ZoneScheme, by: Sequence[str] =
     """
     by = list(by)
     grouped, names = _zone_count_columns(samples, scheme, by, null_policy, hr_col)
+    return _shares_from_columns(grouped, scheme, names, by)
+
+
+def file_zone_counts(parsed: DataFrame, scheme: ZoneScheme) -> DataFrame:
+    """Valid parsed files with one count column per zone (``_n0``...) over their non-null readings.
+
+    Each file is one row holding its sample lines, so the counts are taken in
+    that row with array functions: no sample row is materialised and nothing
+    is shuffled.
+    """
+    valid = X.valid_exports(parsed)
+    hr_texts = F.transform("sample_lines", lambda line: F.get(csv_fields(line), 2))
+    hrs = F.transform(hr_texts, lambda t: F.when(t != "", t).try_cast("int"))
+    # Each reading is classified once; a missing reading gets no zone.
+    zones = F.transform(hrs, lambda h: F.when(h.isNotNull(), scheme.classify(h)))
+    with_zone = valid.select("athlete", "workout_id", "source_file", "arrived_ts", zones.alias("_z"))
+
+    def is_label(label: int):
+        return lambda z: z == F.lit(label)
+
+    counts = [
+        F.size(F.filter("_z", is_label(z))).cast("long").alias(f"_n{i}") for i, z in enumerate(scheme.labels)
+    ]
+    return with_zone.select("athlete", "workout_id", "source_file", "arrived_ts", *counts)
+
+
+def file_zone_percentages(parsed: DataFrame, scheme: ZoneScheme) -> DataFrame:
+    """Zone shares of each valid parsed file (``source_file``, ``zone``, ``percentage``), computed in its row."""
+    counts = file_zone_counts(parsed, scheme)
+    names = [f"_n{i}" for i in range(len(scheme.labels))]
+    return _shares_from_columns(counts, scheme, names, ["source_file"])
+
+
+def _shares_from_columns(grouped: DataFrame, scheme: ZoneScheme, names: list[str], by: list[str]) -> DataFrame:
+    """One row per group and zone with readings, from per-zone count columns."""
     total = None
     for n in names:
         total = F.col(n) if total is None else total + F.col(n)

@@ -79,9 +79,7 @@ def export_arrival_lag(spark: SparkSession, tables_dir: str, prefix: str = "") -
 def export_zone_percentages(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
     """Zone shares of each valid listed file, straight from its text."""
     t = _tables(spark, tables_dir)
-    scheme = zone_scheme(t.zones())
-    samples = X.read_samples(parsed_exports(spark, tables_dir, prefix))
-    return Z.zone_percentages(samples, scheme, by=("source_file",))
+    return Z.file_zone_percentages(parsed_exports(spark, tables_dir, prefix), zone_scheme(t.zones()))
 
 
 # Zones ---------------------------------------------------------------------

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsekit.functions.columns import share_percent
-from pulsekit.functions.csvtext import csv_fields
+from pulsekit.operators.zones import file_zone_counts
 from pulsekit.sources import exports as X
 from pulsekit.sources.zones import ZoneScheme
 
@@ -44,22 +44,6 @@ _COUNTS = T.StructType(
 _STATE = T.StructType([T.StructField("source_file", T.StringType())])
 
 
-def file_zone_counts(parsed: DataFrame, scheme: ZoneScheme) -> DataFrame:
-    """Valid files with one count column per zone (``_n0``...) over their non-null readings."""
-    valid = X.valid_exports(parsed)
-    hr_texts = F.transform("sample_lines", lambda line: F.get(csv_fields(line), 2))
-    hrs = F.transform(hr_texts, lambda t: F.when(t != "", t).try_cast("int"))
-    with_hr = valid.select("athlete", "workout_id", "source_file", "arrived_ts", hrs.alias("_hr"))
-
-    def in_zone(z: int):
-        return lambda h: h.isNotNull() & (scheme.classify(h) == F.lit(z))
-
-    counts = [
-        F.size(F.filter("_hr", in_zone(z))).cast("long").alias(f"_n{i}") for i, z in enumerate(scheme.labels)
-    ]
-    return with_hr.select("athlete", "workout_id", "source_file", "arrived_ts", *counts)
-
-
 def _claim_first(labels: list[int]):
     names = [f"_n{i}" for i in range(len(labels))]
 
