@@ -40,8 +40,8 @@ def workout_profiles(workouts: DataFrame) -> DataFrame:
 
     Repeated summary rows of a key are resolved to the row with the smallest
     ``source_file`` (the file an import would keep), by a ``min`` over a
-    struct in one hash aggregation, so the choice is the same whatever the
-    row order.
+    struct in one aggregation with a partial step before its shuffle, so
+    the choice is the same whatever the row order.
     """
     first = F.min(F.struct("source_file", "hr_max", "hr_sit")).alias("_p")
     return workouts.groupBy(*WORKOUT_KEY).agg(first).select(
@@ -124,3 +124,24 @@ def workout_trimp(samples: DataFrame, workouts: DataFrame, factor: float = TRIMP
         F.sum("n").cast("long").alias("seconds"),
         F.when(F.count("hr_max") > 0, F.sum(impulse)).alias("trimp"),
     )
+
+
+def workouts_above_hr_max(samples: DataFrame, workouts: DataFrame,
+                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Workouts with readings above the ``hr_max`` declared on their own summary.
+
+    Such readings mean an outdated profile (which skews the percent-of-max
+    zones and the training impulse) or strap glitches. One row per such
+    workout: the declared maximum, the highest reading and how many readings
+    exceed the maximum. Workouts without a summary or a positive ``hr_max``
+    are not judged.
+    """
+    hist = hr_histogram(samples)
+    joined = join_checked(hist, _usable_max(workout_profiles(workouts)), WORKOUT_KEY, "inner", broadcast_rows)
+    above = F.col("hr_bpm") > F.col("hr_max")
+    per_workout = joined.groupBy(*WORKOUT_KEY).agg(
+        F.max("hr_max").alias("hr_max"),
+        F.max("hr_bpm").alias("max_hr_bpm"),
+        F.sum(F.when(above, F.col("n")).otherwise(F.lit(0))).cast("long").alias("readings_above"),
+    )
+    return per_workout.where(F.col("readings_above") > 0)

@@ -235,6 +235,12 @@ def workout_trimp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.workout_trimp(t.samples(), t.workouts())
 
 
+def workouts_above_hr_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored workouts with readings above the maximum declared on their summary."""
+    t = _tables(spark, tables_dir)
+    return E.workouts_above_hr_max(t.samples(), t.workouts())
+
+
 # Lookups -------------------------------------------------------------------
 
 

@@ -177,3 +177,21 @@ def test_weekly_volume_splits_weeks_on_monday(spark):
         a = weekly.get(athlete, (0, 0, 0))
         weekly[athlete] = (a[0] + n, a[1] + dur, a[2] + cal)
     assert weekly == totals
+
+
+def test_workouts_above_hr_max_match_plain_python(tables):
+    samples, workouts = tables
+    profiles = _profiles()
+    expected = {}
+    for athlete, wid, _, hr in SAMPLES:
+        hr_max = profiles.get((athlete, wid), (None, None))[0]
+        if hr is None or hr_max is None or hr_max <= 0:
+            continue
+        top, above = expected.get((athlete, wid), (hr, 0))
+        expected[(athlete, wid)] = (max(top, hr), above + (hr > hr_max))
+    expected = {k: (profiles[k][0], *v) for k, v in expected.items() if v[1] > 0}
+    got = {(r.athlete, r.workout_id): (r.hr_max, r.max_hr_bpm, r.readings_above)
+           for r in E.workouts_above_hr_max(samples, workouts).collect()}
+    assert got == expected
+    # "A" passes 200 once (250); "E" declares 60 and reads 65; "B" uses 190 from the first file.
+    assert got == {("Ann", "A"): (200, 250, 1), ("Bob", "E"): (60, 65, 1)}
