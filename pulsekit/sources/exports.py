@@ -130,8 +130,6 @@ _HR_FIELD = r'(?:[+-]?[0-9]++|"[+-]?[0-9]++"|"")?'
 _SAMPLE_LINE = rf'{_ANY_FIELD},(?:{_CLOCK_TEXT}|"{_CLOCK_TEXT}"),{_HR_FIELD}(?:,{_ANY_FIELD}){{9}}\n'
 # A whole sample section: one or more well-formed 12-field sample lines.
 _SAMPLE_SECTION = rf"^(?:{_SAMPLE_LINE})++\z"
-# Heart rates of ten or more digits, the only ones that may not fit an int.
-_LONG_HR = rf'(?m)^[^,"\n]*,"?{_CLOCK_TEXT}"?,"?([+-]?[0-9]{{10,}})"?,'
 # The first three records of a normalised text, with their line feeds.
 _HEAD = r'^((?:(?:"(?:[^"]++|"")*+"|[^"\n]++)*+\n){3})'
 
@@ -146,8 +144,8 @@ def parse_exports(listed: DataFrame) -> DataFrame:
 
     Only the first three records are tokenised one by one. The sample section
     is checked as a whole by one regular expression, then split into lines
-    once; the clocks taken from those lines are compared for repeats, all in
-    generated code. The sample lines are typed after they are exploded into
+    once; the clocks and heart rates taken from those lines are checked for
+    repeats and for integer range, all in generated code. The sample lines are typed after they are exploded into
     rows (``read_samples``).
     """
     # Each step is its own projection so that every costly expression is
@@ -182,21 +180,22 @@ def parse_exports(listed: DataFrame) -> DataFrame:
     )
     section_ok = F.col("_section_ok")
     # A well-formed section is split into its lines once. Without quotes
-    # (nearly every export) a line ends at each line feed and its clock is
-    # the text between the first two commas; with quotes the record and field
+    # (nearly every export) a line ends at each line feed and its n-th field
+    # is the text after its (n-1)-th comma; with quotes the record and field
     # tokenisers step over quoted commas and line breaks.
     plain = F.instr(section, '"') == 0
     lines = F.when(plain, F.array_remove(F.split(section, "\n", -1), "")).otherwise(split_records(section))
     step4a = step3.select("*", F.when(section_ok, lines).alias("_lines"))
     line_arr = F.col("_lines")
-    clocks = F.when(
-        plain, F.transform(line_arr, lambda ln: F.substring_index(F.substring_index(ln, ",", 2), ",", -1))
-    ).otherwise(F.transform(line_arr, lambda ln: F.get(csv_fields(ln), 1)))
-    step4 = step4a.select(
-        "*",
-        clocks.alias("_clocks"),
-        F.when(section_ok, F.regexp_extract_all(section, F.lit(_LONG_HR), 1)).alias("_long_hr"),
-    )
+
+    def nth_field(pos: int) -> Column:
+        """Field ``pos`` (0-based) of every line, unquoted."""
+        return F.when(
+            plain,
+            F.transform(line_arr, lambda ln: F.substring_index(F.substring_index(ln, ",", pos + 1), ",", -1)),
+        ).otherwise(F.transform(line_arr, lambda ln: F.get(csv_fields(ln), pos)))
+
+    step4 = step4a.select("*", nth_field(1).alias("_clocks"), nth_field(2).alias("_hr_texts"))
 
     s = F.col("_s")
 
@@ -230,7 +229,8 @@ def parse_exports(listed: DataFrame) -> DataFrame:
         (section == "", F.lit("no sample records")),
         (~section_ok, F.lit("malformed sample record or unclosed quote in the sample section")),
         (F.size(F.array_distinct(clocks)) != F.size(clocks), F.lit("repeated sample Time")),
-        (F.exists(F.col("_long_hr"), lambda h: h.try_cast("int").isNull()), F.lit("HR does not fit an integer")),
+        (F.exists(F.col("_hr_texts"), lambda h: (h != "") & h.try_cast("int").isNull()),
+         F.lit("HR does not fit an integer")),
     ]
     reason = F.coalesce(*[F.when(cond, text) for cond, text in checks])
     step5 = step4.select(

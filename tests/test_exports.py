@@ -132,8 +132,13 @@ def _export_with_lines(sample_lines: list[str]) -> str:
         (['1,"00:00:00",150,,,,,,,,,\n', ',00:00:00,151,"q",,,,,,,,\n'], "repeated sample Time", []),
         # The same clock twice without quotes.
         (["1,00:00:05,150,,,,,,,,,\n", ",00:00:05,151,,,,,,,,,\n"], "repeated sample Time", []),
+        # Ten-digit heart rates: the largest int fits, one more does not.
+        (["1,00:00:00,2147483647,,,,,,,,,\n"], None, [(0, 2147483647)]),
+        (["1,00:00:00,2147483648,,,,,,,,,\n"], "HR does not fit an integer", []),
+        # An oversized rate on a line whose first field is quoted.
+        (['"1",00:00:00,"9999999999",,,,,,,,,\n'], "HR does not fit an integer", []),
     ],
-    ids=["quoted-ok", "quoted-repeat", "plain-repeat"],
+    ids=["quoted-ok", "quoted-repeat", "plain-repeat", "int-max", "int-overflow", "quoted-overflow"],
 )
 def test_sample_clocks_in_quoted_and_plain_sections(spark, lines, reason, samples):
     from pulsekit.sources import exports as X
