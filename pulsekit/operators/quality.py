@@ -2,18 +2,27 @@
 
 Counting and deduplication go through hash aggregations, whose partial phase
 folds repeated rows together before the shuffle, so even a group of copies
-holding a large share of the table ships one row per map task. The only
-windows run per workout over that workout's distinct seconds (gaps) or over
-its missing seconds (runs), both bounded by the workout's length.
+holding a large share of the table ships one row per map task.
+
+Gaps and runs need each workout's seconds in order. A window over a whole
+workout would put that workout in one task however long it is, so the series
+is cut into buckets of ``SERIES_BUCKET_SECONDS``: the ordered window runs per
+(workout, bucket), which bounds every window partition, and only the pieces
+that touch a bucket edge are stitched together per workout, at most two rows
+per bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.sources.tables import SAMPLE_KEY, WORKOUT_KEY
 
+# Length in seconds of the slices a workout's series is cut into for the gap
+# and run windows (about 4.5 hours, so most workouts are one slice).
+SERIES_BUCKET_SECONDS = 16384
+
 
 def duplicate_samples(samples: DataFrame) -> DataFrame:
     """Stored seconds held by two or more rows, with copies and distinct heart rates.
@@ -79,13 +88,36 @@ def duplicate_workout_rows(workouts: DataFrame) -> DataFrame:
     )
 
 
-def sample_gaps(samples: DataFrame) -> DataFrame:
-    """Maximal runs of missing seconds between 0 and each workout's last second."""
-    seconds = samples.where(F.col("elapsed_s") >= 0).select(*SAMPLE_KEY).distinct()
-    w = Window.partitionBy(*WORKOUT_KEY).orderBy("elapsed_s")
-    prev = F.lag("elapsed_s").over(w)
-    with_prev = seconds.withColumn("_prev", F.coalesce(prev, F.lit(-1)))
-    gaps = with_prev.where(F.col("elapsed_s") - F.col("_prev") > 1)
+def _bucket(seconds: int) -> Column:
+    return F.floor(F.col("elapsed_s") / F.lit(seconds))
+
+
+def sample_gaps(samples: DataFrame, bucket_seconds: int = SERIES_BUCKET_SECONDS) -> DataFrame:
+    """Maximal runs of missing seconds between 0 and each workout's last second.
+
+    Each distinct second is paired with the one before it: inside a bucket by
+    an ordered window, and a bucket's first second with the last second of the
+    workout's previous non-empty bucket (or -1 before the first), which the
+    same window pass gives as the bucket's maximum. A pair more than one
+    second apart bounds a gap.
+    """
+    seconds = (
+        samples.where(F.col("elapsed_s") >= 0).select(*SAMPLE_KEY).distinct()
+        .withColumn("_b", _bucket(bucket_seconds))
+    )
+    bucket = Window.partitionBy(*WORKOUT_KEY, "_b")
+    paired = seconds.select(
+        *WORKOUT_KEY, "_b", "elapsed_s",
+        F.lag("elapsed_s").over(bucket.orderBy("elapsed_s")).alias("_prev"),
+        F.max("elapsed_s").over(bucket).alias("_last"),
+    )
+    inside = paired.where(F.col("_prev").isNotNull()).select(*WORKOUT_KEY, "_prev", "elapsed_s")
+    wb = Window.partitionBy(*WORKOUT_KEY).orderBy("_b")
+    across = paired.where(F.col("_prev").isNull()).select(
+        *WORKOUT_KEY, F.coalesce(F.lag("_last").over(wb), F.lit(-1)).alias("_prev"), "elapsed_s"
+    )
+    pairs = inside.unionByName(across)
+    gaps = pairs.where(F.col("elapsed_s") - F.col("_prev") > 1)
     return gaps.select(
         *WORKOUT_KEY,
         (F.col("_prev") + 1).cast("int").alias("gap_start_s"),
@@ -94,23 +126,41 @@ def sample_gaps(samples: DataFrame) -> DataFrame:
     )
 
 
-def missing_hr_runs(samples: DataFrame) -> DataFrame:
+def missing_hr_runs(samples: DataFrame, bucket_seconds: int = SERIES_BUCKET_SECONDS) -> DataFrame:
     """Maximal runs of consecutive seconds whose every row lacks a heart rate.
 
     A run continues only into the next second if that second is present and
     also missing, so runs are the islands of consecutive integers among the
-    missing seconds alone; the window sees only those.
+    missing seconds alone. Islands are found per (workout, bucket); a piece
+    that starts on its bucket's first second or ends on its last may continue
+    across the edge, and those pieces are chained per workout.
     """
     per_second = samples.groupBy(*SAMPLE_KEY).agg(F.max(F.col("hr_bpm").isNotNull()).alias("_has_hr"))
-    missing = per_second.where(~F.col("_has_hr"))
-    w = Window.partitionBy(*WORKOUT_KEY).orderBy("elapsed_s")
+    missing = per_second.where(~F.col("_has_hr")).select(*SAMPLE_KEY).withColumn("_b", _bucket(bucket_seconds))
+    w = Window.partitionBy(*WORKOUT_KEY, "_b").orderBy("elapsed_s")
     islands = missing.withColumn("_island", F.col("elapsed_s") - F.row_number().over(w))
-    runs = islands.groupBy(*WORKOUT_KEY, "_island").agg(
-        F.min("elapsed_s").alias("run_start_s"), F.max("elapsed_s").alias("run_end_s"),
-        F.count(F.lit(1)).alias("_n"),
+    pieces = islands.groupBy(*WORKOUT_KEY, "_b", "_island").agg(
+        F.min("elapsed_s").alias("run_start_s"), F.max("elapsed_s").alias("run_end_s")
+    )
+    first = F.col("_b") * F.lit(bucket_seconds)
+    # coalesce keeps the optimizer from inferring a different not-null filter
+    # for each branch, so both branches read one shared shuffle of the pieces.
+    at_edge = F.coalesce(
+        (F.col("run_start_s") == first) | (F.col("run_end_s") == first + F.lit(bucket_seconds - 1)), F.lit(False)
+    )
+    inner = pieces.where(~at_edge).select(*WORKOUT_KEY, "run_start_s", "run_end_s")
+    wk = Window.partitionBy(*WORKOUT_KEY).orderBy("run_start_s")
+    opens = F.coalesce(F.lag("run_end_s").over(wk) + 1 != F.col("run_start_s"), F.lit(True))
+    chained = pieces.where(at_edge).withColumn("_opens", opens.cast("int")).withColumn(
+        "_chain", F.sum("_opens").over(wk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
+    stitched = chained.groupBy(*WORKOUT_KEY, "_chain").agg(
+        F.min("run_start_s").alias("run_start_s"), F.max("run_end_s").alias("run_end_s")
+    ).drop("_chain")
+    runs = inner.unionByName(stitched)
     return runs.select(
-        *WORKOUT_KEY, "run_start_s", "run_end_s", F.col("_n").cast("int").alias("seconds")
+        *WORKOUT_KEY, "run_start_s", "run_end_s",
+        (F.col("run_end_s") - F.col("run_start_s") + 1).cast("int").alias("seconds"),
     )
 
 
