@@ -40,20 +40,23 @@ def duplicate_samples(samples: DataFrame) -> DataFrame:
 def dedupe_samples(samples: DataFrame) -> DataFrame:
     """One row per stored second, all columns kept.
 
-    Exact copies collapse first (``distinct``, reduced map-side). Among rows
-    that still differ, the kept one has a heart rate before none, then the
-    smallest heart rate, then the smallest source file; remaining columns
-    break any further tie so that the result is deterministic and a second
-    run changes nothing.
+    The kept row has a heart rate before none, then the smallest heart rate,
+    then the smallest source file; remaining columns break any further tie so
+    that the result is deterministic and a second run changes nothing. The
+    pick is a ``min`` over one ordering struct per second, an aggregate that
+    combines map-side, so even a second repeated across many files reaches
+    the shuffle as one row per map task. Each value is preceded by its null
+    flag, which sorts nulls last.
     """
-    distinct_rows = samples.distinct()
-    others = [c for c in samples.columns if c not in (*SAMPLE_KEY, "hr_bpm", "source_file")]
-    order = [F.col("hr_bpm").asc_nulls_last(), F.col("source_file").asc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in others
+    ranked = ["hr_bpm", "source_file"] + [
+        c for c in samples.columns if c not in (*SAMPLE_KEY, "hr_bpm", "source_file")
     ]
-    w = Window.partitionBy(*SAMPLE_KEY).orderBy(*order)
-    ranked = distinct_rows.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    fields = []
+    for i, c in enumerate(ranked):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
+    best = samples.groupBy(*SAMPLE_KEY).agg(F.min(F.struct(*fields)).alias("_best"))
+    picked = {c: F.col(f"_best._v{i}").alias(c) for i, c in enumerate(ranked)}
+    return best.select(*[F.col(c) if c in SAMPLE_KEY else picked[c] for c in samples.columns])
 
 
 def _sample_keys(samples: DataFrame) -> DataFrame:

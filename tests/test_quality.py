@@ -87,3 +87,46 @@ def test_gaps_and_runs_on_random_rows(spark, seed, bucket):
     assert sorted(tuple(r) for r in Q.sample_gaps(df, bucket).collect()) == brute_gaps(rows)
     assert sorted(tuple(r) for r in Q.missing_hr_runs(df, bucket).collect()) == brute_runs(rows)
 
+
+
+DEDUPE_DDL = "athlete string, workout_id string, source_file string, elapsed_s int, hr_bpm int, sample_rate int"
+
+# Made-up repeated seconds: second 0 has a reading and a null, second 1 ties on
+# heart rate and differs by file, second 2 has a null file name, second 3 ties
+# on heart rate and file and differs only by sample rate, second 4 is all null.
+DEDUPE_ROWS = [
+    ("Ann", "A", "b.CSV", 0, None, 1), ("Ann", "A", "c.CSV", 0, 150, 1), ("Ann", "A", "a.CSV", 0, 151, 1),
+    ("Ann", "A", "b.CSV", 1, 120, 1), ("Ann", "A", "a.CSV", 1, 120, 1), ("Ann", "A", "a.CSV", 1, 120, 1),
+    ("Ann", "A", None, 2, 90, 1), ("Ann", "A", "z.CSV", 2, 90, 1),
+    ("Ann", "A", "a.CSV", 3, 100, None), ("Ann", "A", "a.CSV", 3, 100, 2), ("Ann", "A", "a.CSV", 3, 100, 5),
+    ("Ann", "A", None, 4, None, None), ("Ann", "A", "a.CSV", 4, None, None),
+    ("Bob", None, "x.CSV", 0, 80, 1), ("Bob", None, "x.CSV", 0, 70, 1),
+]
+
+
+def _row_key(row):
+    return tuple((v is None, v if v is not None else "") if isinstance(v, str) or v is None
+                 else (False, v) for v in row)
+
+
+def brute_dedupe(rows):
+    def order(r):
+        _, _, sf, _, hr, rate = r
+        return (hr is None, hr or 0, sf is None, sf or "", rate is None, rate or 0)
+
+    best = {}
+    for r in rows:
+        key = (r[0], r[1], r[3])
+        if key not in best or order(r) < order(best[key]):
+            best[key] = r
+    return sorted(best.values(), key=_row_key)
+
+
+def test_dedupe_keeps_the_ranked_row(spark):
+    df = spark.createDataFrame(DEDUPE_ROWS, DEDUPE_DDL)
+    out = Q.dedupe_samples(df)
+    assert out.columns == df.columns
+    got = [tuple(r) for r in out.collect()]
+    assert sorted(got, key=_row_key) == brute_dedupe(DEDUPE_ROWS)
+    again = [tuple(r) for r in Q.dedupe_samples(out).collect()]
+    assert sorted(again, key=_row_key) == sorted(got, key=_row_key)
