@@ -88,7 +88,6 @@ def test_gaps_and_runs_on_random_rows(spark, seed, bucket):
     assert sorted(tuple(r) for r in Q.missing_hr_runs(df, bucket).collect()) == brute_runs(rows)
 
 
-
 DEDUPE_DDL = "athlete string, workout_id string, source_file string, elapsed_s int, hr_bpm int, sample_rate int"
 
 # Made-up repeated seconds: second 0 has a reading and a null, second 1 ties on
