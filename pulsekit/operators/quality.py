@@ -100,27 +100,28 @@ def sample_gaps(samples: DataFrame, bucket_seconds: int = SERIES_BUCKET_SECONDS)
 
     Each distinct second is paired with the one before it: inside a bucket by
     an ordered window, and a bucket's first second with the last second of the
-    workout's previous non-empty bucket (or -1 before the first), which the
-    same window pass gives as the bucket's maximum. A pair more than one
-    second apart bounds a gap.
+    workout's previous non-empty bucket (or -1 before the first). For the
+    latter only each bucket's first and last seconds, which the same window
+    marks, are ordered per workout, in one pass with no second read of the
+    seconds. A pair more than one second apart bounds a gap.
     """
     seconds = (
         samples.where(F.col("elapsed_s") >= 0).select(*SAMPLE_KEY).distinct()
         .withColumn("_b", _bucket(bucket_seconds))
     )
-    bucket = Window.partitionBy(*WORKOUT_KEY, "_b")
+    w = Window.partitionBy(*WORKOUT_KEY, "_b").orderBy("elapsed_s")
     paired = seconds.select(
         *WORKOUT_KEY, "_b", "elapsed_s",
-        F.lag("elapsed_s").over(bucket.orderBy("elapsed_s")).alias("_prev"),
-        F.max("elapsed_s").over(bucket).alias("_last"),
-    )
-    inside = paired.where(F.col("_prev").isNotNull()).select(*WORKOUT_KEY, "_prev", "elapsed_s")
-    wb = Window.partitionBy(*WORKOUT_KEY).orderBy("_b")
-    across = paired.where(F.col("_prev").isNull()).select(
-        *WORKOUT_KEY, F.coalesce(F.lag("_last").over(wb), F.lit(-1)).alias("_prev"), "elapsed_s"
-    )
-    pairs = inside.unionByName(across)
-    gaps = pairs.where(F.col("elapsed_s") - F.col("_prev") > 1)
+        F.lag("elapsed_s").over(w).alias("_prev"), F.lead("elapsed_s").over(w).alias("_next"),
+    )
+    is_edge = F.col("_prev").isNull() | F.col("_next").isNull()
+    kept = paired.where(is_edge | (F.col("elapsed_s") - F.col("_prev") > 1))
+    # Edge seconds of a workout share one window partition (-1); any other
+    # kept second stays in its bucket's partition and keeps its own _prev.
+    grouped = kept.withColumn("_g", F.when(is_edge, F.lit(-1)).otherwise(F.col("_b")))
+    we = Window.partitionBy(*WORKOUT_KEY, "_g").orderBy("elapsed_s")
+    prev = F.coalesce(F.col("_prev"), F.lag("elapsed_s").over(we), F.lit(-1))
+    gaps = grouped.withColumn("_prev", prev).where(F.col("elapsed_s") - F.col("_prev") > 1)
     return gaps.select(
         *WORKOUT_KEY,
         (F.col("_prev") + 1).cast("int").alias("gap_start_s"),
