@@ -44,29 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for staged results, as named by the session.
 
     ``spark.checkpoint.dir`` is read first, then the SparkContext's checkpoint
-    directory. A cluster names a folder every executor can reach; there is no
-    fallback to a machine-local temporary folder.
+    directory, then ``spark.sql.warehouse.dir``, which is always defined and
+    shared by all executors of a cluster. There is no fallback to a
+    machine-local temporary folder.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             value = jdir.get()
-    if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for staged results"
-        )
-    return value.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, or ``default`` when none is named."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        spark.conf.set(CHECKPOINT_DIR_KEY, default)
-        spark.sparkContext.setCheckpointDir(default)
-        return default.rstrip("/")
+    return (value or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def stage(df: DataFrame, label: str, area: StageArea | None = None) -> DataFrame:

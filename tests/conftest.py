@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from pulsekit.session import configure, ensure_checkpoint_dir
+from pulsekit.session import CHECKPOINT_DIR_KEY, configure
 
 
 def data_root() -> str:
@@ -34,7 +34,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
-    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
+    session.conf.set(CHECKPOINT_DIR_KEY, os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
