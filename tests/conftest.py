@@ -30,11 +30,11 @@ def spark():
         .config("spark.sql.files.maxPartitionBytes", str(1 << 20))
         .config("spark.sql.files.openCostInBytes", str(64 << 10))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config(CHECKPOINT_DIR_KEY, os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
-    session.conf.set(CHECKPOINT_DIR_KEY, os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
