@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm import toxicity
+from pulsekit.llm import personal_data, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels), "score")
     return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's e-mail and IP addresses, card and phone numbers: counts and positions."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    spans = F.col("spans")
+    counts = [personal_data.count_kind(spans, i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)]
+    strict = personal_data.spans_text(F.filter(spans, lambda s: s["base"]))
+    return found.select("doc_id", *counts, F.sha2(strict, 256).alias("base_sha256"),
+                        personal_data.spans_text(spans).alias("spans"))
