@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm import personal_data, toxicity
+from pulsekit.llm import personal_data, toxicity, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,11 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     strict = personal_data.spans_text(F.filter(spans, lambda s: s["base"]))
     return found.select("doc_id", *counts, F.sha2(strict, 256).alias("base_sha256"),
                         personal_data.spans_text(spans).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: size, digest, record type and what it refers to."""
+    pages = _table(spark, tables_dir, "pages")
+    folder = warc.archive_folder(pages)
+    records = warc.read_archives(warc.write_archives(pages, folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
