@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm import personal_data, toxicity, warc
+from pulsekit.llm import personal_data, secret_scan, toxicity, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = warc.archive_folder(pages)
     records = warc.read_archives(warc.write_archives(pages, folder), folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's passwords, tokens and keys: counts and positions."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+    spans = F.col("spans")
+    counts = [personal_data.count_kind(spans, i).alias(f"n_{k}") for i, k in enumerate(secret_scan.KINDS)]
+    strict = personal_data.spans_text(F.filter(spans, lambda s: s["base"]), secret_scan.KINDS)
+    return found.select("doc_id", *counts, F.sha2(strict, 256).alias("base_sha256"),
+                        personal_data.spans_text(spans, secret_scan.KINDS).alias("spans"))
