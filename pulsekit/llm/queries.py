@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm import personal_data, secret_scan, toxicity, warc
+from pulsekit.llm import personal_data, secret_scan, simhash, toxicity, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     strict = personal_data.spans_text(F.filter(spans, lambda s: s["base"]), secret_scan.KINDS)
     return found.select("doc_id", *counts, F.sha2(strict, 256).alias("base_sha256"),
                         personal_data.spans_text(spans, secret_scan.KINDS).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint of three-word shingles and its group, linked at two bits or fewer."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
