@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm import personal_data, secret_scan, simhash, toxicity, warc
+from pulsekit.llm import line_dedup, mixing, personal_data, secret_scan, simhash, toxicity, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles and its group, linked at two bits or fewer."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without passages that earlier documents hold."""
+    return line_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def mixed_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a training order that mixes the sources by the root of their size."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source")
+    return mixing.mix_sources(docs, mixing.source_weights(docs))
