@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsekit.llm.ranges import merge_ranges, positions_in
 from pulsekit.session import stage
 
 _WINDOW = 3
@@ -37,17 +38,6 @@ def line_windows(text: Column) -> Column:
     return F.get(F.transform(F.array(F.filter(numbered, lambda x: x["line"] != "")), window), F.lit(0))
 
 
-def _merged(ranges: Column) -> Column:
-    """Sorted ranges of lines with those that overlap or touch made one."""
-    def add(done: Column, r: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], r["end"]).alias("end"))
-        return F.when((F.size(done) > 0) & (r["start"] <= F.try_element_at(done, F.lit(-1))["end"] + 1),
-                      F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(r)))
-
-    return F.aggregate(F.array_sort(ranges), F.array().cast("array<struct<start:int,end:int>>"), add)
-
-
 def remove_repeated_passages(docs: DataFrame, removed: str = "removed_lines") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and their number of lines in column ``removed``.
 
@@ -70,12 +60,11 @@ def remove_repeated_passages(docs: DataFrame, removed: str = "removed_lines") ->
     cuts = (
         windows.join(repeated, ["hash", "hash2"]).where(other | (F.col("start") > F.col("first.end")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("_copy").alias("_id_copy"))
-        .agg(_merged(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
+        .agg(merge_ranges(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
     )
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.exists("_cuts", lambda c: i.between(c["start"], c["end"])))
-    number = F.aggregate("_cuts", F.lit(0), lambda n, c: n + c["end"] - c["start"] + 1)
     columns = [F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
                if c == "text" else docs[c] for c in docs.columns if c != removed]
     return docs.join(cuts, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_id_copy")), "left"
-                     ).select(*columns, F.coalesce(number, F.lit(0)).alias(removed))
+                     ).select(*columns, positions_in(F.col("_cuts")).alias(removed))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.llm import line_dedup, mixing, personal_data, secret_scan, simhash, toxicity, warc
+from pulsekit.llm import (
+    decontamination, line_dedup, mixing, personal_data, secret_scan, simhash, toxicity, vector_search, warc,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +71,19 @@ def mixed_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in a training order that mixes the sources by the root of their size."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source")
     return mixing.mix_sources(docs, mixing.source_weights(docs))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in ten-word passages that benchmark items share."""
+    found = decontamination.find_contamination(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five closest other vectors of every fiftieth one, by inner product in steps of 1/256."""
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", vector_search.quantised(F.col("embedding"), 256).alias("vector"))
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
