@@ -83,9 +83,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], block_docs
     weights.setdefault(None, min(weights.values(), default=1.0))
     counts = block_counts(weights, period)
     names = [s for s in counts if s is not None]
-    plan = docs.sparkSession.createDataFrame(
-        [(names.index(s) if s is not None else -1, n, counts[s], slot) for slot, (s, n) in enumerate(schedule(counts))],
-        "_source int, _turn long, _turns long, _slot long")
+    turns = {s: i for i, s in enumerate(names)} | {None: -1}
+    slots = schedule(counts)
+    # As many rows as the period has slots.
+    slot = F.col("id").cast("int")
+    plan = docs.sparkSession.range(period).select(
+        F.get(F.lit([turns[s] for s, _ in slots]), slot).alias("_source"),
+        F.get(F.lit([n for _, n in slots]), slot).cast("long").alias("_turn"),
+        F.get(F.lit([counts[s] for s, _ in slots]), slot).alias("_turns"), F.col("id").alias("_slot"))
 
     # Ranking a source's documents in one task would not do for a large source. They are ranked within
     # hash ranges instead, about as many as a range has rows, and the ranges' sizes are added up.
@@ -99,9 +104,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], block_docs
     rank = F.row_number().over(Window.partitionBy("_source", "_range").orderBy("_order", "doc_id"))
     ranked = rows.withColumn("_rank", rank).join(ranges, ["_source", "_range"])
     block = F.floor((F.col("_before") + F.col("_rank") - 1) / block_docs)
-    # The plan has as many rows as the period has slots.
-    turns = F.broadcast(plan.select("_source", "_turns").distinct())
-    placed = ranked.withColumn("block", block).join(turns, "_source").withColumn("_turn", F.col("block") % F.col("_turns"))
+    placed = ranked.withColumn("block", block).join(
+        F.broadcast(plan.where("_turn = 0").select("_source", "_turns")), "_source"
+    ).withColumn("_turn", F.col("block") % F.col("_turns"))
     slot = F.floor(F.col("block") / F.col("_turns")) * period + F.col("_slot")
     placed = placed.join(F.broadcast(plan.drop("_turns")), ["_source", "_turn"]).withColumn("slot", slot)
     return placed.orderBy("slot", "_order").select(*[c for c in docs.columns if c not in ("block", "slot")], "block", "slot")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.llm import (
-    decontamination, line_dedup, mixing, personal_data, secret_scan, simhash, toxicity, vector_search, warc,
+    decontamination, line_dedup, mixing, perplexity, personal_data, secret_scan, simhash, toxicity, vector_search,
+    warc,
 )
 
 
@@ -87,3 +88,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = _table(spark, tables_dir, "embeddings").select(
         "vec_id", vector_search.quantised(F.col("embedding"), 256).alias("vector"))
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def quality_by_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the documents labelled good, and whether to keep it."""
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1")
+    return perplexity.judge_quality(_table(spark, tables_dir, "documents"), trusted)
