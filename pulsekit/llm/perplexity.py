@@ -91,20 +91,20 @@ def fit_model(docs: DataFrame) -> np.ndarray:
         rows = counts.withColumn("context", F.floor(F.col("code") / SYMBOLS)).withColumn("discount", _discount(counts))
         contexts = rows.groupBy("context").agg(
             F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("weight"))
-        # The first order has nothing below it but the even chance of each symbol.
-        suffix = F.col("code") % SYMBOLS ** (length - 1) if length > 1 else F.lit(0)
+        # The first order has the suffix 0, the even chance of each symbol.
+        suffix = F.col("code") % SYMBOLS ** (length - 1)
         seen = stage(
-            rows.join(contexts, "context").withColumn("suffix", suffix.cast("long")).join(below, "suffix")
+            rows.join(contexts, "context").withColumn("suffix", suffix).join(below, "suffix")
             .select("code", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("weight") * F.col("lower")).alias("p")),
             "probabilities")
         below = seen.select(F.col("code").alias("suffix"), F.col("p").alias("lower"))
         # Sequences never seen get what their context leaves to the order below. Both tables fit SYMBOLS ** length rows.
         weight = np.ones(SYMBOLS ** (length - 1))
-        left = contexts.select("context", "weight").toPandas()
-        weight[left["context"].to_numpy(np.int64)] = left["weight"]
+        left = contexts.select("context", "weight").toArrow()
+        weight[left["context"].to_numpy()] = left["weight"].to_numpy()
         model = np.repeat(weight, SYMBOLS) * np.tile(model, SYMBOLS)
-        known = seen.toPandas()
-        model[known["code"].to_numpy(np.int64)] = known["p"]
+        known = seen.toArrow()
+        model[known["code"].to_numpy()] = known["p"].to_numpy()
     return np.log(model).astype(np.float32)
 
 
@@ -128,7 +128,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     """
     ids = trusted_ids.where("doc_id is not null").select("doc_id").distinct()
     texts = docs.select("doc_id", "lang", "text")
-    model = fit_model(texts.join(ids, "doc_id", "left_semi"))
+    # Nothing bounds the number of trusted ids, so they are not sent to every executor.
+    model = fit_model(texts.join(ids.hint("merge"), "doc_id", "left_semi"))
     scored = stage(score_perplexity(texts, model).drop("text"), "perplexity")
     trusted = scored.join(ids, "doc_id", "left_semi")
     # A group for each language, and one over all with a null language.
