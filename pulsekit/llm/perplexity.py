@@ -119,19 +119,21 @@ def score_perplexity(docs: DataFrame, model: np.ndarray, output: str = "perplexi
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``limit`` and ``keep`` for each row of ``docs``.
 
-    The model learns from the documents whose ``doc_id`` is in
-    ``trusted_ids``. A language's limit is that ``quantile`` of the perplexity
-    of its trusted documents; languages without any, and a null language, use
-    that of all trusted documents. ``keep`` is true up to the limit, or if
-    nothing is trusted; a document without text is not kept. Repeated rows
+    Trusted are the documents whose ``doc_id`` is in ``trusted_ids``. Four
+    fifths of them teach the model. The last fifth, which it reads as it reads
+    any new text, sets the limits: that ``quantile`` of the perplexity in each
+    language. Languages without such a document, and a null language, use
+    that of all languages. ``keep`` is true up to the limit, or if
+    no trusted document sets one; a document without text is not kept. Repeated rows
     are judged alike, and other columns are not used.
     """
     ids = trusted_ids.where("doc_id is not null").select("doc_id").distinct()
     texts = docs.select("doc_id", "lang", "text")
+    taught = F.pmod(F.xxhash64("doc_id"), F.lit(5)) != 0
     # Nothing bounds the number of trusted ids, so they are not sent to every executor.
-    model = fit_model(texts.join(ids.hint("merge"), "doc_id", "left_semi"))
+    model = fit_model(texts.join(ids.where(taught).hint("merge"), "doc_id", "left_semi"))
     scored = stage(score_perplexity(texts, model).drop("text"), "perplexity")
-    trusted = scored.join(ids, "doc_id", "left_semi")
+    trusted = scored.join(ids.where(~taught), "doc_id", "left_semi")
     # A group for each language, and one over all with a null language.
     limits = trusted.rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"),
                                         F.grouping("lang").alias("all"))

@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsekit.llm.sampling import even_sample
 from pulsekit.session import stage
 
 _TERMS, _FEATURES = "_toxicity_terms", "_toxicity_features"
@@ -54,11 +55,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
     value is left, or no term goes with the label, the model gives every
     document the share of toxic labels (0 without labels).
     """
-    sample = (
-        labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-        .select("doc_id", F.col("toxic").cast("double").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled)
-    )
+    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+    sample = even_sample(usable.select("doc_id", F.col("toxic").cast("double").alias("toxic")), "doc_id", max_labelled)
     # The sample is bounded by max_labelled, two numbers a row.
     read = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
         "toxic", F.xxhash64("text").alias("copy"), F.array_distinct(hashed_words(F.col("text"))).alias(_TERMS))

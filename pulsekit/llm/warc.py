@@ -32,6 +32,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsekit.llm.sampling import even_sample
 from pulsekit.session import checkpoint_dir, stage
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -45,8 +46,10 @@ def train_dictionary(pages: DataFrame, samples: int = 512, sample_chars: int = 8
     Returns no bytes if there is too little text to build one; archives are
     then compressed without a dictionary.
     """
+    # The ids are chosen first, so that only the chosen pages' html is brought together.
+    chosen = even_sample(pages.select("page_id"), "page_id", samples).distinct()
     rows = (
-        pages.where(F.length("html") > 0).orderBy(F.xxhash64("page_id"), "page_id")
+        pages.where(F.length("html") > 0).join(F.broadcast(chosen), "page_id", "left_semi")
         .select(F.substring("html", 1, sample_chars).alias("html")).limit(samples).collect()
     )
     try:
@@ -118,7 +121,7 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None,
             for row in batch.itertuples(index=False):
                 if out is None:
                     files.create_dir(root, recursive=True)
-                    out = files.open_output_stream(path)
+                    out = files.open_output_stream(path, compression=None)
                     if dictionary:
                         size += out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
                 refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
@@ -189,7 +192,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
         files, _ = _open_folder(folder)
         for path in (p for batch in batches for p in batch["path"]):
             rows = []
-            with files.open_input_stream(path) as stream:
+            with files.open_input_stream(path, compression=None) as stream:
                 for headers, block in read_records(_chunks(stream)):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     length = int(re.search(rb"Content-Length: (\d+)", http)[1])
