@@ -3,7 +3,6 @@
 from pulsekit.functions.columns import (
     floor_seconds_between,
     hms_seconds,
-    round_half_even,
     share_percent,
     strip_ws,
     workout_id,
@@ -12,7 +11,6 @@ from pulsekit.functions.csvtext import (
     csv_fields,
     csv_fields_tile,
     normalise_text,
-    records_tile,
     split_records,
     unquote,
 )
@@ -23,8 +21,6 @@ __all__ = [
     "floor_seconds_between",
     "hms_seconds",
     "normalise_text",
-    "records_tile",
-    "round_half_even",
     "share_percent",
     "split_records",
     "strip_ws",

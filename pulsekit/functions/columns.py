@@ -31,22 +31,26 @@ def workout_id(date_text: Column, start_text: Column) -> Column:
     return F.concat(strip_ws(date_text), F.lit("_"), strip_ws(F.replace(start_text, F.lit(":"), F.lit(""))))
 
 
-def round_half_even(c: Column, digits: int = 2) -> Column:
-    """Round to ``digits`` decimals, ties to even, as NumPy does (scale, rint, unscale).
+def share_percent(part: Column, whole: Column) -> Column:
+    """``part`` of ``whole`` in percent, both counts, rounded to two decimals with ties to even.
 
-    Spark's ``round`` rounds ties away from zero and ``bround`` works on the
-    decimal value, so 1/32 and 23/4000 come out differently from NumPy.
+    The hundredths are one division of whole numbers, so an exact tie is still
+    one when it is rounded.
     """
-    scale = float(10**digits)
-    return F.rint(c * F.lit(scale)) / F.lit(scale)
+    return F.rint((part.cast("long") * 10_000).cast("double") / whole.cast("double")) / 100.0
 
 
-def share_percent(part: Column, whole: Column, digits: int = 2) -> Column:
-    """``part / whole * 100`` rounded to two decimals, ties to even."""
-    return round_half_even(part.cast("double") / whole.cast("double") * F.lit(100.0), digits)
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end``, exact to the microsecond.
+
+    The difference of two wall-clock times is taken as it is; functions that
+    count units between them would go through the session's time zone.
+    """
+    gap = end - start
+    days, hours, minutes, seconds = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return days.cast("long") * 86_400 + hours.cast("long") * 3600 + minutes.cast("long") * 60 + seconds
 
 
 def floor_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down (negative if ``end`` is earlier)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
+    return F.floor(seconds_between(start, end)).cast("long")

@@ -37,16 +37,6 @@ def split_records(norm: Column) -> Column:
     return F.regexp_extract_all(norm, F.lit(RECORD_PATTERN), 1)
 
 
-def records_tile(records: Column, norm_length: Column) -> Column:
-    """Whether ``records`` cover the whole normalised text.
-
-    Joined back with their line feeds they must be as long as the text; an
-    unclosed quote, for example, leaves text that no record covers.
-    """
-    covered = F.length(F.array_join(records, "\n")) + 1
-    return (covered == norm_length) | ((F.size(records) == 0) & (norm_length == 0))
-
-
 def unquote(field: Column) -> Column:
     """Value of a raw CSV field: a quoted field loses its quotes and ``""`` becomes ``"``."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)

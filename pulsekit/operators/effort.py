@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import share_percent
-from pulsekit.operators.joins import DEFAULT_BROADCAST_ROWS, join_checked
 from pulsekit.sources.tables import SAMPLE_KEY, WORKOUT_KEY
 
 # Lower edges, in percent of the maximum heart rate, of zones 1 to 5 of the
@@ -79,8 +78,7 @@ def _usable_max(profiles: DataFrame) -> DataFrame:
 
 
 def zone_percentages_by_hr_max(samples: DataFrame, workouts: DataFrame,
-                               edges_pct: Sequence[int] = HR_MAX_ZONE_EDGES_PCT,
-                               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                               edges_pct: Sequence[int] = HR_MAX_ZONE_EDGES_PCT) -> DataFrame:
     """Share of each workout's readings per percent-of-max zone, to two decimals.
 
     Each workout uses the ``hr_max`` of its own summary. Workouts without a
@@ -89,7 +87,7 @@ def zone_percentages_by_hr_max(samples: DataFrame, workouts: DataFrame,
     by side; the total is their sum.
     """
     hist = hr_histogram(samples)
-    joined = join_checked(hist, _usable_max(workout_profiles(workouts)), WORKOUT_KEY, "inner", broadcast_rows)
+    joined = hist.join(_usable_max(workout_profiles(workouts)), list(WORKOUT_KEY))
     zoned = joined.select(*WORKOUT_KEY, "n", hr_max_zone(F.col("hr_bpm"), F.col("hr_max"), edges_pct).alias("_z"))
     labels = list(range(len(edges_pct) + 1))
     names = [f"_n{z}" for z in labels]
@@ -103,8 +101,7 @@ def zone_percentages_by_hr_max(samples: DataFrame, workouts: DataFrame,
 
 
 def workout_trimp(samples: DataFrame, workouts: DataFrame, factor: float = TRIMP_FACTOR,
-                  exponent: float = TRIMP_EXPONENT,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  exponent: float = TRIMP_EXPONENT) -> DataFrame:
     """Banister training impulse of every stored workout with readings.
 
     Each distinct second with a reading adds ``1/60 * r * factor * exp(exponent * r)``,
@@ -115,7 +112,7 @@ def workout_trimp(samples: DataFrame, workouts: DataFrame, factor: float = TRIMP
     """
     hist = hr_histogram(samples, distinct_seconds=True)
     profiles = workout_profiles(workouts).where(F.col("hr_max") > F.col("hr_sit"))
-    joined = join_checked(hist, profiles, WORKOUT_KEY, "left", broadcast_rows)
+    joined = hist.join(profiles, list(WORKOUT_KEY), "left")
     reserve = (F.col("hr_bpm") - F.col("hr_sit")).cast("double") / (F.col("hr_max") - F.col("hr_sit")).cast("double")
     r = F.least(F.greatest(reserve, F.lit(0.0)), F.lit(1.0))
     minutes = F.col("n").cast("double") / F.lit(60.0)
@@ -126,8 +123,7 @@ def workout_trimp(samples: DataFrame, workouts: DataFrame, factor: float = TRIMP
     )
 
 
-def workouts_above_hr_max(samples: DataFrame, workouts: DataFrame,
-                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def workouts_above_hr_max(samples: DataFrame, workouts: DataFrame) -> DataFrame:
     """Workouts with readings above the ``hr_max`` declared on their own summary.
 
     Such readings mean an outdated profile (which skews the percent-of-max
@@ -137,7 +133,7 @@ def workouts_above_hr_max(samples: DataFrame, workouts: DataFrame,
     are not judged.
     """
     hist = hr_histogram(samples)
-    joined = join_checked(hist, _usable_max(workout_profiles(workouts)), WORKOUT_KEY, "inner", broadcast_rows)
+    joined = hist.join(_usable_max(workout_profiles(workouts)), list(WORKOUT_KEY))
     above = F.col("hr_bpm") > F.col("hr_max")
     per_workout = joined.groupBy(*WORKOUT_KEY).agg(
         F.max("hr_max").alias("hr_max"),

@@ -8,16 +8,18 @@ one task. Only the top-n lookups rank rows, after the limit.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsekit.functions.columns import seconds_between
 from pulsekit.sources.tables import WORKOUT_KEY
 
 
-def _ntz_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (no time zone)."""
-    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return F.timestamp_diff("MICROSECOND", epoch, ts)
+def _since_epoch(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock timestamp (no time zone)."""
+    return seconds_between(F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)), ts)
 
 
 def resolve_workout(samples: DataFrame, athlete: str, workout_id: str | None = None) -> str | None:
@@ -31,11 +33,15 @@ def samples_for_workout(samples: DataFrame, athlete: str, workout_id: str | None
     """Every stored sample row of one workout, repeated rows included.
 
     The key values are bound as literals, so the equality filters reach the
-    Parquet scan.
+    Parquet scan. The id starts with the workout's date, which names the one
+    partition to read of a table partitioned by ``workout_date``.
     """
-    return samples.where(
-        (F.col("athlete") == F.lit(athlete)) & (F.col("workout_id") == F.lit(workout_id))
-    ).select("athlete", "workout_id", "elapsed_s", "hr_bpm", "sample_rate")
+    key = (F.col("athlete") == F.lit(athlete)) & (F.col("workout_id") == F.lit(workout_id))
+    try:
+        key &= F.col("workout_date") == F.lit(datetime.strptime((workout_id or "")[:10], "%d-%m-%Y").date())
+    except ValueError:
+        pass  # an id without a date
+    return samples.where(key).select("athlete", "workout_id", "elapsed_s", "hr_bpm", "sample_rate")
 
 
 def preview_samples(samples: DataFrame, athlete: str, workout_id: str | None, n: int = 5) -> DataFrame:
@@ -81,7 +87,7 @@ def latest_workout_per_athlete(workouts: DataFrame) -> DataFrame:
     per_key = distinct_workouts(workouts)
     best = F.min(
         F.struct(
-            (-_ntz_micros(F.col("start_ts"))).alias("k"),
+            (-_since_epoch(F.col("start_ts"))).alias("k"),
             F.col("workout_id"), F.col("start_ts"), F.col("sport"),
         )
     )

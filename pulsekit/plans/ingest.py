@@ -17,11 +17,8 @@ A rerun therefore reports zeros and changes nothing, and an interrupted run
 followed by a rerun leaves the tables of one clean run. One writer at a time
 is assumed.
 
-Joins against the store never scan it whole into a shuffle when they need
-not: stored samples are first cut down to the keys of the batch by a
-semi-join whose small side is broadcast only after its row count is checked
-against ``broadcast_rows``; beyond that bound the same semi-join runs as an
-ordinary shuffle join.
+Joins against the store read only the date partitions of the batch's
+workouts, and cut those down to the batch's keys before seconds are compared.
 """
 
 from __future__ import annotations
@@ -33,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.operators import keys as K
-from pulsekit.operators.joins import DEFAULT_BROADCAST_ROWS, join_checked
 from pulsekit.operators.quality import dedupe_samples
 from pulsekit.session import StageArea, stage
 from pulsekit.sources import exports as X
@@ -94,6 +90,16 @@ class Store:
     def samples(self) -> DataFrame:
         return self._read(SAMPLES, SAMPLES_SCHEMA)
 
+    def samples_of(self, workouts: DataFrame, keys: Sequence[str] = WORKOUT_KEY) -> DataFrame:
+        """The stored samples of ``workouts``, as the columns of their key.
+
+        Only the partitions of the workouts' dates are read. There are as many
+        dates as days in the period that ``workouts`` spans.
+        """
+        dates = [r[0] for r in workouts.select("workout_date").distinct().collect()]
+        stored = self.samples().where(F.col("workout_date").isin(dates)).select(*SAMPLE_KEY)
+        return stored.join(workouts.select(*keys).distinct(), list(keys), "left_semi")
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Samples range-partitioned by date and key before a write.
 
@@ -132,12 +138,6 @@ class Store:
         return self
 
 
-def semi_join_checked(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left_semi",
-                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``big`` semi- (or anti-) joined with ``small`` under the checked broadcast rule."""
-    return join_checked(big, small, on, how, broadcast_rows)
-
-
 def _summary_rows(valid: DataFrame) -> DataFrame:
     """Valid parsed files as rows of the stored summary table."""
     return valid.select(*WORKOUTS_SCHEMA.fieldNames())
@@ -154,8 +154,7 @@ class ImportPlan:
 
 
 def plan_import(parsed: DataFrame, store: Store, keys: Sequence[str] = WORKOUT_KEY, order: str = K.BY_PATH,
-                claimed: DataFrame | None = None,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, area: StageArea | None = None) -> ImportPlan:
+                claimed: DataFrame | None = None, area: StageArea | None = None) -> ImportPlan:
     """Stage what an import of ``parsed`` files would append, and its report.
 
     ``claimed`` optionally lists keys that earlier loads already assigned to a
@@ -171,16 +170,14 @@ def plan_import(parsed: DataFrame, store: Store, keys: Sequence[str] = WORKOUT_K
     winners = outcomes.where(F.col("is_winner"))
 
     winner_files = winners.select("source_file")
-    winner_samples = X.explode_samples(semi_join_checked(parsed, winner_files, ["source_file"],
-                                                         broadcast_rows=broadcast_rows))
-    stored = semi_join_checked(store.samples().select(*SAMPLE_KEY), winners.select(*keys).distinct(),
-                               keys, broadcast_rows=broadcast_rows)
+    winner_samples = X.explode_samples(parsed.join(winner_files, "source_file", "left_semi"))
+    stored = store.samples_of(valid.join(winner_files, "source_file", "left_semi"), keys)
     new_samples = stage(winner_samples.join(stored.distinct(), list(SAMPLE_KEY), "left_anti"), "new-samples",
                         area)
 
     new_keys = winners.where(~F.col("is_stored")).select("source_file")
     new_workouts = stage(
-        _summary_rows(semi_join_checked(valid, new_keys, ["source_file"], broadcast_rows=broadcast_rows)),
+        _summary_rows(valid.join(new_keys, "source_file", "left_semi")),
         "new-workouts",
         area,
     )
@@ -202,15 +199,14 @@ def plan_import(parsed: DataFrame, store: Store, keys: Sequence[str] = WORKOUT_K
     return ImportPlan(report, new_samples, new_workouts, winners.select(*keys, "source_file"))
 
 
-def import_exports(exports: DataFrame, store: Store, keys: Sequence[str] = WORKOUT_KEY, prefix: str = "",
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def import_exports(exports: DataFrame, store: Store, keys: Sequence[str] = WORKOUT_KEY, prefix: str = "") -> DataFrame:
     """Load every listed export into ``store`` and report per file what was inserted.
 
     ``keys=("workout_id",)`` reproduces the legacy single-column key.
     """
     area = StageArea(exports.sparkSession)
     parsed = area.stage(X.parse_exports(X.listed_exports(exports, prefix)), "parsed")
-    plan = plan_import(parsed, store, keys, K.BY_PATH, broadcast_rows=broadcast_rows, area=area)
+    plan = plan_import(parsed, store, keys, K.BY_PATH, area=area)
     store.append_samples(plan.new_samples)
     store.append_workouts(plan.new_workouts)
     area.release(keep=(plan.report,))

@@ -6,5 +6,5 @@ WITH c AS (
   FROM hr_samples s WHERE s.hr_bpm IS NOT NULL),
 n AS (SELECT athlete, zone, count(*) AS cnt FROM c GROUP BY ALL)
 SELECT athlete, zone,
-       round_even(cnt::DOUBLE / sum(cnt) OVER (PARTITION BY athlete) * 100 * 100, 0) / 100 AS percentage
+       round_even(10000 * cnt::DOUBLE / sum(cnt) OVER (PARTITION BY athlete), 0) / 100 AS percentage
 FROM n

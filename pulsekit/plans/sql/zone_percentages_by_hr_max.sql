@@ -18,5 +18,5 @@ z AS (
   WHERE s.hr_bpm IS NOT NULL),
 n AS (SELECT athlete, workout_id, zone, count(*) AS cnt FROM z GROUP BY ALL)
 SELECT athlete, workout_id, zone,
-       round_even(cnt::DOUBLE / sum(cnt) OVER (PARTITION BY athlete, workout_id) * 100 * 100, 0) / 100 AS percentage
+       round_even(10000 * cnt::DOUBLE / sum(cnt) OVER (PARTITION BY athlete, workout_id), 0) / 100 AS percentage
 FROM n

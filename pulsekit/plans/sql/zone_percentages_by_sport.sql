@@ -7,5 +7,5 @@ c AS (
   FROM hr_samples s JOIN w USING (athlete, workout_id) WHERE s.hr_bpm IS NOT NULL),
 n AS (SELECT sport, zone, count(*) AS cnt FROM c GROUP BY ALL)
 SELECT sport, zone,
-       round_even(cnt::DOUBLE / sum(cnt) OVER (PARTITION BY sport) * 100 * 100, 0) / 100 AS percentage
+       round_even(10000 * cnt::DOUBLE / sum(cnt) OVER (PARTITION BY sport), 0) / 100 AS percentage
 FROM n

@@ -4,4 +4,4 @@ WITH c AS (
                   (SELECT max(zone) FROM hr_zones)) AS zone
   FROM hr_samples s WHERE s.hr_bpm IS NOT NULL),
 n AS (SELECT zone, count(*) AS cnt FROM c GROUP BY zone)
-SELECT zone, round_even(cnt::DOUBLE / sum(cnt) OVER () * 100 * 100, 0) / 100 AS percentage FROM n
+SELECT zone, round_even(10000 * cnt::DOUBLE / sum(cnt) OVER (), 0) / 100 AS percentage FROM n

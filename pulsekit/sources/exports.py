@@ -48,11 +48,12 @@ EXPORT_SUFFIX = ".CSV"
 # Name prefix the original importer gave to files it had already loaded.
 IMPORTED_PREFIX = "Imported_"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-_CLOCK = r"^[0-9]{2}:[0-5][0-9]:[0-5][0-9]$"
-_TIME_OF_DAY = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+# ``\z`` is the very end; ``$`` would let a last line break pass.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+_CLOCK = r"^[0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
+_TIME_OF_DAY = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Summary positions (0-based) and the column each one becomes.
 _SUMMARY_INTS = {6: "avg_hr_bpm", 11: "calories", 24: "hr_max", 25: "hr_sit", 26: "vo2max"}

@@ -17,10 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest zone table compiled into an expression. Zone tables describe a
-# handful of training bands; a table past this size is refused, not truncated.
-MAX_ZONES = 1000
-
 
 class ZoneTableError(ValueError):
     """The zone table is empty, repeats a label, holds a null or does not rise."""
@@ -57,8 +53,6 @@ def validate_zone_rows(rows: list[tuple]) -> ZoneScheme:
     """Check ``(zone, upper_bpm)`` rows and return them as a scheme."""
     if not rows:
         raise ZoneTableError("zone table is empty")
-    if len(rows) > MAX_ZONES:
-        raise ZoneTableError(f"zone table has more than {MAX_ZONES} rows")
     if any(z is None or u is None for z, u in rows):
         raise ZoneTableError("zone table holds a null label or threshold")
     ordered = sorted((int(z), int(u)) for z, u in rows)
@@ -78,8 +72,8 @@ def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def zone_scheme(zones: DataFrame) -> ZoneScheme:
-    """Read and validate a zone table (at most ``MAX_ZONES`` rows reach the driver)."""
-    rows = zones.select("zone", "upper_bpm").limit(MAX_ZONES + 1).collect()
+    """Read and validate a zone table (configuration, which does not grow with the data)."""
+    rows = zones.select("zone", "upper_bpm").collect()
     return validate_zone_rows([(r["zone"], r["upper_bpm"]) for r in rows])
 
 

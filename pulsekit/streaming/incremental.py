@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators import keys as K
-from pulsekit.plans.ingest import DEFAULT_BROADCAST_ROWS, Store, path_exists, plan_import, semi_join_checked
+from pulsekit.plans.ingest import Store, path_exists, plan_import
 from pulsekit.session import StageArea
 from pulsekit.sources import exports as X
 from pulsekit.sources.tables import EXPORTS_SCHEMA, SAMPLE_KEY, WORKOUT_KEY
@@ -49,12 +49,10 @@ def read_exports_stream(spark: SparkSession, landing: str, max_files_per_trigger
 class IncrementalImport:
     """The per-micro-batch step of the streaming import into ``store``."""
 
-    def __init__(self, store: Store, keys: Sequence[str] = WORKOUT_KEY, prefix: str = "",
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(self, store: Store, keys: Sequence[str] = WORKOUT_KEY, prefix: str = ""):
         self.store = store
         self.keys = list(keys)
         self.prefix = prefix
-        self.broadcast_rows = broadcast_rows
 
     @property
     def report_path(self) -> str:
@@ -70,7 +68,9 @@ class IncrementalImport:
     def _earlier_claims(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if not path_exists(spark, self.claims_path):
             return None
-        return spark.read.parquet(self.claims_path).where(F.col("batch_id") < batch_id)
+        # With a schema the folder can be read even if a first write to it was cut off.
+        schema = ", ".join(f"{c} string" for c in (*self.keys, "source_file")) + ", batch_id long"
+        return spark.read.schema(schema).parquet(self.claims_path).where(F.col("batch_id") < batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -83,8 +83,7 @@ class IncrementalImport:
             self._append(parsed, claims, area)
         else:
             plan = plan_import(parsed, self.store, self.keys, K.BY_ARRIVAL,
-                               claimed=self._earlier_claims(spark, batch_id),
-                               broadcast_rows=self.broadcast_rows, area=area)
+                               claimed=self._earlier_claims(spark, batch_id), area=area)
             plan.winners.write.mode("overwrite").parquet(self._batch_path(self.claims_path, batch_id))
             plan.report.write.mode("overwrite").parquet(report_dir)
             self.store.append_samples(plan.new_samples)
@@ -93,11 +92,9 @@ class IncrementalImport:
 
     def _append(self, parsed: DataFrame, claims: DataFrame, area: StageArea) -> None:
         """Append the winners' rows that the store lacks: samples first, then summaries."""
-        mine = semi_join_checked(parsed, claims.select("source_file"), ["source_file"],
-                                 broadcast_rows=self.broadcast_rows)
+        mine = parsed.join(claims.select("source_file"), "source_file", "left_semi")
         samples = X.explode_samples(mine)
-        stored = semi_join_checked(self.store.samples().select(*SAMPLE_KEY), claims.select(*self.keys),
-                                   self.keys, broadcast_rows=self.broadcast_rows)
+        stored = self.store.samples_of(X.valid_exports(mine), self.keys)
         self.store.append_samples(area.stage(samples.join(stored.distinct(), list(SAMPLE_KEY), "left_anti"),
                                              "stream-samples"))
         summaries = X.valid_exports(mine).select(*self.store.workouts().columns)

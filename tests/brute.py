@@ -10,6 +10,7 @@ import csv
 import datetime as dt
 import io
 import re
+from fractions import Fraction
 
 SUMMARY_HEADER = (
     "Name,Sport,Date,Start time,Duration,Total distance (km),Average heart rate (bpm),"
@@ -104,9 +105,7 @@ def zone_of(hr: int, zones: list[tuple[int, int]]) -> int:
 
 
 def pct(count: int, total: int) -> float:
-    import numpy as np
-
-    return float(np.round(count / total * 100, 2))
+    return round(Fraction(10_000 * count, total)) / 100
 
 
 def load_files(exports_rows, prefix: str = ""):

@@ -141,12 +141,15 @@ def test_trimp_counts_each_second_once(spark):
     assert row.trimp == pytest.approx(2 * r * 0.64 * math.exp(1.92 * r) / 60, rel=1e-12)
 
 
-def test_shuffle_join_equals_broadcast_join(tables):
+def test_shuffle_join_equals_broadcast_join(spark, tables):
     samples, workouts = tables
     for build in (E.zone_percentages_by_hr_max, E.workout_trimp):
         broadcast = sorted(map(tuple, build(samples, workouts).collect()), key=str)
-        shuffled = sorted(map(tuple, build(samples.repartition(3, "elapsed_s"), workouts,
-                                           broadcast_rows=0).collect()), key=str)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            shuffled = sorted(map(tuple, build(samples.repartition(3, "elapsed_s"), workouts).collect()), key=str)
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         assert broadcast == shuffled
 
 

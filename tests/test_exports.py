@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsekit.plans import queries as Q
+from pulsekit.sources import exports as X
 from pulsekit.sources.tables import Tables
 
 from . import brute
@@ -111,7 +112,18 @@ def test_parse_plan_has_no_shuffle_and_no_python(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert df.where(F.col("hr_bpm").isNull()).count() >= 0
+    assert df.count() > df.where(F.col("hr_bpm").isNull()).count() > 0
+
+
+def test_values_that_end_in_a_line_break_are_rejected(spark):
+    from .test_ingest import exports_frame
+
+    plain = _export_with_lines(["1,00:00:00,150,,,,,,,,,\n"])
+    # Made up for the test: a start time and a maximum heart rate, quoted with a line break at their end.
+    texts = [plain, plain.replace("07:00:00", '"07:00:00\n"'), plain.replace(",205,", ',"205\n",')]
+    files = exports_frame(spark, [(f"/in/{i}.CSV", text, i) for i, text in enumerate(texts)])
+    parsed = X.parse_exports(X.listed_exports(files)).collect()
+    assert {r["source_file"] for r in parsed if r["reason"] is None} == {"/in/0.CSV"}
 
 
 def _export_with_lines(sample_lines: list[str]) -> str:
@@ -141,7 +153,6 @@ def _export_with_lines(sample_lines: list[str]) -> str:
     ids=["quoted-ok", "quoted-repeat", "plain-repeat", "int-max", "int-overflow", "quoted-overflow"],
 )
 def test_sample_clocks_in_quoted_and_plain_sections(spark, lines, reason, samples):
-    from pulsekit.sources import exports as X
     from .test_ingest import exports_frame
 
     text = _export_with_lines(lines)

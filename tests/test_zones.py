@@ -78,6 +78,13 @@ def test_invalid_zone_tables_fail(spark, rows):
         load_zones(zones_df(spark, rows))
 
 
+def test_zone_tables_have_no_size_limit(spark):
+    rows = [(i, 2 * i) for i in range(1, 1002)]
+    scheme = zone_scheme(zones_df(spark, rows))
+    got = readings(spark, [1, 1001, 2001, 5000]).select(scheme.classify(F.col("hr_bpm"))).collect()
+    assert [r[0] for r in got] == [1, 501, 1001, 1001]
+
+
 def test_row_order_of_zone_table_does_not_matter(spark):
     shuffled = zones_df(spark, list(reversed(ZONES)))
     assert zone_scheme(shuffled).zones == tuple(ZONES)
