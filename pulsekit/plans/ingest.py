@@ -33,6 +33,7 @@ from pulsekit.operators import keys as K
 from pulsekit.operators.quality import dedupe_samples
 from pulsekit.session import StageArea, stage
 from pulsekit.sources import exports as X
+from pulsekit.sources.folder import read_export_folder
 from pulsekit.sources.tables import (
     SAMPLE_KEY,
     SAMPLES,
@@ -213,6 +214,28 @@ def import_exports(exports: DataFrame, store: Store, keys: Sequence[str] = WORKO
     return plan.report
 
 
+def import_export_folder(folder: str, store: Store, prefix: str = "") -> DataFrame:
+    """Load the export files below ``folder`` into ``store`` and report on each listed one.
+
+    The report has the file's path below the folder, its size, whether it is
+    valid, and what was inserted. Another run loads only what is new.
+    """
+    area = StageArea(store.spark)
+    files = read_export_folder(store.spark, folder)
+    parsed = area.stage(X.parse_exports(X.listed_exports(files.drop("size_bytes"), prefix)), "parsed")
+    plan = plan_import(parsed, store, area=area)
+    valid = X.valid_exports(parsed).select("source_file", F.lit(True).alias("valid"))
+    report = area.stage(
+        plan.report.join(files.select(F.col("file_path").alias("source_file"), "size_bytes"), "source_file")
+        .join(valid, "source_file", "left")
+        .select("source_file", "size_bytes", F.coalesce("valid", F.lit(False)).alias("valid"),
+                "workouts_inserted", "samples_inserted"), "folder-report")
+    store.append_samples(plan.new_samples)
+    store.append_workouts(plan.new_workouts)
+    area.release(keep=(report,))
+    return report
+
+
 def append_samples_plain(exports: DataFrame, store: Store, prefix: str = "") -> DataFrame:
     """Append every sample of every valid listed file, as the original importer did.
 

@@ -42,6 +42,31 @@ def export_text(name="Sam Doe ", date="31-01-2024", start="07:00:00", note='"4 
     return (BASE_HEADER + summary + SAMPLE_HEADER + "".join(lines)).replace("\n", newline)
 
 
+def test_import_from_a_folder(spark, scratch_dir):
+    from .test_exports import _export_with_lines
+
+    # Made-up exports: names with spaces, "+" and non-ASCII letters, CRLF text, an empty file, an unlisted name.
+    text = _export_with_lines(["1,00:00:00,150,,,,,,,,,\n", ",00:00:01,151,,,,,,,,,\n"])
+    files = {"/a b/Zoë_Öz+_1.CSV": text, "/a b/crlf.CSV": text.replace("07:00:00", "08:00:00").replace("\n", "\r\n"),
+             "/empty.CSV": "", "/a b/lower.csv": text}
+    folder = os.path.join(scratch_dir, "devices")
+    os.makedirs(folder + "/a b")
+
+    def put(name, content):
+        with open(folder + name, "w", encoding="utf-8", newline="") as out:
+            out.write(content)
+
+    for name, content in files.items():
+        put(name, content)
+    store = ingest.Store(spark, os.path.join(scratch_dir, "store"))
+    run = lambda: {r[0]: tuple(r)[1:] for r in ingest.import_export_folder(folder, store).collect()}
+    size = {name: len(content.encode()) for name, content in files.items()}
+    names = list(files)
+    assert run() == {names[0]: (size[names[0]], True, 1, 2), names[1]: (size[names[1]], True, 1, 2), names[2]: (0, False, 0, 0)}
+    put("/late.CSV", text.replace("07:00:00", "09:00:00"))
+    assert {name: r[2:] for name, r in run().items()} == {n: (0, 0) for n in names[:3]} | {"/late.CSV": (1, 2)}
+
+
 def exports_frame(spark, files):
     """``files``: list of (path, text, arrival minute)."""
     base = dt.datetime(2024, 2, 1, 8, 0, 0)
