@@ -9,8 +9,7 @@ workout and heart-rate value, holding how many readings (or distinct seconds)
 had that value. The partial aggregation before the shuffle folds a hot
 workout or a pile of re-imported copies map-side, and the histogram has at
 most a few hundred rows per workout however long the workout or however many
-copies it holds. Only the histogram is joined with the per-workout profiles,
-and the profile side is broadcast only after its row count is checked.
+copies it holds. Only the histogram is joined with the per-workout profiles.
 """
 
 from __future__ import annotations

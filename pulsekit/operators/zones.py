@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pulsekit.functions.columns import share_percent
 from pulsekit.functions.csvtext import csv_fields
 from pulsekit.sources import exports as X
+from pulsekit.sources.tables import WORKOUT_KEY
 from pulsekit.sources.zones import ZoneScheme
 
 # Distance below the lowest reading at which the first zone interval starts.
@@ -129,6 +130,16 @@ def _shares_from_columns(grouped: DataFrame, scheme: ZoneScheme, names: list[str
     return long.select(*by, "zone", share_percent(F.col("_count"), F.col("_total")).alias("percentage"))
 
 
+def dated_zone_percentages(samples: DataFrame, scheme: ZoneScheme) -> DataFrame:
+    """Zone shares of each workout with its date, the smallest one if its rows differ."""
+    zoned = samples.select(*WORKOUT_KEY, "workout_date", scheme.classify(F.col("hr_bpm")).alias("_zone"))
+    names = [f"_n{i}" for i in range(len(scheme.labels))]
+    counts = zoned.groupBy(*WORKOUT_KEY).agg(
+        F.min("workout_date").alias("workout_date"),
+        *[F.count_if(F.col("_zone") == F.lit(z)).alias(n) for z, n in zip(scheme.labels, names)])
+    return _shares_from_columns(counts, scheme, names, [*WORKOUT_KEY, "workout_date"])
+
+
 def shares_from_counts(counts: DataFrame, by: Sequence[str], count_col: str) -> DataFrame:
     """Percentages from already aggregated ``(by..., zone, count)`` rows.
 
@@ -141,11 +152,6 @@ def shares_from_counts(counts: DataFrame, by: Sequence[str], count_col: str) ->
     )
 
 
-def order_by_zone(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sort a distribution by its group columns, then zone label."""
-    return df.orderBy(*by, "zone")
-
-
 def hr_floor(samples: DataFrame, by: Sequence[str] = ("athlete", "workout_id"),
              margin: int = FLOOR_MARGIN_BPM) -> DataFrame:
     """Lowest non-null heart rate per group and the zone floor ``margin`` below it."""

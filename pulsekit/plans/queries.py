@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators import effort as E
 from pulsekit.operators import keys as K
+from pulsekit.operators import load as T
 from pulsekit.operators import lookups as L
 from pulsekit.operators import quality as Q
+from pulsekit.operators import reconcile as R
+from pulsekit.operators import series as S
 from pulsekit.operators import zones as Z
+from pulsekit.plans.reports import report_lines
 from pulsekit.sources import exports as X
 from pulsekit.sources.tables import Tables
 from pulsekit.sources.zones import load_zones as _load_zones
@@ -82,6 +86,12 @@ def export_zone_percentages(spark: SparkSession, tables_dir: str, prefix: str =
     return Z.file_zone_percentages(parsed_exports(spark, tables_dir, prefix), zone_scheme(t.zones()))
 
 
+def reconcile_exports(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
+    """What the stored tables hold of each valid listed file, compared value by value."""
+    t = _tables(spark, tables_dir)
+    return R.reconcile_exports(parsed_exports(spark, tables_dir, prefix), t.workouts(), t.samples())
+
+
 # Zones ---------------------------------------------------------------------
 
 
@@ -241,6 +251,28 @@ def workouts_above_hr_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.workouts_above_hr_max(t.samples(), t.workouts())
 
 
+def clean_hr_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored workout's heart-rate curve without repeats, artefacts and short dropouts."""
+    return S.clean_hr_series(_tables(spark, tables_dir).samples())
+
+
+def athlete_zone_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone shares of all stored workouts as numbered lines of each athlete's report."""
+    t = _tables(spark, tables_dir)
+    return report_lines(t.samples(), zone_scheme(t.zones()))
+
+
+def best_hr_efforts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each athlete's highest heart rate sustained for 1, 5, 20 and 60 minutes."""
+    return S.best_hr_efforts(_tables(spark, tables_dir).samples())
+
+
+def training_load_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily training load, fitness, fatigue and form of each athlete, rest days included."""
+    t = _tables(spark, tables_dir)
+    return T.training_load_trend(t.samples(), zone_scheme(t.zones()))
+
+
 # Lookups -------------------------------------------------------------------
 
 
