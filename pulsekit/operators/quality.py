@@ -6,10 +6,8 @@ holding a large share of the table ships one row per map task.
 
 Gaps and runs need each workout's seconds in order. A window over a whole
 workout would put that workout in one task however long it is, so the series
-is cut into buckets of ``SERIES_BUCKET_SECONDS``: the ordered window runs per
-(workout, bucket), which bounds every window partition, and only the pieces
-that touch a bucket edge are stitched together per workout, at most two rows
-per bucket.
+is cut into buckets of ``SERIES_BUCKET_SECONDS``, each ordered by itself, and
+only what touches a bucket edge is stitched together per workout.
 """
 
 from __future__ import annotations
@@ -98,35 +96,30 @@ def _bucket(seconds: int) -> Column:
 def sample_gaps(samples: DataFrame, bucket_seconds: int = SERIES_BUCKET_SECONDS) -> DataFrame:
     """Maximal runs of missing seconds between 0 and each workout's last second.
 
-    Each distinct second is paired with the one before it: inside a bucket by
-    an ordered window, and a bucket's first second with the last second of the
-    workout's previous non-empty bucket (or -1 before the first). For the
-    latter only each bucket's first and last seconds, which the same window
-    marks, are ordered per workout, in one pass with no second read of the
-    seconds. A pair more than one second apart bounds a gap.
+    A bucket's seconds are gathered in one set, so copies fold before the one
+    shuffle of samples. Two successive seconds more than one apart bound a gap.
+    Only these pairs and the bucket's first and last second go on to be ordered
+    per workout, where a bucket's first second is paired with the last one of
+    the bucket before it (or with -1 before the first).
     """
-    seconds = (
-        samples.where(F.col("elapsed_s") >= 0).select(*SAMPLE_KEY).distinct()
-        .withColumn("_b", _bucket(bucket_seconds))
+    buckets = (
+        samples.where(F.col("elapsed_s") >= 0).groupBy(*WORKOUT_KEY, _bucket(bucket_seconds).alias("_b"))
+        .agg(F.sort_array(F.collect_set("elapsed_s")).alias("_s"))
     )
-    w = Window.partitionBy(*WORKOUT_KEY, "_b").orderBy("elapsed_s")
-    paired = seconds.select(
-        *WORKOUT_KEY, "_b", "elapsed_s",
-        F.lag("elapsed_s").over(w).alias("_prev"), F.lead("elapsed_s").over(w).alias("_next"),
-    )
-    is_edge = F.col("_prev").isNull() | F.col("_next").isNull()
-    kept = paired.where(is_edge | (F.col("elapsed_s") - F.col("_prev") > 1))
-    # Edge seconds of a workout share one window partition (-1); any other
-    # kept second stays in its bucket's partition and keeps its own _prev.
-    grouped = kept.withColumn("_g", F.when(is_edge, F.lit(-1)).otherwise(F.col("_b")))
-    we = Window.partitionBy(*WORKOUT_KEY, "_g").orderBy("elapsed_s")
-    prev = F.coalesce(F.col("_prev"), F.lag("elapsed_s").over(we), F.lit(-1))
-    gaps = grouped.withColumn("_prev", prev).where(F.col("elapsed_s") - F.col("_prev") > 1)
+    pairs = F.zip_with(
+        "_s", F.slice("_s", 2, bucket_seconds), lambda a, b: F.struct(a.alias("_prev"), b.alias("_next")))
+    edges = buckets.select(
+        *WORKOUT_KEY, "_b", F.filter(pairs, lambda p: p["_next"] - p["_prev"] > 1).alias("_inside"),
+        F.get("_s", F.lit(0)).alias("_first"), F.element_at("_s", -1).alias("_last"))
+    before = F.coalesce(F.lag("_last").over(Window.partitionBy(*WORKOUT_KEY).orderBy("_b")), F.lit(-1))
+    across = F.array(F.struct(before.alias("_prev"), F.col("_first").alias("_next")))
+    gaps = edges.select(*WORKOUT_KEY, "_inside", across.alias("_across")).select(
+        *WORKOUT_KEY, F.inline(F.concat("_across", "_inside"))).where(F.col("_next") - F.col("_prev") > 1)
     return gaps.select(
         *WORKOUT_KEY,
         (F.col("_prev") + 1).cast("int").alias("gap_start_s"),
-        (F.col("elapsed_s") - 1).cast("int").alias("gap_end_s"),
-        (F.col("elapsed_s") - F.col("_prev") - 1).cast("int").alias("seconds"),
+        (F.col("_next") - 1).cast("int").alias("gap_end_s"),
+        (F.col("_next") - F.col("_prev") - 1).cast("int").alias("seconds"),
     )
 
 
