@@ -1,112 +1,115 @@
 """An order of training documents in which every stretch has the wanted share of each source.
 
-Documents of a source are cut into blocks of equal size. A source of weight
-``w`` is due one block in every ``1/w`` slots: its ``j``-th block is released
-at slot ``j/w`` and has its deadline at slot ``(j+1)/w``. Taking the released
-block with the earliest deadline in each slot meets all deadlines when the
-weights add up to one, so at any point the number of blocks taken from a
-source differs from its share by less than one.
-
-The schedule repeats once every source is due a whole number of blocks. Only
-this period is worked out step by step; it is as long as a parameter says,
-however many documents there are. Every document then finds its own slot from
-its place within its source.
+Documents of a source are cut into blocks of equal size. A source whose share
+of the weights is ``w`` is due one block in every ``1/w`` slots: its ``j``-th
+block is released at slot ``j/w`` and has its deadline at slot ``(j+1)/w``.
+Taking the released block with the earliest deadline in each slot meets all
+deadlines, as the shares add up to one, so at any point the number of blocks
+taken from a source differs from its share by less than one.
+
+Whether a block is late depends on all blocks before it, so the slots are
+worked out one after another, in whole numbers and therefore exactly. That
+takes three numbers for each source and one step for each block; the
+documents stay on the cluster and find their slot by source and block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from fractions import Fraction
+from collections.abc import Sequence
+from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsekit.session import stage
 
-def source_weights(docs: DataFrame, exponent: float = 0.5, max_sources: int = 200) -> dict[str | None, float]:
-    """A weight for each source: its number of documents to the power of ``exponent``.
 
-    Below one, small sources get more than their share. The ``max_sources``
-    largest have weights of their own; the rest, and documents without a
-    source, share the weight of ``None``.
+def source_weights(docs: DataFrame, exponent: float = 0.5, max_sources: int = 200) -> DataFrame:
+    """``source`` and ``weight`` of the ``max_sources`` largest: the number of documents to the power of ``exponent``.
+
+    Below one, small sources get more than their share.
+    """
+    sizes = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(max_sources)
+    return sizes.select("source", F.pow("count", F.lit(exponent)).alias("weight"))
+
+
+def schedule(weights: Sequence[float], blocks: Sequence[int]) -> list[np.ndarray]:
+    """For each source the slots of its blocks, in order; source ``i`` has ``blocks[i]`` of them.
+
+    A slot in which no block is due, as its source has run out, stays empty.
     """
-    sizes = docs.groupBy("source").count()
-    largest = sizes.where("source is not null").orderBy(F.desc("count"), "source").limit(max_sources).collect()
-    weights: dict[str | None, float] = {r["source"]: r["count"] ** exponent for r in largest}
-    rest = (sizes.agg(F.sum("count")).first()[0] or 0) - sum(r["count"] for r in largest)
-    return weights | ({None: rest ** exponent} if rest else {})
-
-
-def block_counts(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
-    """How many of ``period`` blocks each source gives: in proportion to its weight, one at least."""
-    if not weights or len(weights) > period or any(not w > 0 or math.isinf(w) for w in weights.values()):
-        raise ValueError(f"weights must be positive, and from 1 to {period} in number")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    counts = {s: 1 + math.floor(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], s is None, s or ""))
-    for s in by_remainder[:period - sum(counts.values())]:
-        counts[s] += 1
-    return counts
-
-
-def schedule(counts: Mapping[str | None, int]) -> list[tuple[str | None, int]]:
-    """For each slot of a period, the source whose block it takes and the number of that block in the period."""
-    period = sum(counts.values())
-    taken, slots = dict.fromkeys(counts, 0), []
-    for slot in range(period):
-        due = [
-            (math.ceil(Fraction((taken[s] + 1) * period, n)), s is None, s or "", s)
-            for s, n in counts.items() if taken[s] < n and taken[s] * period // n <= slot
-        ]
-        source = min(due, key=lambda d: d[:3])[3]
-        slots.append((source, taken[source]))
-        taken[source] += 1
+    if any(not w > 0 or math.isinf(w) for w in weights):
+        raise ValueError("weights must be positive")
+    # Floating-point numbers are whole multiples of a power of two, so the shares are exact fractions of their sum.
+    ratios = [float(w).as_integer_ratio() for w in weights]
+    unit = max((d for _, d in ratios), default=1)
+    parts = [n * (unit // d) for n, d in ratios]
+    total = sum(parts)
+    slots = [np.zeros(n, np.int64) for n in blocks]
+    taken, slot = [0] * len(parts), 0
+    waiting, due = [(0, i) for i, n in enumerate(blocks) if n], []
+    heapify(waiting)
+    while waiting or due:
+        if not due:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            i = heappop(waiting)[1]
+            heappush(due, (-(-(taken[i] + 1) * total // parts[i]), i))
+        i = heappop(due)[1]
+        slots[i][taken[i]] = slot
+        taken[i] += 1
+        if taken[i] < blocks[i]:
+            heappush(waiting, (taken[i] * total // parts[i], i))
+        slot += 1
     return slots
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], block_docs: int = 64,
-                period: int = 1000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = 64) -> DataFrame:
     """``docs`` sorted into the mixed order, with ``block``, its number within the source, and ``slot``, its place.
 
-    ``weights`` maps sources to positive weights; sources that it lacks, and
-    documents without one, are mixed as one source with the weight of
-    ``None``, by default the smallest given. Within a source, documents are
-    shuffled by a hash of their id. The last block of a source may be smaller.
+    ``weights`` has a ``source`` and its positive ``weight`` in each row.
+    Documents without a source are mixed as a source of their own, null.
+    Sources that the table lacks get the smallest weight in it, each for
+    itself; those without documents take no slots. Within a source, documents
+    are shuffled by a hash of their id. The last block of a source may be smaller.
 
     Every row is kept and used once. When a source runs out, its slots stay
-    empty and the others go on in their proportions, so the bound on the
-    deviation holds up to there. Columns named ``block`` and ``slot`` are
-    replaced; an empty table stays empty.
+    empty or are taken by blocks that are due anyway, and the others go on in
+    their proportions. Columns named ``block`` and ``slot`` are replaced; an
+    empty table stays empty.
     """
-    weights = dict(weights)
-    weights.setdefault(None, min(weights.values(), default=1.0))
-    counts = block_counts(weights, period)
-    names = [s for s in counts if s is not None]
-    turns = {s: i for i, s in enumerate(names)} | {None: -1}
-    slots = schedule(counts)
-    # As many rows as the period has slots.
-    slot = F.col("id").cast("int")
-    plan = docs.sparkSession.range(period).select(
-        F.get(F.lit([turns[s] for s, _ in slots]), slot).alias("_source"),
-        F.get(F.lit([n for _, n in slots]), slot).cast("long").alias("_turn"),
-        F.get(F.lit([counts[s] for s, _ in slots]), slot).alias("_turns"), F.col("id").alias("_slot"))
+    # Within a structure, a null source equals another.
+    source = F.struct("source").alias("_source")
+    given = weights.groupBy(source).agg(F.max("weight").cast("double").alias("weight"))
+    least = given.agg(F.min("weight")).first()[0] or 1.0
+    # Numbered in the order of their names, so that ties are settled alike in every run.
+    sources = stage(
+        docs.groupBy(source).agg(F.count("*").alias("n")).join(given, "_source", "left").orderBy("_source")
+        .select("_source", F.monotonically_increasing_id().alias("_number"), "n", F.coalesce("weight", F.lit(least)).alias("weight")),
+        "sources")
+    known = sources.drop("_source").toArrow().sort_by("_number")
+    blocks = -(-known["n"].to_numpy() // block_docs)
+    slots = schedule(known["weight"].to_pylist(), blocks.tolist())
+    plan = stage(docs.sparkSession.createDataFrame(pa.table({
+        "_number": np.repeat(known["_number"].to_numpy(), blocks),
+        "block": np.concatenate([np.arange(n) for n in blocks] or [np.zeros(0, np.int64)]),
+        "slot": np.concatenate(slots or [np.zeros(0, np.int64)]),
+    })), "slots")
 
     # Ranking a source's documents in one task would not do for a large source. They are ranked within
     # hash ranges instead, about as many as a range has rows, and the ranges' sizes are added up.
-    bits = max(1, math.ceil(math.log2(docs.count() + 1) / 2))
-    number = F.coalesce(F.array_position(F.lit(names), F.col("source")) - 1, F.lit(-1)) if names else F.lit(-1)
-    rows = docs.drop("block", "slot").withColumns({"_source": number.cast("int"), "_order": F.xxhash64("doc_id")})
+    bits = max(1, math.ceil(math.log2(int(known["n"].to_numpy().sum()) + 1) / 2))
+    rows = docs.drop("block", "slot").withColumns({"_source": source, "_order": F.xxhash64("doc_id")})
     rows = rows.withColumn("_range", F.shiftrightunsigned("_order", 64 - bits))
     before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = rows.groupBy("_source", "_range").count().select(
-        "_source", "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+        "_source", "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
+    ).join(sources.select("_source", "_number"), "_source")
     rank = F.row_number().over(Window.partitionBy("_source", "_range").orderBy("_order", "doc_id"))
     ranked = rows.withColumn("_rank", rank).join(ranges, ["_source", "_range"])
     block = F.floor((F.col("_before") + F.col("_rank") - 1) / block_docs)
-    placed = ranked.withColumn("block", block).join(
-        F.broadcast(plan.where("_turn = 0").select("_source", "_turns")), "_source"
-    ).withColumn("_turn", F.col("block") % F.col("_turns"))
-    slot = F.floor(F.col("block") / F.col("_turns")) * period + F.col("_slot")
-    placed = placed.join(F.broadcast(plan.drop("_turns")), ["_source", "_turn"]).withColumn("slot", slot)
+    placed = ranked.withColumn("block", block).join(plan, ["_number", "block"])
     return placed.orderBy("slot", "_order").select(*[c for c in docs.columns if c not in ("block", "slot")], "block", "slot")

@@ -52,26 +52,29 @@ def test_quality_keeps_text_like_the_trusted(spark):
     assert {r["doc_id"] for r in untrusted if not r["keep"]} == {302, 303}
 
 
-@pytest.mark.parametrize("weights", [{"a": 1.0}, {"a": 5, "b": 3, "c": 1.5, None: 0.5}, {str(i): i + 1 for i in range(40)}])
+@pytest.mark.parametrize("weights", [[1.0], [0.9, 0.1], [5, 3, 1.5, 0.5], [i + 1 for i in range(40)], [199 ** 0.5 * 5] + [1.0] * 199])
 def test_schedule_stays_within_a_block_of_the_weights(weights):
-    counts = mixing.block_counts(weights, 500)
-    taken = Counter()
-    for slot, (source, number) in enumerate(mixing.schedule(counts), 1):
-        assert number == taken[source]
-        taken[source] += 1
-        assert all(abs(taken[s] - slot * n / 500) < 1 for s, n in counts.items())
+    length = 3000
+    slots = mixing.schedule(weights, [length] * len(weights))
+    assert sorted(s for own in slots for s in own if s < length) == list(range(length))
+    for weight, own in zip(weights, slots):
+        taken = np.searchsorted(own, np.arange(1, length + 1))
+        assert np.all(abs(taken - np.arange(1, length + 1) * weight / sum(weights)) < 1)
 
 
 def test_mixing_keeps_every_row(spark):
     rows = [(i, "big" if i % 3 else "small", i) for i in range(900)] + [(900, None, 1), (901, "rare", 1), (5, "big", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, slot int")
-    mixed = mixing.mix_sources(docs, {"big": 1, "small": 1}, block_docs=10, period=10)
+    weights = spark.createDataFrame([("big", 1.0), ("small", 1.0), ("unused", 9.0)], "source string, weight double")
+    mixed = mixing.mix_sources(docs, weights, block_docs=10)
     got = mixed.collect()
     assert mixed.columns == ["doc_id", "source", "block", "slot"]
     assert Counter((r[0], r[1]) for r in got) == Counter((r[0], r[1]) for r in rows)
     assert [r["slot"] for r in got] == sorted(r["slot"] for r in got)
     blocks = Counter((r["source"], r["slot"]) for r in got if r["source"] in ("big", "small"))
     assert set(blocks.values()) <= {10, 1} and len(blocks) == len({slot for _, slot in blocks})
+    # Four sources of equal weight, of which two have a block only.
+    assert all(r["block"] * 4 <= r["slot"] < (r["block"] + 1) * 4 for r in got)
     assert mixing.mix_sources(docs.limit(0), mixing.source_weights(docs.limit(0))).count() == 0
     with pytest.raises(ValueError):
-        mixing.block_counts({"a": 0.0}, 10)
+        mixing.schedule([0.0], [10])
