@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from pulsekit.session import stage
 
 
-def source_weights(docs: DataFrame, exponent: float = 0.5, max_sources: int = 200) -> DataFrame:
-    """``source`` and ``weight`` of the ``max_sources`` largest: the number of documents to the power of ``exponent``.
+def source_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """``source`` and ``weight`` of every source: its number of documents to the power of ``exponent``.
 
-    Below one, small sources get more than their share.
+    Below one, small sources get more than their share. Documents without a
+    source count as one, null.
     """
-    sizes = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(max_sources)
-    return sizes.select("source", F.pow("count", F.lit(exponent)).alias("weight"))
+    return docs.groupBy("source").count().select("source", F.pow("count", F.lit(exponent)).alias("weight"))
 
 
 def schedule(weights: Sequence[float], blocks: Sequence[int]) -> list[np.ndarray]:

@@ -78,3 +78,14 @@ def test_mixing_keeps_every_row(spark):
     assert mixing.mix_sources(docs.limit(0), mixing.source_weights(docs.limit(0))).count() == 0
     with pytest.raises(ValueError):
         mixing.schedule([0.0], [10])
+
+
+def test_every_source_has_a_weight_of_its_own(spark):
+    docs = spark.range(1200).selectExpr("id as doc_id", "if(id < 900, concat('s', id % 300), concat('t', id % 3)) as source")
+    weights = {r["source"]: r["weight"] for r in mixing.source_weights(docs).collect()}
+    assert len(weights) == 303 and weights["s7"] == 3 ** 0.5 and weights["t1"] == 10
+    got = mixing.mix_sources(docs, mixing.source_weights(docs), block_docs=1).collect()
+    total = sum(weights.values())
+    for r in got:
+        share = weights[r["source"]] / total
+        assert r["block"] / share - 1 < r["slot"] < (r["block"] + 1) / share
