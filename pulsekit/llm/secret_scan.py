@@ -31,10 +31,11 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 # A name (dotted, quoted or in brackets), what binds it, and the start of its value.
 _BINDING = re.compile(
-    r"""(?<![\w.$-])(?P<name>[A-Za-z_$][\w.$-]{0,80})["']?\]?[ \t]*(?::=|=>|=(?!=)|:(?!:)|(?=>[^<\s]))[ \t]*>?""")
+    r"""(?<![\w.$-])(?P<name>[A-Za-z_$][\w.$-]*+)["']?\]?[ \t]*+(?::=|=>|=(?!=)|:(?!:)|(?=>[^<\s]))[ \t]*>?""")
 _PART = re.compile(
-    r"""(?:[rbuf]{0,2}(?P<quote>["'`])(?P<text>(?:(?!(?P=quote))[^\\\n]|\\.){0,4096})(?P=quote)"""
-    r"""|(?P<ref>\$?\{?[A-Za-z_][\w.]{0,80}\}?)(?![\w(/+=-])|(?P<bare>[^\s"'`,;<>(){}\[\]]{8,4096}))""")
+    r"""(?:[rbuf]{0,2}(?P<quote>["'`])(?P<text>(?:[^\\\n"'`]++|\\.|(?!(?P=quote))["'`])*+)(?P=quote)"""
+    r"""|(?P<ref>\$?\{?[A-Za-z_][\w.]*\}?)(?![\w(/+=-]))""")
+_BARE = re.compile(r"""[^\s"'`,;<>(){}\[\]]*+""")
 _JOIN = re.compile(r"[ \t]*(?:\+|\.\.?|&)?[ \t]*(?=[\"'`]|[A-Za-z_$])")
 
 # How much a word in a name says that its value is secret.
@@ -59,7 +60,7 @@ def name_sensitivity(name: str) -> float:
 def _randomness(literal: str) -> float:
     """From 0 to 1: the literal's entropy in bits, 48 and over counting fully."""
     n = len(literal)
-    bits = -sum(c * math.log2(c / n) for c in Counter(literal[:4096]).values())
+    bits = -sum(c * math.log2(c / n) for c in Counter(literal).values())
     return min(1.0, bits / 48)
 
 
@@ -67,28 +68,45 @@ def lex_assignments(text: str) -> list[tuple[str, list[tuple[int, int]], list[st
     """Each assignment in ``text``: name, positions of its literals, and the names its value refers to.
 
     An unquoted word refers to the name that the text assigns elsewhere. If
-    there is none and the word has a digit, it is a literal, as in YAML.
+    there is none and the word has a digit or is longer than names usually
+    are, it is a literal, as in YAML.
     """
-    found = []
+    found, names, bare = [], {}, (0, 0)
+
+    def bare_end(at: int) -> int:
+        # One unquoted value may hold many assignments, as a query string does; its end is looked for once.
+        nonlocal bare
+        if not bare[0] <= at < bare[1]:
+            bare = at, _BARE.match(text, at).end()
+        return bare[1]
+
     for m in _BINDING.finditer(text):
         at, literals, refs = m.end(), [], []
         while part := _PART.match(text, at):
             if part["ref"]:
                 refs.append(part.span("ref"))
             else:
-                literals.append(part.span("text" if part["quote"] else "bare"))
+                literals.append(part.span("text"))
             joined = _JOIN.match(text, part.end())
-            if part["bare"] or not joined or joined.end() == part.end() and not part["quote"]:
+            if not joined or joined.end() == part.end() and not part["quote"]:
                 break
             if not joined[0].strip() and not (part["quote"] and text[joined.end()] == part["quote"]):
                 break
             at = joined.end()
+        if not part and bare_end(at) - at >= 8:
+            literals.append((at, bare_end(at)))
         if literals or refs:
             found.append((m["name"], literals, refs))
-    names, pairs = {name for name, _, _ in found}, []
+            names.setdefault(m["name"], m.start())
+    pairs = []
     for name, literals, refs in found:
         words = {text[a:b].strip("${}"): (a, b) for a, b in refs}
-        literals += [at for word, at in words.items() if word not in names and re.search("[0-9]", word)]
+        for word, (a, b) in words.items():
+            # A long value with a colon in it looks like an assignment of its own.
+            if len(word) > 80 and names.get(word, a) == a:
+                literals.append((a, max(b, bare_end(a))))
+            elif word not in names and re.search("[0-9]", word):
+                literals.append((a, b))
         pairs.append((name, literals, [word for word in words if word in names]))
     return pairs
 
@@ -120,7 +138,7 @@ def sensitive_literals(text: str, threshold: float = 0.5) -> list[tuple[int, int
         if reach[name] < threshold:
             continue
         for start, end in literals:
-            value = text[start:end]
+            value = text[start:min(end, start + 4096)]  # enough to judge a longer one by
             if len(value) >= 6 and not _PLACEHOLDER.match(value) and reach[name] * _randomness(value) >= threshold:
                 spans.add((start, end))
     return sorted(spans)
