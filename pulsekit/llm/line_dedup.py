@@ -3,7 +3,9 @@
 Three consecutive lines form a window; windows overlap, one starting at each
 line. A window that occurs more than once marks a repeated passage, and every
 occurrence but the first gives up its lines. Single lines repeat by chance
-(headings, greetings); three in a row do so because they were copied.
+(headings, greetings); three in a row do so because they were copied. So does
+a long passage on fewer lines, and therefore one or two lines that are long
+enough form a window too.
 """
 
 from __future__ import annotations
@@ -15,27 +17,33 @@ from pulsekit.llm.ranges import merge_ranges, positions_in
 from pulsekit.session import stage
 
 _WINDOW = 3
+# As many characters make one or two lines a passage: some 35 words, or fewer than 50 short ones.
+_LONG = 200
 
 
 def line_windows(text: Column) -> Column:
-    """A struct for each three consecutive lines: first and last line number, and a 128-bit hash of the lines.
+    """A struct for each window of ``text``: first and last line number, and a 128-bit hash of its lines.
 
-    White space around a line doesn't count, and blank lines are passed over.
+    Windows are any three consecutive lines, any line of ``_LONG`` characters,
+    and any two shorter lines that have as many together. White space around a
+    line doesn't count, and blank lines are passed over.
     """
-    def window(lines: Column) -> Column:
-        at = F.sequence(F.lit(1), F.greatest(F.size(lines) - (_WINDOW - 1), F.lit(1)))
+    def windows(lines: Column) -> Column:
+        def hashed(i: Column, n: int) -> Column:
+            a, b, c = (F.get(lines, i + k)["line"] if k < n else F.lit(None).cast("string") for k in range(_WINDOW))
+            return F.struct(F.get(lines, i)["number"].alias("start"), F.get(lines, i + n - 1)["number"].alias("end"),
+                            F.xxhash64(F.lit(n), a, b, c).alias("hash"), F.xxhash64(c, a, b, F.lit(n)).alias("hash2"))
 
-        def hashed(i: Column) -> Column:
-            a, b, c = (F.get(lines, i + k - 1) for k in range(_WINDOW))
-            return F.struct(a["number"].alias("start"), c["number"].alias("end"),
-                            F.xxhash64(a["line"], b["line"], c["line"]).alias("hash"),
-                            F.xxhash64(c["line"], a["line"], b["line"]).alias("hash2"))
+        def long(line: Column, i: Column) -> Column:
+            own, following = F.length(line["line"]), F.length(F.get(lines, i + 1)["line"])
+            return F.when(own >= _LONG, hashed(i, 1)).when((following < _LONG) & (own + following >= _LONG), hashed(i, 2))
 
-        return F.when(F.size(lines) >= _WINDOW, F.transform(at, hashed))
+        three = F.transform(lines, lambda _, i: F.when(i <= F.size(lines) - _WINDOW, hashed(i, _WINDOW)))
+        return F.filter(F.concat(three, F.transform(lines, long)), lambda w: w.isNotNull())
 
     numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("number"), F.trim(line).alias("line")))
     # A lambda over a one-element array, so that the lines are split once and not for each window.
-    return F.get(F.transform(F.array(F.filter(numbered, lambda x: x["line"] != "")), window), F.lit(0))
+    return F.get(F.transform(F.array(F.filter(numbered, lambda x: x["line"] != "")), windows), F.lit(0))
 
 
 def remove_repeated_passages(docs: DataFrame, removed: str = "removed_lines") -> DataFrame:
@@ -44,9 +52,8 @@ def remove_repeated_passages(docs: DataFrame, removed: str = "removed_lines") ->
     The occurrence that stays is the one in the document with the smallest id
     and there the topmost; one that overlaps it in the same document is not a
     repeat. As a line goes only if an earlier one equals it, no text is lost
-    altogether. Documents without repeats keep their text unchanged, as do
-    those of fewer than three lines; a document that repeats others from end
-    to end is left with an empty text. Null text stays null. Rows equal in id
+    altogether. Documents without repeats keep their text unchanged; a document
+    that repeats others from end to end is left with an empty text. Null text stays null. Rows equal in id
     and text count as one document and fare alike. Other columns pass through.
     """
     copy = F.xxhash64("text").alias("_copy")

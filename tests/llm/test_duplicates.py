@@ -94,3 +94,10 @@ def test_repeated_passages(spark):
     assert found.columns[-1] == "removed_lines" and found.count() == len(rows)
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in found.collect()} == plain_cuts(rows)
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_long_passages_on_one_or_two_lines(spark):
+    one, two = prose(2, 60, 0, 60), prose(3, 50, 0, 25)
+    rows = [(1, f"a\n{one}\nb"), (2, f"c\n{one}\nd"), (3, one), (4, f"e\n{two}\nf"), (5, f"{two}\ng"), (6, "a\nb"), (7, "a\nb")]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, rows)).collect()}
+    assert found == dict(rows) | {2: "c\nd", 3: "", 5: "g"}
