@@ -19,6 +19,7 @@ from pulsekit.session import stage
 _WINDOW = 3
 # As many characters make one or two lines a passage: some 35 words, or fewer than 50 short ones.
 _LONG = 200
+_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def line_windows(text: Column) -> Column:
@@ -41,7 +42,7 @@ def line_windows(text: Column) -> Column:
         three = F.transform(lines, lambda _, i: F.when(i <= F.size(lines) - _WINDOW, hashed(i, _WINDOW)))
         return F.filter(F.concat(three, F.transform(lines, long)), lambda w: w.isNotNull())
 
-    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("number"), F.trim(line).alias("line")))
+    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("number"), F.btrim(line, F.lit(_SPACE)).alias("line")))
     # A lambda over a one-element array, so that the lines are split once and not for each window.
     return F.get(F.transform(F.array(F.filter(numbered, lambda x: x["line"] != "")), windows), F.lit(0))
 

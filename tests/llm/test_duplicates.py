@@ -101,3 +101,9 @@ def test_long_passages_on_one_or_two_lines(spark):
     rows = [(1, f"a\n{one}\nb"), (2, f"c\n{one}\nd"), (3, one), (4, f"e\n{two}\nf"), (5, f"{two}\ng"), (6, "a\nb"), (7, "a\nb")]
     found = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, rows)).collect()}
     assert found == dict(rows) | {2: "c\nd", 3: "", 5: "g"}
+
+
+def test_white_space_around_lines_does_not_count(spark):
+    rows = [(1, "a b\nc\nd"), (2, "x\r\na b\r\n\r\n\tc\r\n\u3000d\xa0\r\ny")]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "x\r\ny"}
