@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import floor_seconds_between
-from pulsekit.sources.tables import WORKOUT_KEY
+from pulsekit.sources.tables import SAMPLE_KEY, WORKOUT_KEY
 
 BY_PATH = "path"
 BY_ARRIVAL = "arrival"
@@ -63,14 +63,22 @@ def file_outcomes(read_workouts: DataFrame, stored: DataFrame, keys: Sequence[st
     )
 
 
-def conflicting_exports(read_workouts: DataFrame, stored: DataFrame, keys: Sequence[str] = WORKOUT_KEY,
-                        order: str = BY_PATH) -> DataFrame:
-    """Valid files that will not load: ``cause`` is ``stored`` or ``batch``."""
-    outcomes = file_outcomes(read_workouts, stored, keys, order)
-    cause = F.when(F.col("is_stored"), F.lit("stored")).when(~F.col("is_winner"), F.lit("batch"))
-    return outcomes.select("source_file", "athlete", "workout_id", cause.alias("cause")).where(
-        F.col("cause").isNotNull()
-    )
+def conflicting_exports(read_workouts: DataFrame, read_samples: DataFrame, workouts: DataFrame,
+                        samples: DataFrame) -> DataFrame:
+    """Valid files from which an import loads nothing: ``cause`` is ``stored`` or ``batch``.
+
+    These are the files that lose their key to another one, and the winners
+    whose summary and seconds the store holds already. A winner that still
+    brings a single second has no row.
+    """
+    outcomes = file_outcomes(read_workouts, workouts)
+    complete = outcomes.where("is_winner and is_stored").select("source_file", *WORKOUT_KEY)
+    stored = samples.join(complete.select(*WORKOUT_KEY), list(WORKOUT_KEY), "left_semi").select(*SAMPLE_KEY).distinct()
+    bringing = (read_samples.join(complete.select("source_file"), "source_file", "left_semi")
+                .join(stored, list(SAMPLE_KEY), "left_anti").select("source_file").distinct())
+    losing = outcomes.where("is_stored or not is_winner").join(bringing, "source_file", "left_anti")
+    return losing.select("source_file", *WORKOUT_KEY,
+                         F.when(F.col("is_stored"), "stored").otherwise("batch").alias("cause"))
 
 
 def export_arrival_lag(workouts_with_arrival: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ one task. Only the top-n lookups rank rows, after the limit.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,14 +31,9 @@ def samples_for_workout(samples: DataFrame, athlete: str, workout_id: str | None
     """Every stored sample row of one workout, repeated rows included.
 
     The key values are bound as literals, so the equality filters reach the
-    Parquet scan. The id starts with the workout's date, which names the one
-    partition to read of a table partitioned by ``workout_date``.
+    Parquet scan, where the statistics of files clustered by key skip the rest.
     """
     key = (F.col("athlete") == F.lit(athlete)) & (F.col("workout_id") == F.lit(workout_id))
-    try:
-        key &= F.col("workout_date") == F.lit(datetime.strptime((workout_id or "")[:10], "%d-%m-%Y").date())
-    except ValueError:
-        pass  # an id without a date
     return samples.where(key).select("athlete", "workout_id", "elapsed_s", "hr_bpm", "sample_rate")
 
 

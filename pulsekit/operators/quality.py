@@ -12,6 +12,8 @@ only what touches a bucket edge is stitched together per workout.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,15 +48,23 @@ def dedupe_samples(samples: DataFrame) -> DataFrame:
     the shuffle as one row per map task. Each value is preceded by its null
     flag, which sorts nulls last.
     """
-    ranked = ["hr_bpm", "source_file"] + [
-        c for c in samples.columns if c not in (*SAMPLE_KEY, "hr_bpm", "source_file")
-    ]
+    return _one_per_key(samples, SAMPLE_KEY, ("hr_bpm", "source_file"))
+
+
+def dedupe_workouts(workouts: DataFrame) -> DataFrame:
+    """One summary row per workout, all columns kept: the smallest source file, then the smallest date."""
+    return _one_per_key(workouts, WORKOUT_KEY, ("source_file", "workout_date"))
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], first: Sequence[str]) -> DataFrame:
+    """Each key's smallest row by the columns ``first`` and then all others, nulls last."""
+    ranked = [*first, *[c for c in rows.columns if c not in (*key, *first)]]
     fields = []
     for i, c in enumerate(ranked):
         fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
-    best = samples.groupBy(*SAMPLE_KEY).agg(F.min(F.struct(*fields)).alias("_best"))
+    best = rows.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_best"))
     picked = {c: F.col(f"_best._v{i}").alias(c) for i, c in enumerate(ranked)}
-    return best.select(*[F.col(c) if c in SAMPLE_KEY else picked[c] for c in samples.columns])
+    return best.select(*[F.col(c) if c in key else picked[c] for c in rows.columns])
 
 
 def _sample_keys(samples: DataFrame) -> DataFrame:

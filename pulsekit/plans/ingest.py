@@ -17,8 +17,8 @@ A rerun therefore reports zeros and changes nothing, and an interrupted run
 followed by a rerun leaves the tables of one clean run. One writer at a time
 is assumed.
 
-Joins against the store read only the date partitions of the batch's
-workouts, and cut those down to the batch's keys before seconds are compared.
+Joins against the store read the key columns alone, and cut them down to the
+batch's keys before seconds are compared.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from pulsekit.operators.quality import dedupe_samples
 from pulsekit.session import StageArea, stage
 from pulsekit.sources import exports as X
 from pulsekit.sources.folder import read_export_folder
+from pulsekit.sources.repairs import repairs
 from pulsekit.sources.tables import (
     SAMPLE_KEY,
     SAMPLES,
@@ -61,29 +62,34 @@ class Store:
     Appends go to ``root`` (samples partitioned by ``workout_date``). Reads
     return the base folder's tables, if one is named, together with
     everything appended under ``root``; the base is never written, so a large
-    snapshot can take new days without being rewritten.
+    snapshot can take new days without being rewritten. Dates that a repair
+    wrote anew are read from its folder, which takes later appends as well.
     """
 
     spark: SparkSession
     root: str
     base: str | None = None
 
+    def at(self, root: str) -> Store:
+        """An empty store in another folder."""
+        return Store(self.spark, root)
+
     @property
     def tables(self) -> Tables:
-        return Tables(self.spark, self.root)
+        """The folder that takes appends: that of the latest repair, or ``root``."""
+        mended = repairs(self.spark, self.root)
+        return Tables(self.spark, mended[-1].root if mended else self.root)
 
     def _read(self, name: str, schema) -> DataFrame:
-        parts = []
-        if self.base is not None:
-            parts.append(Tables(self.spark, self.base).read(name))
-        if path_exists(self.spark, self.tables.path(name)):
-            parts.append(self.tables.read(name))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        out = None if self.base is None else Tables(self.spark, self.base).read(name)
+        for mended in (None, *repairs(self.spark, self.root)):
+            if mended and out is not None and mended.dates.get(name):
+                out = out.where(~mended.replaces(name))
+            tables = Tables(self.spark, mended.root if mended else self.root)
+            if path_exists(self.spark, tables.path(name)):
+                rows = tables.read(name)
+                out = rows if out is None else out.unionByName(rows)
+        return self.spark.createDataFrame([], schema) if out is None else out
 
     def workouts(self) -> DataFrame:
         return self._read(WORKOUTS, WORKOUTS_SCHEMA)
@@ -92,14 +98,8 @@ class Store:
         return self._read(SAMPLES, SAMPLES_SCHEMA)
 
     def samples_of(self, workouts: DataFrame, keys: Sequence[str] = WORKOUT_KEY) -> DataFrame:
-        """The stored samples of ``workouts``, as the columns of their key.
-
-        Only the partitions of the workouts' dates are read. There are as many
-        dates as days in the period that ``workouts`` spans.
-        """
-        dates = [r[0] for r in workouts.select("workout_date").distinct().collect()]
-        stored = self.samples().where(F.col("workout_date").isin(dates)).select(*SAMPLE_KEY)
-        return stored.join(workouts.select(*keys).distinct(), list(keys), "left_semi")
+        """The stored samples of ``workouts``, as the columns of their key, whatever date they are stored under."""
+        return self.samples().select(*SAMPLE_KEY).join(workouts.select(*keys).distinct(), list(keys), "left_semi")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Samples range-partitioned by date and key before a write.

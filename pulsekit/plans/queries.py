@@ -70,9 +70,10 @@ def new_workouts(spark: SparkSession, tables_dir: str, prefix: str = "") -> Data
 
 
 def conflicting_exports(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
-    """Valid listed files that lose their key to the store or to another file."""
+    """Valid listed files from which an import loads nothing, as another file or the store has their workout."""
     t = _tables(spark, tables_dir)
-    return K.conflicting_exports(X.read_workouts(parsed_exports(spark, tables_dir, prefix)), t.workouts())
+    parsed = parsed_exports(spark, tables_dir, prefix)
+    return K.conflicting_exports(X.read_workouts(parsed), X.read_samples(parsed), t.workouts(), t.samples())
 
 
 def export_arrival_lag(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFrame:
@@ -330,9 +331,7 @@ def duplicate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sample table with each second of each workout held once."""
-    deduped = Q.dedupe_samples(_tables(spark, tables_dir).samples())
-    return deduped.select("athlete", "workout_id", "elapsed_s", "source_file", "workout_date",
-                          "hr_bpm", "sample_rate")
+    return Q.dedupe_samples(_tables(spark, tables_dir).samples())
 
 
 def orphan_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

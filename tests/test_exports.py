@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pulsekit.operators.keys import conflicting_exports
 from pulsekit.plans import queries as Q
 from pulsekit.sources import exports as X
 from pulsekit.sources.tables import Tables
@@ -64,20 +65,36 @@ def test_new_and_conflicting_exports_match_model(spark, folder):
     _, _, _, best = brute.import_model(files, stored, set())
     new = {(r.athlete, r.workout_id, r.source_file) for r in Q.new_workouts(spark, table_dir(folder)).collect()}
     assert new == {(k[0], k[1], v[1]) for k, v in best.items() if k not in stored}
+    seconds = {tuple(r) for r in tables.samples().select("athlete", "workout_id", "elapsed_s").collect()}
     conflicts = {r.source_file: r.cause for r in Q.conflicting_exports(spark, table_dir(folder)).collect()}
     winners = {v[1] for v in best.values()}
     expected = {}
-    for p, _, ok, w, _ in files:
+    for p, _, ok, w, s in files:
         if not ok:
             continue
-        if (w["athlete"], w["workout_id"]) in stored:
+        key = (w["athlete"], w["workout_id"])
+        if key not in stored:
+            if p not in winners:
+                expected[p] = "batch"
+        elif p not in winners or all((*key, e) in seconds for e, _, _ in s):
             expected[p] = "stored"
-        elif p not in winners:
-            expected[p] = "batch"
     assert conflicts == expected
     assert "batch" in conflicts.values()
 
 
+def test_a_file_that_brings_a_missing_second_does_not_conflict(spark):
+    files = spark.createDataFrame([("a.CSV", "Ann", "A"), ("b.CSV", "Ann", "B"), ("c.CSV", "Ann", "C"), ("d.CSV", "Ann", "A")],
+                                  "source_file string, athlete string, workout_id string")
+    brought = spark.createDataFrame([("a.CSV", "Ann", "A", 0), ("a.CSV", "Ann", "A", 1), ("b.CSV", "Ann", "B", 0),
+                                     ("c.CSV", "Ann", "C", 0), ("d.CSV", "Ann", "A", 5)],
+                                    "source_file string, athlete string, workout_id string, elapsed_s int")
+    workouts = spark.createDataFrame([("Ann", "A"), ("Ann", "A"), ("Ann", "B")], "athlete string, workout_id string")
+    samples = spark.createDataFrame([("Ann", "A", 0), ("Ann", "B", 0), ("Ann", "B", 0)],
+                                    "athlete string, workout_id string, elapsed_s int")
+    got = {tuple(r) for r in conflicting_exports(files, brought, workouts, samples).collect()}
+    assert got == {("b.CSV", "Ann", "B", "stored"), ("d.CSV", "Ann", "A", "stored")}
+
+
 def test_arrival_lag_is_floor_seconds(spark):
     folder = table_dir("sf0.01")
     files = {p: (a, w) for p, a, ok, w, _ in _model(spark, "sf0.01") if ok}
