@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.llm import (
-    decontamination, line_dedup, mixing, perplexity, personal_data, secret_scan, simhash, toxicity, vector_search,
-    warc,
+    decontamination, line_dedup, mixing, perplexity, personal_data, secret_scan, simhash, token_alignment, toxicity,
+    vector_search, warc,
 )
 
 
@@ -94,3 +94,11 @@ def quality_by_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the documents labelled good, and whether to keep it."""
     trusted = _table(spark, tables_dir, "labels").where("quality = 1")
     return perplexity.judge_quality(_table(spark, tables_dir, "documents"), trusted)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how usual its links are in all documents."""
+    aligned = token_alignment.align_tokens(_table(spark, tables_dir, "documents"))
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.count_links(aligned.withColumn("groups_sha256", groups).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
