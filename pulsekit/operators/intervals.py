@@ -12,6 +12,9 @@ from pulsekit.sources.tables import WORKOUT_KEY
 PENALTY = 3000.0
 MIN_LENGTH_S = 30
 
+# Seconds after which starts that can't win are dropped; affects the time taken, not the result.
+PRUNE_EVERY = 8
+
 _INTERVAL = "athlete string, workout_id string, start_s int, end_s int, mean_hr_bpm double, effort boolean"
 
 
@@ -26,19 +29,26 @@ def cheapest_division(curve: np.ndarray, penalty: float, min_length: int) -> lis
     n = len(curve)
     centred = curve - curve.mean()
     total, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (centred, centred * centred))
-    cost, start = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64)
-    cost[0] = 0.0
-    starts, until = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    cost, start = np.zeros(n + 1), np.zeros(n + 1, np.int64)
+    # Of each start still compared: its second, its cost and sum so far, and when it can't win any more.
+    second, base, so_far, until = np.empty((4, n + 1))
+    k = 0
     for end in range(min_length, n + 1):
-        if np.isfinite(cost[end - min_length]):
-            starts, until = np.append(starts, end - min_length), np.append(until, n + 1)
-        sums = total[end] - total[starts]
-        costs = cost[starts] + squares[end] - squares[starts] - sums * sums / (end - starts)
+        new = end - min_length
+        if new == 0 or new >= min_length:
+            second[k], base[k], so_far[k], until[k] = new, cost[new] - squares[new], total[new], n + 1
+            k += 1
+        sums = total[end] - so_far[:k]
+        costs = base[:k] - sums * sums / (end - second[:k])
         best = costs.argmin()
-        cost[end], start[end] = costs[best] + penalty, starts[best]
-        until = np.where(costs >= cost[end], np.minimum(until, end + min_length), until)
-        if until.min() <= end + 1:
-            starts, until = starts[until > end + 1], until[until > end + 1]
+        cost[end], start[end] = costs[best] + squares[end] + penalty, second[best]
+        if end % PRUNE_EVERY == 0:
+            np.minimum(until[:k], end + min_length, out=until[:k], where=costs >= costs[best] + penalty)
+            kept = np.flatnonzero(until[:k] > end + 1)
+            if len(kept) < k:
+                k = len(kept)
+                for column in (second, base, so_far, until):
+                    column[:k] = column[kept]
     found, end = [], n
     while end > 0:
         end = int(start[end])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsekit.operators import copies, intervals, sessions
 from pulsekit.operators import effort as E
 from pulsekit.operators import keys as K
 from pulsekit.operators import load as T
@@ -274,6 +275,22 @@ def training_load_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.training_load_trend(t.samples(), zone_scheme(t.zones()))
 
 
+def training_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each athlete's overlapping or back-to-back recordings as training sessions."""
+    return sessions.training_sessions(_tables(spark, tables_dir).workouts())
+
+
+def workout_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored workout's curve divided into steady stretches of effort and rest."""
+    return intervals.workout_intervals(S.clean_hr_series(_tables(spark, tables_dir).samples()))
+
+
+def copied_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workouts stored twice under another start time or athlete name."""
+    t = _tables(spark, tables_dir)
+    return copies.copied_recordings(t.samples(), t.workouts())
+
+
 # Lookups -------------------------------------------------------------------
 
 

@@ -1,12 +1,14 @@
-"""Results that are written for others to read: athletes' reports and cleaned curves."""
+"""Results that are written for others to read: athletes' reports, thresholds, daily counts and cleaned curves."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsekit.operators import personal
 from pulsekit.operators.series import MAX_GAP_S, clean_hr_series
 from pulsekit.operators.zones import dated_zone_percentages
+from pulsekit.session import stage
 from pulsekit.sources.zones import ZoneScheme
 
 _REPORT_LINE = "athlete string, line bigint, workout_date date, workout_id string, zone int, percentage double"
@@ -56,3 +58,23 @@ def write_clean_hr_series(samples: DataFrame, target: str, max_gap_s: int = MAX_
     series = clean_hr_series(samples, max_gap_s)
     series.write.mode("errorifexists").parquet(target)
     return samples.sparkSession.read.schema(series.schema).parquet(target)
+
+
+def write_personal_thresholds(samples: DataFrame, scheme: ZoneScheme, target: str) -> DataFrame:
+    """Write each athlete's zone thresholds with their first valid day to the new table ``target``.
+
+    Returns the seconds of each stored workout in each zone, by the thresholds
+    in force on its day.
+    """
+    seconds = stage(personal.heart_rate_seconds(samples), "heart-rate-seconds")
+    thresholds = personal.personal_thresholds(seconds, scheme)
+    thresholds.write.mode("errorifexists").parquet(target)
+    written = samples.sparkSession.read.schema(thresholds.schema).parquet(target)
+    return personal.personal_zone_seconds(seconds, written, scheme)
+
+
+def write_daily_heart_rates(samples: DataFrame, target: str) -> DataFrame:
+    """Write how often each athlete had each heart rate on each day to the new table ``target`` and return it."""
+    daily = personal.daily_heart_rates(personal.heart_rate_seconds(samples))
+    daily.write.mode("errorifexists").parquet(target)
+    return samples.sparkSession.read.schema(daily.schema).parquet(target)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators import keys as K
-from pulsekit.plans.ingest import Store, path_exists, plan_import
+from pulsekit.plans.ingest import ImportPlan, Store, path_exists, plan_import
 from pulsekit.session import StageArea
 from pulsekit.sources import exports as X
 from pulsekit.sources.tables import EXPORTS_SCHEMA, SAMPLE_KEY, WORKOUT_KEY
@@ -85,11 +85,15 @@ class IncrementalImport:
             plan = plan_import(parsed, self.store, self.keys, K.BY_ARRIVAL,
                                claimed=self._earlier_claims(spark, batch_id), area=area)
             plan.winners.write.mode("overwrite").parquet(self._batch_path(self.claims_path, batch_id))
+            self.record(plan, batch_id)
             plan.report.write.mode("overwrite").parquet(report_dir)
             self.store.append_samples(plan.new_samples)
             self.store.append_workouts(plan.new_workouts)
         area.release()
 
+    def record(self, plan: ImportPlan, batch_id: int) -> None:
+        """Keep what else follows from a micro-batch's plan; called again if the batch is planned again."""
+
     def _append(self, parsed: DataFrame, claims: DataFrame, area: StageArea) -> None:
         """Append the winners' rows that the store lacks: samples first, then summaries."""
         mine = parsed.join(claims.select("source_file"), "source_file", "left_semi")
@@ -116,6 +120,12 @@ def import_incremental(exports_stream: DataFrame, store: Store, checkpoint: str,
     otherwise it keeps running and picks up new files as they land.
     """
     step = IncrementalImport(store, keys, prefix)
+    return start_import(exports_stream, step, checkpoint, available_now), step
+
+
+def start_import(exports_stream: DataFrame, step: IncrementalImport, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Run ``step`` on each micro-batch of ``exports_stream``."""
     writer = exports_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(), step
+    return writer.start()
