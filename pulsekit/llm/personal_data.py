@@ -17,6 +17,7 @@ patterns (a few hundred rows however large the corpus) are brought together.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,7 @@ _CUES = {
 }
 _COUNTER_CUES = r"(?i)(?:version|order|isbn|invoice|build|part|no|id)[.:#]?\x20*$"
 _CONTEXT = 24
+_GROUP = 256
 
 
 def _spans(text: Column, pattern: str, loose: bool) -> Column:
@@ -67,18 +69,40 @@ def _spans(text: Column, pattern: str, loose: bool) -> Column:
     the marks are then in turn outside and inside a match.
     """
     pieces = F.split(F.regexp_replace(text, pattern, "\u0001$0\u0001"), "\u0001")
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,loose:boolean>>")
-
-    def step(acc: Column, piece: Column) -> Column:
-        end = acc["at"] + F.length(piece)
-        span = F.struct(acc["at"].alias("start"), end.alias("end"), piece.alias("value"),
-                        acc["before"].alias("before"), F.lit(loose).alias("loose"))
-        return F.struct(
-            end.alias("at"), (~acc["inside"]).alias("inside"), F.right(piece, F.lit(_CONTEXT)).alias("before"),
-            F.when(acc["inside"], F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"), none.alias("spans"))
-    return F.aggregate(pieces, start, step, lambda acc: acc["spans"])
+
+    def matches(pieces: Column, ends: Column) -> Column:
+        inside = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda i: i % 2 == 1)
+        return F.transform(inside, lambda i: F.struct(
+            F.get(ends, i - 1).alias("start"), F.get(ends, i).alias("end"), F.get(pieces, i).alias("value"),
+            F.right(F.get(pieces, i - 1), F.lit(_CONTEXT)).alias("before"), F.lit(loose).alias("loose")))
+
+    return _once(pieces, lambda p: _once(_ends(p), lambda ends: matches(p, ends)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, even where ``use`` needs it for each element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _ends(pieces: Column) -> Column:
+    """Where each of ``pieces`` ends in the text they make up.
+
+    A running sum copies what it has so far at each step. It is therefore taken
+    over a few hundred pieces at a time, and then over these groups.
+    """
+    def running(lengths: Column) -> Column:
+        return F.aggregate(lengths, F.array().cast("array<int>"), lambda sums, n: F.concat(
+            sums, F.array(n + F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)))))
+
+    groups = F.transform(F.sequence(F.lit(0), F.size(pieces) - 1, F.lit(_GROUP)), lambda i: running(
+        F.transform(F.slice(pieces, i + 1, F.lit(_GROUP)), F.length)))
+
+    def joined(groups: Column) -> Column:
+        totals = running(F.transform(groups, lambda g: F.element_at(g, -1)))
+        return F.flatten(F.zip_with(groups, totals, lambda g, total: F.transform(
+            g, lambda end: end + total - F.element_at(g, -1))))
+
+    return _once(groups, joined)
 
 
 def _well_formed(kind: str, value: Column) -> Column:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -46,7 +47,9 @@ _SENSITIVE = {
 }
 # Words that mark a name as one about secrets, not holding one.
 _HARMLESS = {"public", "length", "count", "limit", "name", "url", "type", "file", "path", "field", "header", "id"}
-_PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|<.*>|\$\{.*\}|%.*%|\{\{.*\}\}|.*(?:example|changeme|placeholder|your[_-]).*)$")
+# Words that only stand for a value, and what encloses the name of one.
+_STAND_IN = re.compile(r"(?i)example|changeme|placeholder|your[_-]")
+_ENCLOSED = (("<", ">"), ("${", "}"), ("%", "%"), ("{{", "}}"))
 
 
 def name_sensitivity(name: str) -> float:
@@ -57,10 +60,15 @@ def name_sensitivity(name: str) -> float:
     return min(1.0, sum(_SENSITIVE.get(w, 0.0) for w in set(words)))
 
 
-def _randomness(literal: str) -> float:
-    """From 0 to 1: the literal's entropy in bits, 48 and over counting fully."""
-    n = len(literal)
-    bits = -sum(c * math.log2(c / n) for c in Counter(literal).values())
+def _randomness(text: str, start: int, end: int) -> float:
+    """From 0 to 1: the entropy in bits of the literal at these positions, 48 and over counting fully.
+
+    More characters never lower it, so reading stops where the bits suffice.
+    """
+    bits, read = 0.0, start
+    while bits < 48 and read < end:
+        read = min(end, start + 2 * max(32, read - start))
+        bits = -sum(c * math.log2(c / (read - start)) for c in Counter(text[start:read]).values())
     return min(1.0, bits / 48)
 
 
@@ -68,8 +76,8 @@ def lex_assignments(text: str) -> list[tuple[str, list[tuple[int, int]], list[st
     """Each assignment in ``text``: name, positions of its literals, and the names its value refers to.
 
     An unquoted word refers to the name that the text assigns elsewhere. If
-    there is none and the word has a digit or is longer than names usually
-    are, it is a literal, as in YAML.
+    there is none and the word has a digit, or a colon in it makes it look like
+    an assignment of its own, it is a literal, as in YAML.
     """
     found, names, bare = [], {}, (0, 0)
 
@@ -102,8 +110,7 @@ def lex_assignments(text: str) -> list[tuple[str, list[tuple[int, int]], list[st
     for name, literals, refs in found:
         words = {text[a:b].strip("${}"): (a, b) for a, b in refs}
         for word, (a, b) in words.items():
-            # A long value with a colon in it looks like an assignment of its own.
-            if len(word) > 80 and names.get(word, a) == a:
+            if names.get(word) == a:
                 literals.append((a, max(b, bare_end(a))))
             elif word not in names and re.search("[0-9]", word):
                 literals.append((a, b))
@@ -133,13 +140,19 @@ def sensitive_literals(text: str, threshold: float = 0.5) -> list[tuple[int, int
                 if reach[ref] < level:
                     reach[ref] = level
                     waiting.append(ref)
+    stand_ins = [m.start() for m in _STAND_IN.finditer(text)]
+
+    def stands_in(start: int, end: int) -> bool:
+        i = bisect_left(stand_ins, start)
+        return i < len(stand_ins) and stand_ins[i] < end or any(
+            text.startswith(a, start) and text.endswith(b, start, end) for a, b in _ENCLOSED)
+
     spans = set()
     for name, literals, _ in pairs:
         if reach[name] < threshold:
             continue
         for start, end in literals:
-            value = text[start:min(end, start + 4096)]  # enough to judge a longer one by
-            if len(value) >= 6 and not _PLACEHOLDER.match(value) and reach[name] * _randomness(value) >= threshold:
+            if end - start >= 6 and not stands_in(start, end) and reach[name] * _randomness(text, start, end) >= threshold:
                 spans.add((start, end))
     return sorted(spans)
 
@@ -156,10 +169,15 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6] if assigns else []
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    spans.sort()
+    literals, covered, i = [], 0, 0
     for start, end in sensitive_literals(text) if assigns else ():
-        if not any(a <= start and end <= b for a, _, b in spans):
-            spans.append((start, _BASE_KINDS, end))
-    return sorted(spans)
+        while i < len(spans) and spans[i][0] <= start:
+            covered = max(covered, spans[i][2])
+            i += 1
+        if end > covered:
+            literals.append((start, _BASE_KINDS, end))
+    return sorted(spans + literals)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

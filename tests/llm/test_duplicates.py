@@ -107,3 +107,13 @@ def test_white_space_around_lines_does_not_count(spark):
     rows = [(1, "a b\nc\nd"), (2, "x\r\na b\r\n\r\n\tc\r\n\u3000d\xa0\r\ny")]
     found = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, rows)).collect()}
     assert found == {1: rows[0][1], 2: "x\r\ny"}
+
+
+def test_a_document_with_thousands_of_repeated_passages(spark):
+    # Made-up lines: every fourth is new, the three between are in an earlier document.
+    old = [f"old line {i}" for i in range(60_000)]
+    mixed = [line for i in range(0, len(old), 3) for line in (*old[i:i + 3], f"new {i}")]
+    docs = documents(spark, [(1, "\n".join(old)), (2, "\n".join(mixed))])
+    found = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    assert found[1].text.split("\n") == old
+    assert found[2].text.split("\n") == mixed[3::4] and found[2].removed_lines == len(old)
