@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those made up of such passages go."""
     cut = line_dedup.remove_repeated_passages(docs, "_removed")
-    left = cut.where("_removed = 0 or trim(text) <> ''")
+    left = cut.where((F.col("_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text").cast("long"))
                            .otherwise(F.col("n_chars"))).select(docs.columns)
 
