@@ -56,17 +56,17 @@ _CLOCK = r"^[0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
 _TIME_OF_DAY = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Summary positions (0-based) and the column each one becomes.
-_SUMMARY_INTS = {6: "avg_hr_bpm", 11: "calories", 24: "hr_max", 25: "hr_sit", 26: "vo2max"}
-_SUMMARY_DECIMALS = {22: "height_cm", 23: "weight_kg"}
-_SUMMARY_DOUBLES = {
+SUMMARY_INTS = {6: "avg_hr_bpm", 11: "calories", 24: "hr_max", 25: "hr_sit", 26: "vo2max"}
+SUMMARY_DECIMALS = {22: "height_cm", 23: "weight_kg"}
+SUMMARY_DOUBLES = {
     5: "distance_km", 7: "avg_speed_kmh", 8: "max_speed_kmh", 12: "fat_calories_pct",
     13: "avg_cadence_rpm", 14: "avg_stride_cm", 15: "running_index", 16: "training_load",
     17: "ascent_m", 18: "descent_m", 19: "avg_power_w", 20: "max_power_w",
 }
-_SUMMARY_TEXTS = {9: "avg_pace", 10: "max_pace", 21: "notes"}
+SUMMARY_TEXTS = {9: "avg_pace", 10: "max_pace", 21: "notes"}
 
 # Sample positions (0-based) of the measures that are parsed as doubles.
-_SAMPLE_DOUBLES = {3: "speed_kmh", 5: "cadence", 6: "altitude_m", 7: "stride_m",
+SAMPLE_DOUBLES = {3: "speed_kmh", 5: "cadence", 6: "altitude_m", 7: "stride_m",
                    8: "distance_m", 9: "temperature_c", 10: "power_w"}
 
 WORKOUT_COLUMNS = (
@@ -206,10 +206,10 @@ def parse_exports(listed: DataFrame) -> DataFrame:
     name, date_txt, start_txt, dur_txt = field(0), field(2), field(3), field(4)
     workout_date = F.when(date_txt.rlike(_DATE), F.try_to_date(date_txt, "dd-MM-yyyy"))
     ints_ok = F.lit(True)
-    for pos in _SUMMARY_INTS:
+    for pos in SUMMARY_INTS:
         ints_ok = ints_ok & _int_ok(field(pos))
     decimals_ok = F.lit(True)
-    for pos in _SUMMARY_DECIMALS:
+    for pos in SUMMARY_DECIMALS:
         decimals_ok = decimals_ok & _decimal_ok(field(pos))
     clocks = F.col("_clocks")
 
@@ -258,11 +258,11 @@ def parse_exports(listed: DataFrame) -> DataFrame:
         ).alias("start_ts"),
         F.when(valid, hms_seconds(dur_txt)).alias("duration_s"),
     ]
-    for pos, col_name in _SUMMARY_INTS.items():
+    for pos, col_name in SUMMARY_INTS.items():
         typed.append(F.when(valid, _blank_to_null(field(pos)).try_cast("int")).alias(col_name))
-    for pos, col_name in {**_SUMMARY_DECIMALS, **_SUMMARY_DOUBLES}.items():
+    for pos, col_name in {**SUMMARY_DECIMALS, **SUMMARY_DOUBLES}.items():
         typed.append(F.when(valid, _blank_to_null(field(pos)).try_cast("double")).alias(col_name))
-    for pos, col_name in _SUMMARY_TEXTS.items():
+    for pos, col_name in SUMMARY_TEXTS.items():
         typed.append(F.when(valid, _blank_to_null(field(pos))).alias(col_name))
     typed.append(F.when(valid, workout_id(date_txt, start_txt)).alias("workout_id"))
     typed.append(F.when(valid, lines).alias("sample_lines"))
@@ -290,7 +290,7 @@ def type_sample_lines(lines: DataFrame, line_col: str = "_line") -> DataFrame:
         field(2).try_cast("int").alias("hr_bpm"),
         field(0).try_cast("int").alias("sample_rate"),
     ]
-    for pos, name in _SAMPLE_DOUBLES.items():
+    for pos, name in SAMPLE_DOUBLES.items():
         cols.append(field(pos).try_cast("double").alias(name))
     cols.append(field(4).alias("pace"))
     return split.select(*keep, *cols)
