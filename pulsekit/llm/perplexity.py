@@ -1,69 +1,61 @@
 """Text quality by a Kneser-Ney language model of trusted documents.
 
-The model predicts each symbol from the three before it. Its four orders are
+The model predicts each word from the ones before it. Its orders are
 interpolated with modified Kneser-Ney smoothing: three discounts an order,
-and lower orders that count in how many contexts a sequence was seen instead
+and lower orders that count after how many words a sequence was seen instead
 of how often. Text unlike the trusted documents (markup residue, shouting,
-tables, repeated words) gets a high perplexity. What counts as high differs
-between languages, so the limit is a quantile of each language's trusted
-documents.
-
-Symbols are letters, and classes of the other characters, 48 in all. The
-counts of all trusted text are summed and joined on the cluster, by sequence;
-as there are 48^4 sequences at most, the finished model has a fixed size
-whatever the corpus, and goes to the tasks that score.
+tables, shuffled or repeated words) gets a high perplexity. What counts as
+high differs between languages, so the limit is a quantile of each language's
+trusted documents.
+
+The model is a table with one weight for each sequence of words, made so that
+the log probability of a text is the sum of the weights of all sequences in
+it. A sequence that was never seen adds nothing. So documents are scored by
+one join of their counted sequences with the table, and nothing that grows
+with the corpus has to fit one machine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.session import stage
-
-ORDER = 4
-SYMBOLS = 48
-_CLASSES = ("\n\r", " \t\xa0", ".", ",;:", "!?", "'\"()", "-/_", "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+from pulsekit.session import StageArea, stage
 
+# Runs of letters or of signs, and single digits; scripts without spaces between words count by the letter.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{N}}|[^\s\p{{L}}\p{{M}}\p{{N}}]++"
+_TURN = 21
 
-def _symbol(byte: int) -> int:
-    """Line ends 0, other classes of ASCII 1 to 9, a to z 10 to 35, and the bytes of other letters 36 to 47."""
-    if byte >= 0x80:
-        return 36 + byte % 12
-    if 0x61 <= byte <= 0x7A:
-        return 10 + byte - 0x61
-    return next((i for i, members in enumerate(_CLASSES) if chr(byte) in members), len(_CLASSES))
 
+def words(text: Column) -> Column:
+    """Hashes of the words of ``text``, then that of an empty word, which marks the end."""
+    found = F.concat(F.regexp_extract_all(text, F.lit(WORD), 0), F.array(F.lit("")))
+    return F.transform(found, lambda w: F.xxhash64(w))
 
-_TABLE = bytes(_symbol(b) for b in range(256))
 
+def sequence_key(parts: list[Column]) -> Column:
+    """The number that stands for a sequence of word hashes; 0 for the empty one."""
+    key = F.lit(0).cast("long")
+    for part in parts:
+        key = F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN)).bitwiseXOR(part)
+    return key
 
-def sequences(text: str | None) -> np.ndarray:
-    """The number of the ``ORDER`` symbols that end at each byte of ``text``, as if line ends came before it."""
-    symbols = np.frombuffer((b"\n" * (ORDER - 1) + (text or "").encode()).translate(_TABLE), np.uint8).astype(np.int32)
-    n = len(symbols) - ORDER + 1
-    codes = np.zeros(n, np.int32)
-    for i in range(ORDER):
-        codes = codes * SYMBOLS + symbols[i:i + n]
-    return codes
 
+def counted_sequences(hashes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all sequences of up to ``order`` words, as ``sequence_key`` makes them, and how often each occurs.
 
-def count_sequences(docs: DataFrame) -> DataFrame:
-    """``code`` and ``n`` of each sequence in ``text``, over all rows of ``docs``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(SYMBOLS ** ORDER, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                codes, n = np.unique(sequences(text), return_counts=True)
-                total[codes] += n
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"code": seen, "n": total[seen]})
-
-    return docs.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    The empty sequence counts once for each word.
+    """
+    last = hashes.astype(np.int64).view(np.uint64)
+    keys = [np.zeros(len(last), np.uint64)]
+    for length in range(1, order + 1):
+        before = keys[-1][:len(last) - length + 1]
+        keys.append((before << np.uint64(_TURN) | before >> np.uint64(64 - _TURN)) ^ last[length - 1:])
+    found, n = np.unique(np.concatenate(keys), return_counts=True)
+    return found.view(np.int64), n
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -76,47 +68,74 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
 
-def fit_model(docs: DataFrame) -> np.ndarray:
-    """The log probability of the last symbol of every sequence after the others, learned from all of ``docs``.
+def fit_model(docs: DataFrame, order: int = 2) -> DataFrame:
+    """``key`` and ``weight`` of every sequence of up to ``order`` words in ``text``, over all rows of ``docs``.
 
-    Without text every symbol is as likely as any other.
+    The weight of a sequence holds what its last word gains over the model of
+    the next lower order, and what is left to that order when the sequence is
+    followed by a word not seen after it. The empty sequence has the log
+    probability of an unknown word. Texts without words teach nothing; without
+    any text the table is empty.
     """
-    orders = [stage(count_sequences(docs), "sequences")]
-    for length in range(ORDER - 1, 0, -1):
-        shorter = orders[0].groupBy((F.col("code") % SYMBOLS ** length).alias("code")).agg(F.count("*").alias("n"))
-        orders.insert(0, stage(shorter, "sequences"))
-    below = docs.sparkSession.createDataFrame([(0, 1 / SYMBOLS)], "suffix long, lower double")
-    model = np.full(1, 1 / SYMBOLS)
-    for length, counts in enumerate(orders, 1):
-        rows = counts.withColumn("context", F.floor(F.col("code") / SYMBOLS)).withColumn("discount", _discount(counts))
-        contexts = rows.groupBy("context").agg(
-            F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("weight"))
-        # The first order has the suffix 0, the even chance of each symbol.
-        suffix = F.col("code") % SYMBOLS ** (length - 1)
-        seen = stage(
-            rows.join(contexts, "context").withColumn("suffix", suffix).join(below, "suffix")
-            .select("code", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("weight") * F.col("lower")).alias("p")),
-            "probabilities")
-        below = seen.select(F.col("code").alias("suffix"), F.col("p").alias("lower"))
-        # Sequences never seen get what their context leaves to the order below. Both tables fit SYMBOLS ** length rows.
-        weight = np.ones(SYMBOLS ** (length - 1))
-        left = contexts.select("context", "weight").toArrow()
-        weight[left["context"].to_numpy()] = left["weight"].to_numpy()
-        model = np.repeat(weight, SYMBOLS) * np.tile(model, SYMBOLS)
-        known = seen.toArrow()
-        model[known["code"].to_numpy()] = known["p"].to_numpy()
-    return np.log(model).astype(np.float32)
-
-
-def score_perplexity(docs: DataFrame, model: np.ndarray, output: str = "perplexity") -> DataFrame:
-    """``docs`` with column ``output``, the perplexity of the whole ``text`` for each symbol; null without text."""
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: float(np.exp(-model[sequences(t)].mean(dtype=np.float64))) if t else None)
-
-    return docs.withColumn(output, F.pandas_udf(score, "double")(F.col("text")))
-
-
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99) -> DataFrame:
+    area = StageArea(docs.sparkSession)
+    names = [f"w{i}" for i in range(order)]
+    texts = docs.select(words(F.col("text")).alias("_words")).where("size(_words) > 1")
+    shifted = [F.slice("_words", i + 1, F.size("_words")).alias(n) for i, n in enumerate(names)]
+    rows = texts.select(F.inline(F.arrays_zip(*shifted))).toDF(*names).where(F.col(names[-1]).isNotNull())
+    counts = [area.stage(rows.groupBy(*names).agg(F.count("*").alias("n")), "sequences")]
+    while len(names) > 1:
+        # In how many contexts the last words were seen.
+        shorter = counts[0].groupBy(*names[1:]).agg(F.count("*").alias("n")).toDF(*names[:-1], "n")
+        counts.insert(0, area.stage(shorter, "sequences"))
+        names.pop()
+
+    total = counts[0].agg(F.sum("n"), F.sum(_discount(counts[0])), F.count("*")).first()
+    if not total[0]:
+        area.release()
+        return docs.sparkSession.createDataFrame([], "key long, weight double")
+    unknown = total[1] / total[0] / (total[2] + 1)
+    weights = docs.sparkSession.createDataFrame([(0, float(np.log(unknown)))], "key long, weight double")
+    lower = None
+    for length, seen in enumerate(counts, 1):
+        names = [f"w{i}" for i in range(length)]
+        seen = seen.withColumn("discount", _discount(seen))
+        if lower is None:
+            seen = seen.withColumns({"total": F.lit(total[0]), "rest": F.lit(unknown)})
+        else:
+            contexts = seen.groupBy(*names[:-1]).agg(
+                F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("left"))
+            weights = weights.unionAll(contexts.select(
+                sequence_key([F.col(n) for n in names[:-1]]), F.log("left")))
+            seen = seen.join(contexts, names[:-1]).join(lower.toDF(*names[1:], "lower"), names[1:]).withColumn(
+                "rest", F.col("left") * F.col("lower"))
+        chance = (F.col("n") - F.col("discount")) / F.col("total") + F.col("rest")
+        lower = area.stage(seen.select(*names, chance.alias("chance"), F.log(chance / F.col("rest")).alias("gain")), "chances")
+        weights = weights.unionAll(lower.select(sequence_key([F.col(n) for n in names]), "gain"))
+        lower = lower.drop("gain")
+    model = stage(weights.groupBy("key").agg(F.sum("weight").alias("weight")), "model")
+    area.release()
+    return model
+
+
+def score_perplexity(docs: DataFrame, model: DataFrame, order: int = 2) -> DataFrame:
+    """``text_key`` and ``perplexity`` for each word, end included, of every distinct ``text`` with words.
+
+    ``text_key`` is the text's ``xxhash64``. Copies add to both sides of the
+    mean, so they don't change it.
+    """
+    def count(hashes: pd.Series) -> pd.DataFrame:
+        counted = [counted_sequences(h, order) for h in hashes]
+        return pd.DataFrame({"key": [k for k, _ in counted], "n": [n for _, n in counted]})
+
+    texts = docs.select(F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("_words")).where("size(_words) > 1")
+    counted = texts.select("text_key", F.pandas_udf(count, "key array<long>, n array<long>")("_words").alias("_counted"))
+    found = counted.select("text_key", F.inline(F.arrays_zip("_counted.key", "_counted.n"))).toDF("text_key", "key", "n")
+    length = F.sum(F.when(F.col("key") == 0, F.col("n")))
+    return found.join(model, "key").groupBy("text_key").agg(
+        F.exp(-F.sum(F.col("n") * F.col("weight")) / length).alias("perplexity"))
+
+
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.99, order: int = 2) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``limit`` and ``keep`` for each row of ``docs``.
 
     Trusted are the documents whose ``doc_id`` is in ``trusted_ids``. Four
@@ -124,15 +143,16 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     any new text, sets the limits: that ``quantile`` of the perplexity in each
     language. Languages without such a document, and a null language, use
     that of all languages. ``keep`` is true up to the limit, or if
-    no trusted document sets one; a document without text is not kept. Repeated rows
-    are judged alike, and other columns are not used.
+    no trusted document sets one; a document without words is not kept and has no
+    perplexity. Repeated rows are judged alike, texts of any length are read whole,
+    and other columns are not used.
     """
     ids = trusted_ids.where("doc_id is not null").select("doc_id").distinct()
-    texts = docs.select("doc_id", "lang", "text")
     taught = F.pmod(F.xxhash64("doc_id"), F.lit(5)) != 0
-    # Nothing bounds the number of trusted ids, so they are not sent to every executor.
-    model = fit_model(texts.join(ids.where(taught).hint("merge"), "doc_id", "left_semi"))
-    scored = stage(score_perplexity(texts, model).drop("text"), "perplexity")
+    model = fit_model(docs.select("doc_id", "text").join(ids.where(taught), "doc_id", "left_semi"), order)
+    rows = docs.select("doc_id", "lang", F.xxhash64("text").alias("text_key"),
+                       F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("_has_words"))
+    scored = stage(rows.join(score_perplexity(docs, model, order), "text_key", "left").drop("text_key"), "perplexity")
     trusted = scored.join(ids.where(~taught), "doc_id", "left_semi")
     # A group for each language, and one over all with a null language.
     limits = trusted.rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"),
@@ -140,5 +160,5 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     overall = limits.where("all = 1").select(F.max("limit")).first()[0]
     own = limits.where("all = 0 and lang is not null").select("lang", "limit")
     judged = scored.join(own, "lang", "left").withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double")))
-    keep = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
+    keep = F.col("_has_words") & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
     return judged.select("doc_id", "lang", "perplexity", "limit", keep.alias("keep"))

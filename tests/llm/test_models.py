@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -33,23 +34,71 @@ def test_toxicity_without_anything_to_learn(spark, labels, score):
     assert [r["toxicity"] for r in toxicity.score_toxicity(docs, model).collect()] == [score, score]
 
 
-def test_model_probabilities_add_up(spark):
-    model = perplexity.fit_model(documents(spark, [(1, prose(1, 500, 0)), (2, "Hé! 12"), (3, None)]))
-    assert np.allclose(np.exp(model.astype(float)).reshape(-1, perplexity.SYMBOLS).sum(1), 1, atol=1e-4)
-    even = perplexity.fit_model(documents(spark, []))
-    assert np.allclose(even, -np.log(perplexity.SYMBOLS))
+def kneser_ney(texts: list[list[str]], order: int):
+    """The chance of the last word of a sequence after the others, worked out from the definition."""
+    counts = {order: Counter(tuple(t[i:i + order]) for t in texts for i in range(len(t) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(seen[1:] for seen in counts[n + 1])
+
+    def discount(n, count):
+        of = Counter(counts[n].values())
+        if not of[min(count, 3)]:
+            return min(count, 3) / 2
+        share, i = of[1] / (of[1] + 2 * of[2]) if of[1] else 0.5, min(count, 3)
+        return min(max(i - (i + 1) * share * of[i + 1] / of[i], 0.05), i - 0.05)
+
+    def chance(words):
+        if not words:
+            return 1 / (len(counts[1]) + 1)
+        after = {s: c for s, c in counts[len(words)].items() if s[:-1] == words[:-1]}
+        if not after:
+            return chance(words[1:])
+        left = sum(discount(len(words), c) for c in after.values())
+        own = after[words] - discount(len(words), after[words]) if words in after else 0
+        return (own + left * chance(words[1:])) / sum(after.values())
+
+    return chance
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_perplexity_equals_its_definition(spark, order):
+    # Made-up texts: repeats, words of one text only, unknown words, a single word, and copies.
+    taught = ["a b a b c a b d", "b c a a a d e", "c a b , c 1 2", "x y", "é a b c", ""]
+    asked = [*taught[:5], "a b z b a", "z", "a a a a a a a", "q q q q", "a b z b a", "a b " * 20_000]
+    model = perplexity.fit_model(documents(spark, [*enumerate(taught), (9, None)]), order)
+    docs = documents(spark, [*enumerate(asked), (90, None), (91, " \n")])
+    scores = perplexity.score_perplexity(docs, model, order)
+    keys = docs.selectExpr("doc_id", "xxhash64(text) as text_key").join(scores, "text_key")
+    got = {r["doc_id"]: r["perplexity"] for r in keys.collect()}
+    chance = kneser_ney([[*t.split(), ""] for t in taught if t], order)
+    known = {}
+    for i, text in enumerate(asked):
+        words = (*text.split(), "")
+        parts = [words[max(0, j - order + 1):j + 1] for j in range(len(words))]
+        known |= {p: np.log(chance(p)) for p in set(parts) - set(known)}
+        assert got.pop(i) == pytest.approx(np.exp(-np.mean([known[p] for p in parts])))
+    assert not got
 
 
 def test_quality_keeps_text_like_the_trusted(spark):
-    good = [(i, "xx" if i % 20 else None, prose(i, 150, 0)) for i in range(220)]
-    odd = [(300, "xx", "$$$ %%% | &&& " * 30), (301, "yy", "SHOUTED!! WORDS!! " * 30), (302, "xx", ""), (303, None, None)]
-    docs = spark.createDataFrame([r + (0,) for r in good + odd], "doc_id long, lang string, text string, n int")
+    # Invented phrases in any order are good text; the same words shuffled are not.
+    phrases = [prose(i, 6, 0).replace("\n", " ") for i in range(40)]
+    texts = [" ".join(random.Random(i).choices(phrases, k=30)) for i in range(230)]
+    good = [(i, "xx" if i % 20 else None, t) for i, t in enumerate(texts[:220])]
+    shuffled = [(400 + i, "xx", " ".join(random.Random(i).sample(t.split(), 180))) for i, t in enumerate(texts[220:])]
+    odd = [(300, "xx", "$$$ %%% | &&& " * 30), (301, "yy", "SHOUTED!! WORDS!! " * 30), (302, "xx", ""), (303, None, None),
+           (304, "xx", "\n "), (7, *good[7][1:])]
+    docs = spark.createDataFrame([r + (0, 1) for r in good + shuffled + odd],
+                                 "doc_id long, lang string, text string, n int, key int")
     trusted = spark.createDataFrame([(i,) for i in range(200)] + [(None,), (3,)], "doc_id long")
-    judged = {r["doc_id"]: r["keep"] for r in perplexity.judge_quality(docs, trusted, 1.0).collect()}
-    assert not any(judged[i] for i in (300, 301, 302, 303))
+    rows = perplexity.judge_quality(docs, trusted, 1.0).collect()
+    assert len(rows) == docs.count()
+    judged = {r["doc_id"]: r["keep"] for r in rows}
+    assert not any(keep for i, keep in judged.items() if i >= 300)
     assert all(judged[i] for i in range(200)) and sum(judged[i] for i in range(200, 220)) >= 15
     untrusted = perplexity.judge_quality(docs, trusted.limit(0)).collect()
-    assert {r["doc_id"] for r in untrusted if not r["keep"]} == {302, 303}
+    assert {r["doc_id"] for r in untrusted if not r["keep"]} == {302, 303, 304}
+    assert perplexity.judge_quality(docs.limit(0), trusted).count() == 0
 
 
 @pytest.mark.parametrize("weights", [[1.0], [0.9, 0.1], [5, 3, 1.5, 0.5], [i + 1 for i in range(40)], [199 ** 0.5 * 5] + [1.0] * 199])
