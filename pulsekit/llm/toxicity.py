@@ -6,15 +6,18 @@ that an insult next to the mention of a group can count for more than the two
 apart.
 
 Terms are lower-cased words hashed to 64 bits, so the model holds no text.
-Fitting reads the labelled documents only, and of those the terms whose
-presence goes with the label; scoring is one pass over the documents without
-a shuffle.
+Fitting reads the labelled documents only, and of those the terms that go with
+the label, be it alone or only beside another term; scoring is one pass over
+the documents without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -42,14 +45,60 @@ def hashed_words(text: Column) -> Column:
     return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
 
 
+def _chi_square(n: Column, toxic: Column, share: Column) -> Column:
+    """How far ``toxic`` of ``n`` texts are from the expected ``share``."""
+    return F.pow(toxic - n * share, 2) / (n * share * (1 - share))
+
+
+def paired_terms(texts: DataFrame, seen: DataFrame, min_docs: int, min_chi2: float, max_paired: int) -> DataFrame:
+    """``term`` and ``chi2`` of terms that tell more about the label together with another than either does alone.
+
+    ``seen`` counts the texts (``n``) and toxic texts (``toxic``) of each
+    term; its ``max_paired`` most frequent terms are held against each other.
+    Tasks count pairs by multiplying matrices of marks, so a long text costs
+    no more than one with all of these terms.
+    """
+    frequent = seen.orderBy(F.desc("n"), "term").limit(max_paired).toPandas()
+    terms = frequent["term"].to_numpy()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, toxic = np.zeros((2, len(terms), len(terms)), np.float32)
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.iloc[start:start + 1024]
+                marks = np.zeros((len(part), len(terms)), np.float32)
+                for row, own in zip(marks, part[_TERMS]):
+                    row[np.isin(terms, own)] = 1
+                n += marks.T @ marks
+                marks = marks[part["toxic"].to_numpy() > 0]
+                toxic += marks.T @ marks
+        a, b = np.nonzero(np.triu(n, 1))
+        yield pd.DataFrame({"a": terms[a], "b": terms[b], "n": n[a, b], "toxic": toxic[a, b]})
+
+    pairs = texts.select("toxic", _TERMS).mapInPandas(count, "a long, b long, n double, toxic double").groupBy("a", "b").agg(
+        F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= min_docs)
+    # Smoothed, so that a term whose texts all have one label still has a chance of the other.
+    alone = F.broadcast(texts.sparkSession.createDataFrame(pd.DataFrame({
+        "term": terms, "share": (frequent["toxic"] + 0.5) / (frequent["n"] + 1)}), "term long, share double"))
+    for side in ("a", "b"):
+        pairs = pairs.join(alone.select(F.col("term").alias(side), F.col("share").alias(f"{side}_share")), side)
+    more = F.least(*(_chi_square(F.col("n"), F.col("toxic"), F.col(f"{side}_share")) for side in ("a", "b")))
+    found = pairs.withColumn("chi2", more).where(F.col("chi2") >= min_chi2)
+    return found.select(F.explode(F.array("a", "b")).alias("term"), "chi2")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_terms: int = 1024,
-                 min_docs: int = 5, min_chi2: float = 20.0, factors: int = 4) -> ToxicityModel:
+                 min_docs: int = 5, min_chi2: float = 20.0, min_pair_chi2: float = 50.0, max_paired: int = 1024,
+                 factors: int = 4) -> ToxicityModel:
     """Learn from the rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1) that ``docs`` has.
 
     At most ``max_labelled`` labels are used, an even sample by hashed id, so
     the cost of fitting has a bound. Copies of a text count once. Terms enter
     the machine if they occur in ``min_docs`` texts or more and their
-    chi-square against the label reaches ``min_chi2``, strongest first.
+    chi-square against the label reaches ``min_chi2``, strongest first. So do
+    pairs of the ``max_paired`` most frequent terms if the label of the texts
+    that hold both differs from what either term suggests, by a chi-square of
+    ``min_pair_chi2``; as there are many pairs, some come close by chance.
 
     Labels that are null or neither 0 nor 1 are left out. If only one label
     value is left, or no term goes with the label, the model gives every
@@ -68,11 +117,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
         return ToxicityModel([], None, prior)
     seen = texts.select("toxic", F.explode(_TERMS).alias("term")).groupBy("term").agg(
         F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-    chi2 = F.pow(F.col("toxic") - F.col("n") * prior, 2) / (F.col("n") * prior * (1 - prior))
-    chosen = (
-        seen.where(F.col("n") >= min_docs).select("term", chi2.alias("chi2"))
-        .where(F.col("chi2") >= min_chi2).orderBy(F.desc("chi2"), "term").limit(max_terms).collect()
-    )
+    seen = stage(seen.where(F.col("n") >= min_docs), "toxicity-counts")
+    alone = seen.select("term", _chi_square(F.col("n"), F.col("toxic"), F.lit(prior)).alias("chi2")).where(
+        F.col("chi2") >= min_chi2)
+    together = paired_terms(texts, seen, min_docs, min_pair_chi2, max_paired)
+    chosen = alone.union(together).groupBy("term").agg(F.max("chi2").alias("chi2")).orderBy(
+        F.desc("chi2"), "term").limit(max_terms).collect()
     terms = [r["term"] for r in chosen]
     if not terms:
         return ToxicityModel([], None, prior)

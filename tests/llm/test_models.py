@@ -27,6 +27,16 @@ def test_toxicity_learns_words_that_mark_labels(spark):
         assert (row["features"] >= 0.5) == (row["doc_id"] == 1002 or row["doc_id"] < 1000 and row["doc_id"] % 3 == 0)
 
 
+def test_toxicity_learns_words_that_matter_only_together(spark):
+    # A made-up rule: a text is toxic if it holds exactly one of two words, so neither goes with the label alone.
+    held = [(random.Random(i).random() < 0.5, random.Random(-i - 1).random() < 0.5) for i in range(1500)]
+    docs = documents(spark, [(i, prose(i, 30) + " grobian" * a + " schuft" * b) for i, (a, b) in enumerate(held)])
+    labels = spark.createDataFrame([(i, int(a != b)) for i, (a, b) in enumerate(held) if i % 5], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).where("doc_id % 5 = 0").collect()
+    right = sum((r["toxicity"] >= 0.5) == (held[r["doc_id"]][0] != held[r["doc_id"]][1]) for r in scored)
+    assert right >= 0.95 * len(scored)
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0), ([(1, 1), (2, 0)], 0.5)])
 def test_toxicity_without_anything_to_learn(spark, labels, score):
     docs = documents(spark, [(1, "a"), (2, "b")])
