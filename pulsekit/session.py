@@ -25,11 +25,6 @@ RECOMMENDED_CONF = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Keyed streaming state (one entry per claimed workout) lives in RocksDB
-    # off the JVM heap, so it can outgrow executor memory. Takes effect for
-    # queries started with a new checkpoint.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

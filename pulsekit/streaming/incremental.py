@@ -22,7 +22,7 @@ missing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,7 +123,7 @@ def import_incremental(exports_stream: DataFrame, store: Store, checkpoint: str,
     return start_import(exports_stream, step, checkpoint, available_now), step
 
 
-def start_import(exports_stream: DataFrame, step: IncrementalImport, checkpoint: str,
+def start_import(exports_stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Run ``step`` on each micro-batch of ``exports_stream``."""
     writer = exports_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)

@@ -1,94 +1,83 @@
 """Live zone shares: per-workout zone percentages kept current as exports land.
 
 Each landed file is parsed in its own row, and its zone counts are computed
-in that row too (one count per zone over the file's heart rates), so the
-stream needs no aggregation state for them. The only state is which file
-claimed each workout key: the first valid file to arrive (ties by path)
-claims it, and later copies or re-exports of that workout never change its
-figures. That rule is a small keyed state function
-(``applyInPandasWithState``) that sees a handful of per-file rows per key;
-the state lives in the query's checkpoint, so a restart neither recounts nor
-forgets a workout.
-
-Rows are emitted once per workout, when it is claimed, so the sink is an
-append-only Parquet table with exactly-once commits. Percentages are computed
-from the emitted counts with the same expression as the batch reports.
+in that row too (one count per zone over the file's heart rates). The first
+valid file to arrive (ties by path) claims its workout; later copies or
+re-exports of that workout never change its figures.
+
+A copy may arrive months later, so no span of time is long enough to forget a
+claim. The stream therefore keeps no state of its own. Its output table, one
+row for each claimed workout, is what it remembers: it is divided by the day
+on which workouts started, which all copies share, and a micro-batch reads only
+the days it brings. Each micro-batch writes a folder named by its number, so
+one that runs again replaces its own rows.
+
+Percentages are computed from the stored counts with the same expression as
+the batch reports.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsekit.functions.columns import share_percent
 from pulsekit.operators.zones import file_zone_counts
+from pulsekit.plans.ingest import path_exists
+from pulsekit.session import StageArea
 from pulsekit.sources import exports as X
+from pulsekit.sources.tables import WORKOUT_KEY
 from pulsekit.sources.zones import ZoneScheme
-
-_COUNTS = T.StructType(
-    [
-        T.StructField("athlete", T.StringType()),
-        T.StructField("workout_id", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("zone", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("total", T.LongType()),
-    ]
-)
-_STATE = T.StructType([T.StructField("source_file", T.StringType())])
-
-
-def _claim_first(labels: list[int]):
-    names = [f"_n{i}" for i in range(len(labels))]
-
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            return
-        first = rows.sort_values(["arrived_ts", "source_file"], kind="mergesort").iloc[0]
-        state.update((first["source_file"],))
-        counts = [int(first[n]) for n in names]
-        total = sum(counts)
-        out = [
-            (key[0], key[1], first["source_file"], z, c, total)
-            for z, c in zip(labels, counts) if c > 0
-        ]
-        if out:
-            yield pd.DataFrame(out, columns=_COUNTS.fieldNames())
-
-    return step
-
-
-def live_zone_counts(exports_stream: DataFrame, scheme: ZoneScheme, prefix: str = "") -> DataFrame:
-    """Streaming rows ``(athlete, workout_id, source_file, zone, n, total)``, once per claimed workout."""
-    parsed = X.parse_exports(X.listed_exports(exports_stream, prefix))
-    per_file = file_zone_counts(parsed, scheme)
-    return per_file.groupBy("athlete", "workout_id").applyInPandasWithState(
-        _claim_first(scheme.labels), _COUNTS, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+from pulsekit.streaming.incremental import start_import
+
+_CLAIMED = ("athlete string, workout_id string, source_file string, "
+            "counts array<struct<zone: int, n: bigint>>, batch_id bigint, started string")
+
+
+class LiveZoneReport:
+    """The per-micro-batch step of the live report: adds workouts not yet claimed to the table at ``sink``."""
+
+    def __init__(self, scheme: ZoneScheme, sink: str, prefix: str = ""):
+        self.scheme = scheme
+        self.sink = sink.rstrip("/")
+        self.prefix = prefix
+
+    def _first_files(self, batch: DataFrame) -> DataFrame:
+        """One row for each workout in ``batch``: the zone counts of its earliest file."""
+        files = file_zone_counts(X.parse_exports(X.listed_exports(batch, self.prefix)), self.scheme)
+        counts = F.array(*[F.struct(F.lit(zone).cast("int").alias("zone"), F.col(f"_n{i}").alias("n"))
+                           for i, zone in enumerate(self.scheme.labels)])
+        # The key starts with the workout's date.
+        return files.groupBy(*WORKOUT_KEY).agg(
+            F.min_by(F.struct("source_file", counts.alias("counts")), F.struct("arrived_ts", "source_file")).alias("first")
+        ).select(*WORKOUT_KEY, "first.*", F.substring("workout_id", 1, 10).alias("started"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        area = StageArea(spark)
+        found = area.stage(self._first_files(batch), "live-zones")
+        new = found
+        if path_exists(spark, self.sink):
+            # Bounded by the calendar.
+            days = [r["started"] for r in found.select("started").distinct().collect()]
+            claimed = spark.read.schema(_CLAIMED).parquet(self.sink).where(
+                (F.col("batch_id") < batch_id) & F.col("started").isin(days))
+            new = found.join(claimed.select(*WORKOUT_KEY), list(WORKOUT_KEY), "left_anti")
+        (new.repartition("started").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("started").parquet(f"{self.sink}/batch_id={batch_id}"))
+        area.release()
 
 
 def start_live_zone_percentages(exports_stream: DataFrame, scheme: ZoneScheme, sink: str, checkpoint: str,
                                 prefix: str = "", available_now: bool = True) -> StreamingQuery:
-    """Start the live report, appending claimed workouts' zone counts to the ``sink`` table."""
-    writer = (
-        live_zone_counts(exports_stream, scheme, prefix)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Start the live report, adding claimed workouts' zone counts to the ``sink`` table."""
+    return start_import(exports_stream, LiveZoneReport(scheme, sink, prefix), checkpoint, available_now)
 
 
 def read_live_zone_percentages(spark: SparkSession, sink: str) -> DataFrame:
     """Current per-workout zone shares from the live report's sink table."""
-    counts = spark.read.schema(_COUNTS).parquet(sink)
-    return counts.select("athlete", "workout_id", "zone", share_percent(F.col("n"), F.col("total")).alias("percentage"))
+    claimed = spark.read.schema(_CLAIMED).parquet(sink)
+    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda sum_, c: sum_ + c["n"])
+    counts = claimed.select(*WORKOUT_KEY, total.alias("total"), F.inline("counts")).where("n > 0")
+    return counts.select(*WORKOUT_KEY, "zone", share_percent(F.col("n"), F.col("total")).alias("percentage"))
