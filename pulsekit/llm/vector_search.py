@@ -25,41 +25,65 @@ from pulsekit.session import stage
 
 
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int,
-                 levels: int = 8) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                 levels: int = 8, least: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each query the positions, ids and scores of its ``k`` best vectors, ties to the smaller id.
 
-    ``vectors`` and ``queries`` have a row each. A vector with the query's own id is passed over.
+    ``vectors`` and ``queries`` have a row each. A vector with the query's own id is passed over,
+    and so may be those that score below the query's value in ``least``.
     """
     size = np.abs(vectors)
     impact = size * levels // (int(size.max(initial=0)) + 1)
     rest = (vectors.astype(np.float64) ** 2).sum(1)
-    reach = np.sqrt((queries.astype(np.float64) ** 2).sum(1))
-    gained = np.zeros((len(vectors), len(queries)))
-    own = ids[:, None] == query_ids
+    by_dimension = queries.astype(np.float64)
+    reach = np.sqrt((by_dimension ** 2).sum(1))[:, None]
+    gained = np.zeros((len(queries), len(vectors)))
+    own = query_ids[:, None] == ids
+    least = np.full(len(queries), -np.inf) if least is None else least
     possible = ~own
     few = 4 * k * len(queries)
-    for level in range(levels - 1, -1, -1):
-        for d in range(vectors.shape[1]):
-            segment = np.flatnonzero(impact[:, d] == level)
-            if len(segment):
-                values = vectors[segment, d].astype(np.float64)
-                gained[segment] += values[:, None] * queries[:, d]
-                rest[segment] -= values ** 2
-        if level > levels // 2 or len(vectors) <= k + 1:
-            continue
+    above = levels
+    for level in range(levels // 2, -1, -1):
+        segments = np.where((impact >= level) & (impact < above), vectors, 0).astype(np.float64)
+        above = level
+        gained += by_dimension @ segments.T
+        rest -= (segments ** 2).sum(1)
         # One is added for what floating point may have lost of the bound.
-        slack = np.sqrt(np.maximum(rest, 0))[:, None] * reach + 1
-        sure = np.where(own, -np.inf, gained - slack)
-        possible = ~own & (gained + slack >= np.partition(sure, -k, axis=0)[-k])
-        if possible.sum() <= few:
+        slack = reach * np.sqrt(np.maximum(rest, 0)) + 1
+        bound = least
+        if len(vectors) > k + 1 and np.isinf(least).any():
+            bound = np.maximum(least, np.partition(np.where(own, -np.inf, gained - slack), -k, axis=1)[:, -k])
+        possible = ~own & (gained + slack >= bound[:, None])
+        if np.count_nonzero(possible) <= few:
             break
     for q in range(len(queries)):
-        left = np.flatnonzero(possible[:, q])
+        left = np.flatnonzero(possible[q])
         scores = vectors[left] @ queries[q]
         best = np.lexsort((ids[left], -scores))[:k]
         yield left[best], ids[left[best]], scores[best]
 
 
+def search_blocks(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int,
+                  step: int = 2048, query_step: int = 512) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query's id with the ids and scores of its ``k`` best vectors, found a part of the vectors at a time.
+
+    What a query has found so far rules out most vectors of the later parts.
+    """
+    for first in range(0, len(queries), query_step):
+        some, some_ids = queries[first:first + query_step], query_ids[first:first + query_step]
+        best = [(ids[:0], np.zeros(0, np.int64))] * len(some)
+        least = np.full(len(some), -np.inf)
+        for at in range(0, len(vectors), step):
+            part = search_block(vectors[at:at + step], ids[at:at + step], some, some_ids, k, least=least.copy())
+            for q, (_, found, scores) in enumerate(part):
+                if len(found):
+                    found, scores = np.append(best[q][0], found), np.append(best[q][1], scores)
+                    order = np.lexsort((found, -scores))[:k]
+                    best[q] = found[order], scores[order]
+                    if len(order) == k:
+                        least[q] = scores[order[-1]]
+        yield from ((query, *found) for query, found in zip(some_ids, best))
+
+
 def _blocks(rows: DataFrame, block: int, prefix: str) -> tuple[DataFrame, int]:
     """Rows (``vec_id``, ``vector``) in blocks of about ``block``, and the number of blocks for each length."""
     number = max(1, -(-rows.count() // block))
@@ -77,8 +101,8 @@ def quantised(vector: Column, scale: int) -> Column:
     return F.when(~broken, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, vector_block: int = 2048,
-          query_block: int = 512) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, vector_block: int = 4096,
+          query_block: int = 8192) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
 
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers.
@@ -86,21 +110,25 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, vector_block: int
     query are compared, and none with its own id; a query with fewer than
     ``k`` to compare gets them all. Scores must fit 53 bits. Ties go to the
     smaller id; repeated rows of a vector each take a rank.
+
+    Every block of vectors meets every block of queries, so either table is
+    copied as often as the other has blocks. The copies are shuffled: in one
+    place they would take far more memory than the tables.
     """
     usable = "vec_id is not null and vector is not null"
     left, n_left = _blocks(stage(vectors.where(usable).select("vec_id", "vector"), "vectors"), vector_block, "v")
     right, n_right = _blocks(stage(queries.where(usable).select("vec_id", "vector"), "queries"), query_block, "q")
     pairs = left.withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1)).cast("array<long>"))).join(
-        right.withColumn("v_block", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1)).cast("array<long>"))),
+        right.withColumn("v_block", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1)).cast("array<long>"))).hint("merge"),
         ["size", "v_block", "q_block"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 ids, query_ids = np.asarray(row.v_ids), np.asarray(row.q_ids)
-                found = search_block(np.asarray(row.v_vectors).reshape(len(ids), -1), ids,
-                                     np.asarray(row.q_vectors).reshape(len(query_ids), -1), query_ids, k)
-                parts = [(np.full(len(best), query), best, scores) for query, (_, best, scores) in zip(query_ids, found)]
+                found = search_blocks(np.asarray(row.v_vectors).reshape(len(ids), -1), ids,
+                                      np.asarray(row.q_vectors).reshape(len(query_ids), -1), query_ids, k)
+                parts = [(np.full(len(best), query), best, scores) for query, best, scores in found]
                 query_id, vec_id, score = (np.concatenate(side) for side in zip(*parts))
                 yield pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
 

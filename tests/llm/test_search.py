@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsekit.llm.decontamination import find_contamination
-from pulsekit.llm.vector_search import quantised, search_block, top_k
+from pulsekit.llm.vector_search import quantised, search_block, search_blocks, top_k
 
 from .rows import documents, prose
 
@@ -59,6 +59,20 @@ def test_block_search_is_exact(n, size):
         assert list(zip(ids.tolist(), scores.tolist())) == best(vectors, query, 5)
 
 
+def test_search_in_parts_is_exact():
+    rng = np.random.default_rng(3)
+    rows = np.concatenate([rng.integers(-9, 9, (300, 4)), np.ones((8, 4), np.int64)])
+    vectors = {i: row.tolist() for i, row in enumerate(rows)}
+    for query, ids, scores in search_blocks(rows, np.arange(308), rows[::9], np.arange(0, 308, 9), 5, step=40, query_step=10):
+        assert list(zip(ids.tolist(), scores.tolist())) == best(vectors, query, 5)
+
+
+def test_copies_of_blocks_are_not_gathered_on_the_driver(spark):
+    vectors = spark.range(40).selectExpr("id as vec_id", "array(id, 1L) as vector")
+    plan = top_k(vectors, vectors, 2, vector_block=4, query_block=4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_top_k_over_blocks(spark):
     values = np.random.default_rng(5).normal(size=(120, 6)).tolist()
     broken = [(500, None), (501, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (502, [float("nan")] * 6), (503, [float("inf")] * 6), (504, [1.0])]
