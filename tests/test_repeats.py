@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pulsekit.operators import quality as Q
 from pulsekit.sources.tables import SAMPLES_SCHEMA, WORKOUTS_SCHEMA
 
@@ -43,3 +45,10 @@ def test_each_second_is_kept_once_with_its_smallest_reading(spark):
     copies = Q.duplicate_samples(stored).select("athlete", "elapsed_s", "copies", "distinct_values").collect()
     assert {tuple(r) for r in copies} == {("twice", 65, 2, 2), (None, 5, 2, 2)}
     assert Q.store_integrity_report(spark.createDataFrame([], WORKOUTS_SCHEMA), stored).first()["repeated_sample_rows"] == 2
+
+
+def test_orphans_are_counted_before_summaries_are_joined(spark):
+    found = Q.orphan_samples(samples(spark, ROWS), spark.createDataFrame([], WORKOUTS_SCHEMA))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan
+    assert found.agg(F.sum("samples")).first()[0] == len(ROWS)
