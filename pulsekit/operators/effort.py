@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import share_percent
-from pulsekit.sources.tables import SAMPLE_KEY, WORKOUT_KEY
+from pulsekit.operators.quality import one_reading_per_second
+from pulsekit.sources.tables import WORKOUT_KEY
 
 # Lower edges, in percent of the maximum heart rate, of zones 1 to 5 of the
 # common five-zone model (50-60, 60-70, 70-80, 80-90, 90-100 %). Readings
@@ -55,7 +56,7 @@ def hr_histogram(samples: DataFrame, distinct_seconds: bool = False) -> DataFram
     """
     readings = samples.where(F.col("hr_bpm").isNotNull())
     if distinct_seconds:
-        readings = readings.groupBy(*SAMPLE_KEY).agg(F.min("hr_bpm").alias("hr_bpm"))
+        readings = one_reading_per_second(readings)
     return readings.groupBy(*WORKOUT_KEY, "hr_bpm").agg(F.count(F.lit(1)).alias("n"))
 
 
