@@ -196,13 +196,7 @@ def zone_seconds_by_athlete_sport(spark: SparkSession, tables_dir: str) -> DataF
     """
     t = _tables(spark, tables_dir)
     scheme = zone_scheme(t.zones())
-    per_second = (
-        t.samples()
-        .where(F.col("hr_bpm").isNotNull())
-        .groupBy("athlete", "workout_id", "elapsed_s")
-        .agg(F.min("hr_bpm").alias("hr_bpm"))
-    )
-    counts = Z.zone_counts(per_second, scheme, count_col="_n")
+    counts = Z.zone_counts(Q.one_reading_per_second(t.samples()), scheme, count_col="_n")
     return (
         counts.join(_workout_sports(t.workouts()), ["athlete", "workout_id"], "inner")
         .groupBy("athlete", "sport", "zone")
