@@ -213,13 +213,8 @@ def zone_minutes_by_athlete_week(spark: SparkSession, tables_dir: str) -> DataFr
     """
     t = _tables(spark, tables_dir)
     scheme = zone_scheme(t.zones())
-    per_second = (
-        t.samples()
-        .where(F.col("hr_bpm").isNotNull())
-        .groupBy("athlete", "workout_id", "elapsed_s")
-        .agg(F.min("hr_bpm").alias("hr_bpm"), F.min("workout_date").alias("workout_date"))
-        .withColumn("week", F.date_trunc("week", F.col("workout_date")).cast("date"))
-    )
+    per_second = Q.one_reading_per_second(t.samples()).withColumn(
+        "week", F.date_trunc("week", F.col("workout_date")).cast("date"))
     counts = Z.zone_counts(per_second, scheme, by=("athlete", "week"), count_col="_n")
     return counts.select("athlete", "week", "zone", (F.col("_n") / F.lit(60.0)).alias("minutes"))
 
