@@ -1,10 +1,9 @@
 """Repair of the stored tables after repeated imports: every summary and every second held once.
 
-Workouts that hold a second twice are found from one bitmap of seconds for
-each stretch of a workout, so the large table is shuffled as bitmaps and not as
-rows. Only those workouts are deduplicated, and only the dates that lost rows
-are written again, to a new folder that one log entry brings into force (see
-``pulsekit.sources.repairs``).
+Workouts that hold a second twice are found from the bits of one number for
+each stretch of a workout, so the large table is not shuffled by the second.
+Only those workouts are deduplicated, and only the dates that lost rows are written again,
+to a new folder that one log entry brings into force (see ``pulsekit.sources.repairs``).
 """
 
 from __future__ import annotations
@@ -12,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.operators.quality import dedupe_samples, dedupe_workouts
+from pulsekit.operators.quality import (
+    dedupe_workouts, first_of_each_second, of_workouts, workouts_with_repeated_seconds,
+)
 from pulsekit.plans.ingest import Store
 from pulsekit.session import StageArea
 from pulsekit.sources.repairs import commit, new_repair
@@ -21,28 +22,14 @@ from pulsekit.sources.tables import SAMPLES, WORKOUT_KEY, WORKOUTS
 REPORT = "table_name string, workout_date date, rows_before long, rows_after long"
 
 
-def workouts_with_repeated_seconds(samples: DataFrame) -> DataFrame:
-    """Keys of the workouts that hold a second in more than one row."""
-    seconds = F.bitmap_construct_agg(F.bitmap_bit_position("elapsed_s"))
-    parts = samples.groupBy(*WORKOUT_KEY, F.bitmap_bucket_number("elapsed_s").alias("_part")).agg(
-        F.count("*").alias("_rows"), F.bitmap_count(seconds).alias("_seconds"))
-    return parts.where("_rows > _seconds").select(*WORKOUT_KEY).distinct()
-
-
 def workouts_with_repeated_summaries(workouts: DataFrame) -> DataFrame:
     """Keys of the workouts that have more than one summary row."""
     return workouts.groupBy(*WORKOUT_KEY).count().where("count > 1").select(*WORKOUT_KEY)
 
 
-def _in(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """``rows`` whose workout is in ``keys`` (``left_semi``) or not (``left_anti``); nulls are equal."""
-    other = keys.toDF(*[f"_{c}" for c in WORKOUT_KEY])
-    return rows.join(other, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in WORKOUT_KEY], how)
-
-
 def _lost_rows(name: str, rows: DataFrame, damaged: DataFrame, kept: DataFrame) -> DataFrame:
     """Each date on which ``kept`` has fewer rows than the ``damaged`` workouts, with the table's row counts."""
-    changes = _in(rows, damaged, "left_semi").select("workout_date", F.lit(1).alias("_lost")).unionAll(
+    changes = of_workouts(rows, damaged, "left_semi").select("workout_date", F.lit(1).alias("_lost")).unionAll(
         kept.select("workout_date", F.lit(-1))).groupBy("workout_date").agg(F.sum("_lost").alias("_lost"))
     counts = rows.groupBy("workout_date").agg(F.count("*").alias("rows_before"))
     lost = changes.where("_lost > 0").withColumnRenamed("workout_date", "_date")
@@ -61,13 +48,13 @@ def repair_store(store: Store) -> DataFrame:
     day of the calendar at most.
     """
     area = StageArea(store.spark)
-    tables = {SAMPLES: (store.samples(), workouts_with_repeated_seconds, dedupe_samples),
+    tables = {SAMPLES: (store.samples(), workouts_with_repeated_seconds, first_of_each_second),
               WORKOUTS: (store.workouts(), workouts_with_repeated_summaries, dedupe_workouts)}
     report = store.spark.createDataFrame([], REPORT)
     mended = {}
     for name, (rows, find_damaged, dedupe) in tables.items():
         damaged = area.stage(find_damaged(rows), f"damaged-{name}")
-        kept = area.stage(dedupe(_in(rows, damaged, "left_semi")), f"kept-{name}")
+        kept = area.stage(dedupe(of_workouts(rows, damaged, "left_semi")), f"kept-{name}")
         mended[name] = rows, damaged, kept
         report = report.unionAll(_lost_rows(name, rows, damaged, kept))
     report = area.stage(report, "repair-report")
@@ -82,7 +69,7 @@ def repair_store(store: Store) -> DataFrame:
             rows, damaged, kept = mended[name]
             if dates[name]:
                 on_date = repair.replaces(name)
-                append(_in(rows.where(on_date), damaged, "left_anti").unionByName(kept.where(on_date)))
+                append(of_workouts(rows.where(on_date), damaged, "left_anti").unionByName(kept.where(on_date)))
         commit(store.spark, store.root, repair)
     area.release(keep=(report,))
     return report
