@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekit.operators.series import HIGHEST_HR_BPM, LOWEST_HR_BPM, SLICE_SECONDS, readings_by_slice
+from pulsekit.operators.series import HIGHEST_HR_BPM, SLICE_SECONDS, from_slices, readings_by_slice, unbroken
 from pulsekit.sources.tables import WORKOUT_KEY
 from pulsekit.sources.zones import ZoneScheme
 
@@ -26,8 +26,6 @@ HELD_SECONDS = 60
 LEVEL_DAYS = 28
 LEVEL_PERCENTS = (50, 95)
 
-_SLICE = [*WORKOUT_KEY, "_slice"]
-
 
 def heart_rate_seconds(samples: DataFrame, held_s: int = HELD_SECONDS, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Measured ``seconds`` of each workout at each ``hr_bpm``, and its ``day``.
@@ -36,14 +34,19 @@ def heart_rate_seconds(samples: DataFrame, held_s: int = HELD_SECONDS, slice_sec
     smallest date. ``held_bpm`` is the highest rate that ``held_s`` successive
     seconds ending at such a second all reach, null if there are none.
     """
-    in_time = Window.partitionBy(*_SLICE).orderBy("elapsed_s")
-    unbroken = F.lag("elapsed_s", held_s - 1).over(in_time) == F.col("elapsed_s") - F.lit(held_s - 1)
-    held = F.when(unbroken, F.min("hr_bpm").over(in_time.rowsBetween(1 - held_s, 0)))
-    readings = readings_by_slice(samples.where(F.col("hr_bpm").between(LOWEST_HR_BPM, HIGHEST_HR_BPM)),
-                                 slice_seconds, reach=held_s - 1)
-    own = F.floor(F.col("elapsed_s") / F.lit(slice_seconds)) == F.col("_slice")
-    counts = readings.select(*WORKOUT_KEY, "hr_bpm", own.alias("_own"), held.alias("_held")).groupBy(
-        *WORKOUT_KEY, "hr_bpm").agg(F.count_if("_own").alias("seconds"), F.max("_held").alias("held_bpm"))
+    def count(number: int, second: np.ndarray, hr: np.ndarray) -> tuple[np.ndarray, ...]:
+        held = np.zeros(HIGHEST_HR_BPM + 1, np.int64)
+        starts = unbroken(second, held_s)
+        if len(starts):
+            lowest = np.lib.stride_tricks.sliding_window_view(hr, held_s).min(axis=1)
+            np.maximum.at(held, hr[starts + held_s - 1], lowest[starts])
+        seconds = np.bincount(hr[second // slice_seconds == number], minlength=len(held))
+        rates = np.flatnonzero(seconds + held)
+        return rates.astype(np.int32), seconds[rates], held[rates].astype(np.int32)
+
+    slices = readings_by_slice(samples, slice_seconds, reach=held_s - 1)
+    counts = from_slices(slices, count, "hr_bpm int, seconds long, held_bpm int").groupBy(*WORKOUT_KEY, "hr_bpm").agg(
+        F.sum("seconds").alias("seconds"), F.nullif(F.max("held_bpm"), F.lit(0)).alias("held_bpm"))
     days = samples.groupBy(*WORKOUT_KEY).agg(F.min("workout_date").alias("day"))
     return counts.join(days, list(WORKOUT_KEY)).select(*WORKOUT_KEY, "day", "hr_bpm", "seconds", "held_bpm")
 

@@ -2,9 +2,9 @@
 
 A workout's seconds are needed in order. They are cut into slices of
 ``SLICE_SECONDS``, so however long a workout is, a task holds one slice of it.
-``readings_by_slice`` gathers the distinct readings of a slice in a set: copies
-of a reading fold before the shuffle, and every later step on the slice (one
-reading a second, windows in time order) keeps that one shuffle.
+``readings_by_slice`` gathers the distinct readings of a slice in one array of
+numbers: copies of a reading fold before the shuffle, which carries eight bytes
+for each reading, and every later step on the slice works on its array.
 
 Steps that look back across the edge of a slice get the readings shortly
 before it as well (``reach``), so no second pass has to join the slices again.
@@ -12,9 +12,11 @@ before it as well (``reach``), so no second pass has to join the slices again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.sources.tables import WORKOUT_KEY
@@ -31,46 +33,98 @@ MAX_GAP_S = 10
 # Durations of the efforts from which zone thresholds are set: 1, 5, 20 and 60 minutes.
 EFFORT_SECONDS = (60, 300, 1200, 3600)
 
+# Slices whose rows are made at a time.
+SLICES_AT_ONCE = 64
+
 _SLICE = [*WORKOUT_KEY, "_slice"]
 
 
+def gathered(rows: DataFrame, keys: Sequence[str], values: Sequence[str], distinct: bool = False) -> DataFrame:
+    """One row for each key, with its ``values`` as arrays in the same order; the order itself is not fixed.
+
+    Rows of a key that are stored together are gathered before the shuffle.
+    ``distinct``, for a single column of values, folds copies there as well.
+    """
+    names = [*keys, *values]
+    types = dict(rows.dtypes)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(list(keys), use_threads=False).aggregate(
+                [(c, "distinct" if distinct else "list") for c in values])
+            found = groups.select([*keys, *[f"{c}_{'distinct' if distinct else 'list'}" for c in values]])
+            yield from found.rename_columns(names).to_batches()
+
+    schema = ", ".join([f"{c} {types[c]}" for c in keys] + [f"{c} array<{types[c]}>" for c in values])
+    parts = rows.select(*names).mapInArrow(gather, schema).groupBy(*keys).agg(
+        F.collect_list(F.struct(*values)).alias("_parts"))
+    return parts.select(*keys, *[F.flatten(f"_parts.{c}").alias(c) for c in values])
+
+
+def arrays_of(batch: pa.RecordBatch, column: str) -> list[np.ndarray]:
+    """The arrays of a column, one for each row."""
+    lists = batch.column(column)
+    return np.split(lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+
+
 def _slice_of(second: Column, slice_seconds: int) -> Column:
     return F.floor(second / F.lit(slice_seconds))
 
 
 def readings_by_slice(samples: DataFrame, slice_seconds: int = SLICE_SECONDS, reach: int = 0) -> DataFrame:
-    """The smallest reading of each second with one, hash-partitioned by workout and ``_slice``.
+    """The distinct plausible readings of each ``_slice`` of a workout, as numbers: 256 times the second plus the rate.
 
     A reading also goes to each later slice that starts within ``reach``
     seconds after it.
     """
     second = F.col("elapsed_s")
-    readings = samples.where(F.col("hr_bpm").isNotNull())
-    if reach:
-        slices = F.sequence(_slice_of(second, slice_seconds), _slice_of(second + F.lit(reach), slice_seconds))
-        readings = readings.select(*WORKOUT_KEY, "elapsed_s", "hr_bpm", F.explode(slices).alias("_slice"))
-    else:
-        readings = readings.withColumn("_slice", _slice_of(second, slice_seconds))
-    sets = readings.groupBy(*_SLICE).agg(F.collect_set(F.struct("elapsed_s", "hr_bpm")).alias("_readings"))
-    return sets.select(*_SLICE, F.inline("_readings")).groupBy(*_SLICE, "elapsed_s").agg(
-        F.min("hr_bpm").alias("hr_bpm"))
-
-
-def _filled_slices(samples: DataFrame, max_gap_s: int, slice_seconds: int, reach: int) -> DataFrame:
-    """Readings and bridged dropouts of each slice; ``_reading_s`` is the reading that a row leads up to."""
-    plausible = samples.where(F.col("hr_bpm").between(LOWEST_HR_BPM, HIGHEST_HR_BPM))
-    in_time = Window.partitionBy(*_SLICE).orderBy("elapsed_s")
-    pairs = readings_by_slice(plausible, slice_seconds, reach).select(
-        *_SLICE, F.col("elapsed_s").alias("_reading_s"), F.col("hr_bpm").alias("_hr"),
-        F.lag("elapsed_s").over(in_time).alias("_last_s"), F.lag("hr_bpm").over(in_time).alias("_last_hr"))
-    step = F.col("_reading_s") - F.col("_last_s")
-    first = F.when(step <= max_gap_s + 1, F.col("_last_s") + 1).otherwise(F.col("_reading_s"))
-    seconds = pairs.select("*", F.explode(F.sequence(first, F.col("_reading_s"))).alias("elapsed_s"))
-    measured = F.col("elapsed_s") == F.col("_reading_s")
-    between = F.col("_last_hr") + (F.col("_hr") - F.col("_last_hr")) * (F.col("elapsed_s") - F.col("_last_s")) / step
-    return seconds.select(
-        *_SLICE, "_reading_s", "elapsed_s",
-        F.when(measured, F.col("_hr").cast("double")).otherwise(between).alias("hr_bpm"), measured.alias("measured"))
+    first, last = _slice_of(second, slice_seconds), _slice_of(second + F.lit(reach), slice_seconds)
+    readings = samples.where(F.col("hr_bpm").between(LOWEST_HR_BPM, HIGHEST_HR_BPM) & second.isNotNull()).select(
+        *WORKOUT_KEY, F.explode(F.when(first == last, F.array(first)).otherwise(F.sequence(first, last))).alias("_slice"),
+        (second.cast("long") * F.lit(256) + F.col("hr_bpm")).alias("_readings"))
+    return gathered(readings, _SLICE, ["_readings"], distinct=True)
+
+
+def from_slices(slices: DataFrame, work: Callable[[int, np.ndarray, np.ndarray], Sequence[np.ndarray]],
+                columns: str) -> DataFrame:
+    """Rows made from each slice, with the key of its workout.
+
+    ``work`` takes the slice's number, its seconds in order and the smallest
+    reading of each, and returns arrays of equal length for ``columns``.
+    """
+    names = [*WORKOUT_KEY, *[c.split()[0] for c in columns.split(",")]]
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICES_AT_ONCE):
+                part = batch.slice(start, SLICES_AT_ONCE)
+                made = []
+                for number, readings in zip(part.column("_slice").to_pylist(), arrays_of(part, "_readings")):
+                    readings = np.sort(readings, kind="stable")
+                    second = readings >> 8
+                    first = np.append(True, second[1:] != second[:-1])
+                    made.append(work(number, second[first], readings[first] & 255))
+                row = pa.array(np.repeat(np.arange(len(made)), [len(m[0]) for m in made]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(c).take(row) for c in WORKOUT_KEY] + [pa.array(np.concatenate(c)) for c in zip(*made)], names)
+
+    return slices.mapInArrow(make, f"athlete string, workout_id string, {columns}")
+
+
+def bridged(second: np.ndarray, hr: np.ndarray, max_gap_s: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seconds and heart rates with short dropouts filled, and the position of the reading that each leads up to."""
+    step = np.diff(second, prepend=second[0] - 1)
+    rows = np.where(step <= max_gap_s + 1, step, 1)
+    reading = np.repeat(np.arange(len(second)), rows)
+    left = np.cumsum(rows)[reading] - 1 - np.arange(len(reading))
+    rise = np.diff(hr, prepend=hr[0])
+    between = (hr - rise)[reading] + rise[reading] * (step[reading] - left) / step[reading]
+    return second[reading] - left, np.where(left == 0, hr[reading], between), reading
+
+
+def unbroken(second: np.ndarray, length: int) -> np.ndarray:
+    """Positions at which ``length`` successive seconds start."""
+    return np.flatnonzero(second[length - 1:] - second[:max(len(second) - length + 1, 0)] == length - 1)
 
 
 def clean_hr_series(samples: DataFrame, max_gap_s: int = MAX_GAP_S, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -80,9 +134,13 @@ def clean_hr_series(samples: DataFrame, max_gap_s: int = MAX_GAP_S, slice_second
     ``max_gap_s`` seconds between two readings are bridged by a straight line
     (``measured`` is false there); longer ones stay open.
     """
-    filled = _filled_slices(samples, max_gap_s, slice_seconds, reach=max_gap_s + 1)
-    own = _slice_of(F.col("_reading_s"), slice_seconds) == F.col("_slice")
-    return filled.where(own).select(*WORKOUT_KEY, "elapsed_s", "hr_bpm", "measured")
+    def clean(number: int, second: np.ndarray, hr: np.ndarray) -> tuple[np.ndarray, ...]:
+        elapsed, curve, reading = bridged(second, hr, max_gap_s)
+        own = second[reading] // slice_seconds == number
+        return elapsed[own].astype(np.int32), curve[own], (elapsed == second[reading])[own]
+
+    return from_slices(readings_by_slice(samples, slice_seconds, reach=max_gap_s + 1), clean,
+                       "elapsed_s int, hr_bpm double, measured boolean")
 
 
 def best_hr_efforts(samples: DataFrame, durations: Sequence[int] = EFFORT_SECONDS, max_gap_s: int = MAX_GAP_S,
@@ -94,25 +152,21 @@ def best_hr_efforts(samples: DataFrame, durations: Sequence[int] = EFFORT_SECOND
     a short one. Means are rounded to a billionth, which makes equal means
     equal whatever they were summed with.
     """
+    def efforts(number: int, second: np.ndarray, hr: np.ndarray) -> tuple[np.ndarray, ...]:
+        elapsed, curve, _ = bridged(second, hr, max_gap_s)
+        total = np.append(0.0, np.cumsum(curve))
+        best = []
+        for duration in durations:
+            starts = unbroken(elapsed, duration)
+            if len(starts):
+                means = np.round((total[starts + duration] - total[starts]) / duration, 9)
+                last = len(means) - 1 - means[::-1].argmax()
+                best.append((duration, means[last], elapsed[starts[last]]))
+        found = np.array(best, np.float64).reshape(-1, 3)
+        return found[:, 0].astype(np.int32), found[:, 1], found[:, 2].astype(np.int32)
+
     # Reaches past the start of any effort that ends in the slice or in a dropout bridged at its edge.
-    filled = _filled_slices(samples, max_gap_s, slice_seconds, reach=max(durations) + 2 * (max_gap_s + 1))
-    in_time = Window.partitionBy(*_SLICE).orderBy("elapsed_s")
-    running = filled.select(*_SLICE, "elapsed_s", F.sum("hr_bpm").over(
-        in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_sum"))
-
-    def effort(seconds: int) -> Column:
-        start = F.lag("elapsed_s", seconds - 1).over(in_time)
-        total = F.col("_sum") - F.coalesce(F.lag("_sum", seconds).over(in_time), F.lit(0.0))
-        unbroken = start == F.col("elapsed_s") - F.lit(seconds - 1)
-        return F.when(unbroken, F.struct(F.round(total / seconds, 9).alias("mean_hr_bpm"), start.alias("start_s")))
-
-    names = [f"_best{seconds}" for seconds in durations]
-    efforts = running.select(*_SLICE, *[effort(seconds).alias(n) for seconds, n in zip(durations, names)])
-    per_slice = efforts.groupBy(*_SLICE).agg(*[F.max(n).alias(n) for n in names])
-    per_athlete = per_slice.groupBy("athlete").agg(*[
-        F.max(F.when(F.col(n).isNotNull(), F.struct(f"{n}.mean_hr_bpm", "workout_id", f"{n}.start_s"))).alias(n)
-        for n in names])
-    rows = F.array(*[F.struct(F.lit(seconds).alias("duration_s"), F.col(n).alias("_best"))
-                     for seconds, n in zip(durations, names)])
-    return per_athlete.select("athlete", F.inline(rows)).where("_best is not null").select(
-        "athlete", "duration_s", "_best.mean_hr_bpm", "_best.workout_id", "_best.start_s")
+    slices = readings_by_slice(samples, slice_seconds, reach=max(durations) + 2 * (max_gap_s + 1))
+    best = from_slices(slices, efforts, "duration_s int, mean_hr_bpm double, start_s int").groupBy("athlete", "duration_s").agg(
+        F.max(F.struct("mean_hr_bpm", "workout_id", "start_s")).alias("_best"))
+    return best.select("athlete", "duration_s", "_best.mean_hr_bpm", "_best.workout_id", "_best.start_s")
