@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pulsekit.operators.series import clean_hr_series
+from pulsekit.operators.series import best_hr_efforts, clean_hr_series
 
 DDL = "athlete string, workout_id string, elapsed_s int, hr_bpm int, workout_date date"
 
@@ -19,3 +19,7 @@ def plan(df):
 
 def test_cleaning_sorts_no_single_readings(spark):
     assert "Window" not in plan(clean_hr_series(samples(spark)))
+
+
+def test_efforts_sort_no_single_readings(spark):
+    assert "Window" not in plan(best_hr_efforts(samples(spark)))
