@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pulsekit.operators.personal import heart_rate_seconds
+from pulsekit.operators.personal import daily_heart_rates, heart_rate_seconds
 from pulsekit.operators.series import best_hr_efforts, clean_hr_series
 
 DDL = "athlete string, workout_id string, elapsed_s int, hr_bpm int, workout_date date"
@@ -28,3 +28,7 @@ def test_efforts_sort_no_single_readings(spark):
 
 def test_peaks_sort_no_single_readings(spark):
     assert "Window" not in plan(heart_rate_seconds(samples(spark)))
+
+
+def test_daily_counts_gather_readings_as_numbers(spark):
+    assert "collect_set" not in plan(daily_heart_rates(heart_rate_seconds(samples(spark))))
