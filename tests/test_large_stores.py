@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from pulsekit.operators.intervals import workout_intervals
 from pulsekit.operators.personal import daily_heart_rates, heart_rate_seconds
 from pulsekit.operators.series import best_hr_efforts, clean_hr_series
 
@@ -32,3 +35,8 @@ def test_peaks_sort_no_single_readings(spark):
 
 def test_daily_counts_gather_readings_as_numbers(spark):
     assert "collect_set" not in plan(daily_heart_rates(heart_rate_seconds(samples(spark))))
+
+
+def test_intervals_gather_curves_before_the_shuffle(spark):
+    series = samples(spark).withColumn("hr_bpm", F.col("hr_bpm").cast("double"))
+    assert "FlatMapGroupsInPandas" not in plan(workout_intervals(series))
