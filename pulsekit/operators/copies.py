@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import floor_seconds_between
+from pulsekit.operators.series import gathered
 from pulsekit.session import stage
 from pulsekit.sources.tables import WORKOUT_KEY
 
@@ -25,6 +26,7 @@ MIN_COMMON_S = 300
 MIN_READINGS = 5
 
 _NO_READING = -(1 << 31)
+_MISSING = 1 << 32
 _BASE = 0x9E3779B97F4A7C15
 
 _CURVE = "athlete string, workout_id string, curve string, seconds array<int>, readings array<int>, marks array<struct<mark: long, at: int>>"
@@ -89,19 +91,21 @@ def _curves(samples: DataFrame, min_common_s: int) -> DataFrame:
 
         for batch in batches:
             rows = []
-            for athlete, workout, second, reading in zip(*(batch[c] for c in ("athlete", "workout_id", "seconds", "readings"))):
-                missing = reading == _NO_READING
-                order = np.lexsort((reading, missing, second))
-                seconds, first = np.unique(second[order], return_index=True)
-                readings = reading[order][first]
+            for athlete, workout, numbers in zip(*(batch[c] for c in ("athlete", "workout_id", "_readings"))):
+                numbers = np.sort(numbers, kind="stable")
+                seconds = numbers >> 33
+                first = np.append(True, seconds[1:] != seconds[:-1])
+                seconds, readings = seconds[first].astype(np.int32), numbers[first] & ((1 << 33) - 1)
+                readings = np.where(readings == _MISSING, _NO_READING, readings - (1 << 31)).astype(np.int32)
                 digest = sha256(seconds.tobytes() + readings.tobytes()).hexdigest()
                 rows.append((athlete, workout, digest, seconds, readings, curve_marks(seconds, readings, min_common_s)))
             yield pd.DataFrame(rows, columns=["athlete", "workout_id", "curve", "seconds", "readings", "marks"])
 
-    reading = F.struct("elapsed_s", F.coalesce("hr_bpm", F.lit(_NO_READING)).alias("hr_bpm"))
-    sets = samples.where("elapsed_s is not null").groupBy(*WORKOUT_KEY).agg(F.collect_set(reading).alias("_readings"))
-    return sets.select(*WORKOUT_KEY, F.col("_readings.elapsed_s").alias("seconds"),
-                       F.col("_readings.hr_bpm").alias("readings")).mapInPandas(curves, _CURVE)
+    # A second in the upper bits, then its reading, and a missing one after all others.
+    reading = F.coalesce(F.col("hr_bpm").cast("long") + F.lit(1 << 31), F.lit(_MISSING))
+    numbers = samples.where("elapsed_s is not null").select(
+        *WORKOUT_KEY, (F.col("elapsed_s").cast("long") * F.lit(1 << 33) + reading).alias("_readings"))
+    return gathered(numbers, WORKOUT_KEY, ["_readings"], distinct=True).mapInPandas(curves, _CURVE)
 
 
 def _compared(pairs: DataFrame, curves: DataFrame, min_common_s: int) -> DataFrame:

@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pulsekit.operators.copies import _curves
 from pulsekit.operators.intervals import workout_intervals
 from pulsekit.operators.personal import daily_heart_rates, heart_rate_seconds
 from pulsekit.operators.series import best_hr_efforts, clean_hr_series
 
+
 DDL = "athlete string, workout_id string, elapsed_s int, hr_bpm int, workout_date date"
 
 
@@ -40,3 +42,7 @@ def test_daily_counts_gather_readings_as_numbers(spark):
 def test_intervals_gather_curves_before_the_shuffle(spark):
     series = samples(spark).withColumn("hr_bpm", F.col("hr_bpm").cast("double"))
     assert "FlatMapGroupsInPandas" not in plan(workout_intervals(series))
+
+
+def test_copies_gather_readings_as_numbers(spark):
+    assert "collect_set" not in plan(_curves(samples(spark), 300))
