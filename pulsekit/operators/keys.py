@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.columns import floor_seconds_between
-from pulsekit.sources.tables import SAMPLE_KEY, WORKOUT_KEY
+from pulsekit.operators.quality import seconds_by_stretch
+from pulsekit.sources.tables import WORKOUT_KEY
 
 BY_PATH = "path"
 BY_ARRIVAL = "arrival"
@@ -72,10 +73,13 @@ def conflicting_exports(read_workouts: DataFrame, read_samples: DataFrame, worko
     brings a single second has no row.
     """
     outcomes = file_outcomes(read_workouts, workouts)
-    complete = outcomes.where("is_winner and is_stored").select("source_file", *WORKOUT_KEY)
-    stored = samples.join(complete.select(*WORKOUT_KEY), list(WORKOUT_KEY), "left_semi").select(*SAMPLE_KEY).distinct()
-    bringing = (read_samples.join(complete.select("source_file"), "source_file", "left_semi")
-                .join(stored, list(SAMPLE_KEY), "left_anti").select("source_file").distinct())
+    complete = outcomes.where("is_winner and is_stored").select("source_file")
+    # Both sides as bits for each stretch of seconds, so that no join meets single samples.
+    stretch = [*WORKOUT_KEY, "_part"]
+    stored = seconds_by_stretch(samples).select(*stretch, F.col("_bits").alias("_stored"))
+    own = seconds_by_stretch(read_samples, ["source_file", *WORKOUT_KEY]).join(complete, "source_file")
+    lacking = F.col("_bits").bitwiseAND(F.bitwise_not(F.coalesce("_stored", F.lit(0)))) != 0
+    bringing = own.join(stored, stretch, "left").where(lacking).select("source_file").distinct()
     losing = outcomes.where("is_stored or not is_winner").join(bringing, "source_file", "left_anti")
     return losing.select("source_file", *WORKOUT_KEY,
                          F.when(F.col("is_stored"), "stored").otherwise("batch").alias("cause"))

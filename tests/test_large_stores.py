@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators.copies import _curves
 from pulsekit.operators.intervals import workout_intervals
+from pulsekit.operators.keys import conflicting_exports
 from pulsekit.operators.personal import daily_heart_rates, heart_rate_seconds
 from pulsekit.operators.series import best_hr_efforts, clean_hr_series
+from pulsekit.sources.tables import SAMPLES_SCHEMA, WORKOUTS_SCHEMA
 
+from .test_restore import second, table, workout
 
 DDL = "athlete string, workout_id string, elapsed_s int, hr_bpm int, workout_date date"
 
@@ -46,3 +49,12 @@ def test_intervals_gather_curves_before_the_shuffle(spark):
 
 def test_copies_gather_readings_as_numbers(spark):
     assert "collect_set" not in plan(_curves(samples(spark), 300))
+
+
+def test_conflicts_are_found_without_joining_single_samples(spark):
+    made = table(spark, [workout()], WORKOUTS_SCHEMA).withColumn("arrived_ts", F.col("start_ts"))
+    read = table(spark, [second(workout(), s) for s in (0, 64, 65)], SAMPLES_SCHEMA)
+    found = conflicting_exports(made, read, made, read)
+    assert not [line for line in plan(found).splitlines() if "Join" in line and "elapsed_s" in line]
+    assert [r.source_file for r in found.collect()] == ["a.CSV"]
+    assert conflicting_exports(made, read, made, read.where("elapsed_s < 65")).count() == 0
