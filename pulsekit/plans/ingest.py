@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.operators import keys as K
-from pulsekit.operators.quality import dedupe_samples
+from pulsekit.operators.quality import dedupe_samples, seconds_by_stretch, without_seconds
 from pulsekit.session import StageArea, stage
 from pulsekit.sources import exports as X
 from pulsekit.sources.folder import read_export_folder
@@ -101,6 +101,10 @@ class Store:
         """The stored samples of ``workouts``, as the columns of their key, whatever date they are stored under."""
         return self.samples().select(*SAMPLE_KEY).join(workouts.select(*keys).distinct(), list(keys), "left_semi")
 
+    def seconds_of(self, workouts: DataFrame, keys: Sequence[str] = WORKOUT_KEY) -> DataFrame:
+        """The stored seconds of ``workouts`` as bits for each stretch: what a join shuffles of a large store."""
+        return seconds_by_stretch(self.samples()).join(workouts.select(*keys).distinct(), list(keys), "left_semi")
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Samples range-partitioned by date and key before a write.
 
@@ -172,9 +176,7 @@ def plan_import(parsed: DataFrame, store: Store, keys: Sequence[str] = WORKOUT_K
 
     winner_files = winners.select("source_file")
     winner_samples = X.explode_samples(parsed.join(winner_files, "source_file", "left_semi"))
-    stored = store.samples_of(valid.join(winner_files, "source_file", "left_semi"), keys)
-    new_samples = stage(winner_samples.join(stored.distinct(), list(SAMPLE_KEY), "left_anti"), "new-samples",
-                        area)
+    new_samples = stage(without_seconds(winner_samples, store.seconds_of(winners, keys)), "new-samples", area)
 
     new_keys = winners.where(~F.col("is_stored")).select("source_file")
     new_workouts = stage(

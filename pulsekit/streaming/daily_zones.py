@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsekit.operators.quality import split_by_repeats
 from pulsekit.operators.zones import zone_counts
 from pulsekit.plans.ingest import ImportPlan, Store, path_exists
 from pulsekit.sources.tables import SAMPLE_KEY, WORKOUT_KEY
@@ -36,9 +37,10 @@ class DailyZoneImport(IncrementalImport):
         super().__init__(store, keys, prefix)
         self.scheme = scheme
         if not path_exists(store.spark, self._batch_path(self.totals_path, _FIRST) + "/_SUCCESS"):
-            seconds = store.samples().groupBy(*SAMPLE_KEY).agg(
-                F.min("hr_bpm").alias("hr_bpm"), F.min("workout_date").alias("day"))
-            self._add(seconds, _FIRST)
+            once, repeated = split_by_repeats(store.samples())
+            day = F.col("workout_date").alias("day")
+            self._add(once.select(*SAMPLE_KEY, "hr_bpm", day).unionByName(repeated.groupBy(*SAMPLE_KEY).agg(
+                F.min("hr_bpm").alias("hr_bpm"), F.min("workout_date").alias("day"))), _FIRST)
 
     @property
     def totals_path(self) -> str:

@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators import keys as K
+from pulsekit.operators.quality import without_seconds
 from pulsekit.plans.ingest import ImportPlan, Store, path_exists, plan_import
 from pulsekit.session import StageArea
 from pulsekit.sources import exports as X
-from pulsekit.sources.tables import EXPORTS_SCHEMA, SAMPLE_KEY, WORKOUT_KEY
+from pulsekit.sources.tables import EXPORTS_SCHEMA, WORKOUT_KEY
 
 REPORT_DIR = "_ingest_report"
 CLAIMS_DIR = "_ingest_claims"
@@ -98,9 +99,8 @@ class IncrementalImport:
         """Append the winners' rows that the store lacks: samples first, then summaries."""
         mine = parsed.join(claims.select("source_file"), "source_file", "left_semi")
         samples = X.explode_samples(mine)
-        stored = self.store.samples_of(X.valid_exports(mine), self.keys)
-        self.store.append_samples(area.stage(samples.join(stored.distinct(), list(SAMPLE_KEY), "left_anti"),
-                                             "stream-samples"))
+        stored = self.store.seconds_of(X.valid_exports(mine), self.keys)
+        self.store.append_samples(area.stage(without_seconds(samples, stored), "stream-samples"))
         summaries = X.valid_exports(mine).select(*self.store.workouts().columns)
         stored_keys = self.store.workouts().select(*self.keys).distinct()
         self.store.append_workouts(area.stage(summaries.join(stored_keys, self.keys, "left_anti"),

@@ -11,7 +11,10 @@ from pulsekit.operators.intervals import workout_intervals
 from pulsekit.operators.keys import conflicting_exports
 from pulsekit.operators.personal import daily_heart_rates, heart_rate_seconds
 from pulsekit.operators.series import best_hr_efforts, clean_hr_series
+from pulsekit.plans.ingest import Store
 from pulsekit.sources.tables import SAMPLES_SCHEMA, WORKOUTS_SCHEMA
+from pulsekit.sources.zones import ZoneScheme
+from pulsekit.streaming.daily_zones import DailyZoneImport
 
 from .test_restore import second, table, workout
 
@@ -58,3 +61,13 @@ def test_conflicts_are_found_without_joining_single_samples(spark):
     assert not [line for line in plan(found).splitlines() if "Join" in line and "elapsed_s" in line]
     assert [r.source_file for r in found.collect()] == ["a.CSV"]
     assert conflicting_exports(made, read, made, read.where("elapsed_s < 65")).count() == 0
+
+
+def test_first_daily_totals_group_only_repeated_seconds(spark, scratch_dir, monkeypatch):
+    added = []
+    monkeypatch.setattr(DailyZoneImport, "_add", lambda self, seconds, batch: added.append(seconds))
+    rows = [second(workout(), s, hr_bpm=100 + s) for s in (0, 1, 1)] + [second(workout(athlete="Bob"), 0, hr_bpm=90)]
+    store = Store(spark, scratch_dir).create(table(spark, [workout()], WORKOUTS_SCHEMA), table(spark, rows, SAMPLES_SCHEMA))
+    DailyZoneImport(store, ZoneScheme(((1, 120), (2, 200))))
+    assert "Union" in plan(added[0])
+    assert sorted((r.athlete, r.elapsed_s, r.hr_bpm) for r in added[0].collect()) == [("Ann", 0, 100), ("Ann", 1, 101), ("Bob", 0, 90)]
