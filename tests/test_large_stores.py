@@ -12,6 +12,7 @@ from pulsekit.operators.keys import conflicting_exports
 from pulsekit.operators.personal import daily_heart_rates, heart_rate_seconds
 from pulsekit.operators.series import best_hr_efforts, clean_hr_series
 from pulsekit.plans.ingest import Store
+from pulsekit.plans.restore import restore_exports
 from pulsekit.sources.tables import SAMPLES_SCHEMA, WORKOUTS_SCHEMA
 from pulsekit.sources.zones import ZoneScheme
 from pulsekit.streaming.daily_zones import DailyZoneImport
@@ -71,3 +72,10 @@ def test_first_daily_totals_group_only_repeated_seconds(spark, scratch_dir, monk
     DailyZoneImport(store, ZoneScheme(((1, 120), (2, 200))))
     assert "Union" in plan(added[0])
     assert sorted((r.athlete, r.elapsed_s, r.hr_bpm) for r in added[0].collect()) == [("Ann", 0, 100), ("Ann", 1, 101), ("Bob", 0, 90)]
+
+
+def test_restored_texts_are_stored_once(spark, scratch_dir):
+    report = restore_exports(table(spark, [workout()], WORKOUTS_SCHEMA), table(spark, [second(workout(), 0)], SAMPLES_SCHEMA), scratch_dir)
+    assert "content" not in spark.read.parquet(*report.inputFiles()).columns
+    with open(report.first().source_file, encoding="utf-8", newline="") as file:
+        assert file.read() == report.first().content
