@@ -14,11 +14,22 @@ from pyspark.sql import functions as F
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _empty_files(listing) -> list[tuple]:
-    """Files without content, as rows of ``_FILE``; Spark's readers pass over them."""
+def _empty_files(files: DataFrame, file_system) -> list[tuple]:
+    """Those of the listed ``files`` that have no content, as rows of ``_FILE``; Spark's readers pass over them.
+
+    Only these are looked up one by one, since a call for each file of a large
+    folder takes longer than reading it.
+    """
+    spark, jvm = files.sparkSession, files.sparkSession.sparkContext._jvm
+    # Names are escaped, so none holds a line break.
+    names = jvm.org.apache.hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
+    listed = spark.createDataFrame([(name,) for name in names.split("\n") if name], "name string")
+    # A local file's name may start with one slash or three.
+    listed, read = (df.select(F.regexp_replace(name, "^([^/:]+):///", "$1:/").alias("name"))
+                    for df, name in ((listed, "name"), (files, "_metadata.file_path")))
     found = []
-    while listing.hasNext():
-        file = listing.next()
+    for row in listed.join(read, "name", "left_anti").collect():
+        file = file_system.getFileStatus(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.name)))
         if file.getLen() == 0:
             changed = datetime.fromtimestamp(file.getModificationTime() / 1000)
             found.append((file.getPath().toString(), changed, 0, bytearray()))
@@ -40,7 +51,7 @@ def read_export_folder(spark: SparkSession, folder: str, stream: bool = False) -
     reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_FILE)
     files = reader.option("recursiveFileLookup", "true").load(folder)
     if not stream:
-        files = files.union(spark.createDataFrame(_empty_files(file_system.listFiles(path, True)), _FILE))
+        files = files.union(spark.createDataFrame(_empty_files(files, file_system), _FILE))
     name = F.substring("path", len(root.rstrip("/")) + 1, 1 << 30)
     return files.select(
         F.xxhash64(name).alias("file_id"), name.alias("file_path"),

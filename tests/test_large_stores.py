@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from pulsekit.operators.personal import daily_heart_rates, heart_rate_seconds
 from pulsekit.operators.series import best_hr_efforts, clean_hr_series
 from pulsekit.plans.ingest import Store
 from pulsekit.plans.restore import restore_exports
+from pulsekit.sources.folder import _FILE, _empty_files
 from pulsekit.sources.tables import SAMPLES_SCHEMA, WORKOUTS_SCHEMA
 from pulsekit.sources.zones import ZoneScheme
 from pulsekit.streaming.daily_zones import DailyZoneImport
@@ -64,6 +66,25 @@ def test_conflicts_are_found_without_joining_single_samples(spark):
     assert conflicting_exports(made, read, made, read.where("elapsed_s < 65")).count() == 0
 
 
+def test_only_files_without_content_are_looked_up_one_by_one(spark, scratch_dir):
+    for name, content in {"a b+ö.CSV": "", "full.CSV": "x", "other.CSV": "y"}.items():
+        with open(os.path.join(scratch_dir, name), "w") as out:
+            out.write(content)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(scratch_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    class Counted:
+        asked = 0
+
+        def getFileStatus(self, file):
+            self.asked += 1
+            return files.getFileStatus(file)
+
+    counted = Counted()
+    found = _empty_files(spark.read.format("binaryFile").schema(_FILE).load(scratch_dir), counted)
+    assert [f[0].rpartition("/")[2] for f in found] == ["a b+ö.CSV"] and counted.asked == 1
+
+
 def test_first_daily_totals_group_only_repeated_seconds(spark, scratch_dir, monkeypatch):
     added = []
     monkeypatch.setattr(DailyZoneImport, "_add", lambda self, seconds, batch: added.append(seconds))
