@@ -2,9 +2,9 @@
 
 A workout's seconds are needed in order. They are cut into slices of
 ``SLICE_SECONDS``, so however long a workout is, a task holds one slice of it.
-``readings_by_slice`` gathers the distinct readings of a slice in one array of
-numbers: copies of a reading fold before the shuffle, which carries eight bytes
-for each reading, and every later step on the slice works on its array.
+``readings_by_slice`` packs the readings of a slice: copies of a second fold
+before the shuffle, which carries one byte for each second and a few numbers
+for each stretch without a gap. Every later step works on a slice's arrays.
 
 Steps that look back across the edge of a slice get the readings shortly
 before it as well (``reach``), so no second pass has to join the slices again.
@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ SLICE_SECONDS = 16384
 # Readings outside this range are artefacts of the strap.
 LOWEST_HR_BPM, HIGHEST_HR_BPM = 1, 250
 
+# Stands for a missing reading among packed ones; above all others, so that a copy with a reading comes first.
+_NO_READING = 255
+
 # Longest dropout, in seconds, that the cleaned series bridges.
 MAX_GAP_S = 10
 
@@ -67,22 +71,84 @@ def arrays_of(batch: pa.RecordBatch, column: str) -> list[np.ndarray]:
     return np.split(lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().to_numpy())[:-1])
 
 
-def _slice_of(second: Column, slice_seconds: int) -> Column:
-    return F.floor(second / F.lit(slice_seconds))
-
-
-def readings_by_slice(samples: DataFrame, slice_seconds: int = SLICE_SECONDS, reach: int = 0) -> DataFrame:
-    """The distinct plausible readings of each ``_slice`` of a workout, as numbers: 256 times the second plus the rate.
+def _packed(batch: pa.RecordBatch, slice_seconds: int, reach: int) -> pa.RecordBatch:
+    """The rows of a batch with one row for each slice, as ``readings_by_slice`` packs them."""
+    number = batch.column("_reading").to_numpy()
+    second = number >> 8
+    last = (second + reach) // slice_seconds
+    copies = last - second // slice_seconds + 1
+    row = np.repeat(np.arange(len(number)), copies)
+    part = last[row] - (np.cumsum(copies)[row] - 1 - np.arange(len(row)))
+    athlete, workout = (batch.column(c).dictionary_encode(null_encoding="encode") for c in WORKOUT_KEY)
+    key = athlete.indices.to_numpy().astype(np.int64) * len(workout.dictionary) + workout.indices.to_numpy()
+    place = key[row] * (part.max() - part.min() + 1) + part - part.min()
+
+    order = np.lexsort((number[row], place))
+    row, part, place = row[order], part[order], place[order]
+    number, second = number[row], second[row]
+    new = np.append(True, place[1:] != place[:-1])
+    columns = {}
+    if "day" in batch.schema.names:
+        unknown = np.iinfo(np.int32).max
+        days = batch.column("day").cast(pa.int32()).fill_null(unknown).to_numpy()
+        least = np.minimum.reduceat(days[row], np.flatnonzero(new))
+        columns["day"] = pa.array(least, mask=least == unknown)
+    first = new | np.append(True, second[1:] != second[:-1])
+    row, part, number, second, new = row[first], part[first], number[first], second[first], new[first]
+    starts = np.flatnonzero(new)
+    stretches = np.flatnonzero(new | np.append(True, second[1:] != second[:-1] + 1))
+    lists = np.append(np.searchsorted(stretches, starts), len(stretches)).astype(np.int32)
+    bounds = np.append(starts, len(number)).astype(np.int32)
+    lengths = np.diff(np.append(stretches, len(number)))
+    return pa.RecordBatch.from_pydict({
+        **{c: batch.column(c).take(pa.array(row[starts])) for c in WORKOUT_KEY}, "_slice": part[starts], **columns,
+        "_starts": pa.ListArray.from_arrays(lists, second[stretches].astype(np.int32)),
+        "_lengths": pa.ListArray.from_arrays(lists, lengths.astype(np.int32)),
+        "_rates": pa.Array.from_buffers(pa.binary(), len(starts), [
+            None, pa.py_buffer(bounds), pa.py_buffer((number & 255).astype(np.uint8))])})
+
+
+def readings_by_slice(samples: DataFrame, slice_seconds: int = SLICE_SECONDS, reach: int = 0, dated: bool = False) -> DataFrame:
+    """The smallest plausible reading of each second, packed for each ``_slice`` of a workout; ``slices_of`` unpacks them.
 
     A reading also goes to each later slice that starts within ``reach``
-    seconds after it.
+    seconds after it. With ``dated``, ``day`` is the smallest ``workout_date``
+    of a slice's rows, and rows without a reading count for it too; those
+    without a second belong to the first slice.
     """
-    second = F.col("elapsed_s")
-    first, last = _slice_of(second, slice_seconds), _slice_of(second + F.lit(reach), slice_seconds)
-    readings = samples.where(F.col("hr_bpm").between(LOWEST_HR_BPM, HIGHEST_HR_BPM) & second.isNotNull()).select(
-        *WORKOUT_KEY, F.explode(F.when(first == last, F.array(first)).otherwise(F.sequence(first, last))).alias("_slice"),
-        (second.cast("long") * F.lit(256) + F.col("hr_bpm")).alias("_readings"))
-    return gathered(readings, _SLICE, ["_readings"], distinct=True)
+    plausible = F.col("hr_bpm").between(LOWEST_HR_BPM, HIGHEST_HR_BPM) & F.col("elapsed_s").isNotNull()
+    second = F.coalesce(F.col("elapsed_s"), F.lit(0)).cast("long") * F.lit(256)
+    reading = second + F.when(plausible, F.col("hr_bpm")).otherwise(F.lit(_NO_READING))
+    days = [F.col("workout_date").alias("day")] if dated else []
+    rows = (samples if dated else samples.where(plausible)).select(*WORKOUT_KEY, reading.alias("_reading"), *days)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _packed(batch, slice_seconds, reach)
+
+    packed = rows.mapInArrow(pack, "athlete string, workout_id string, _slice long, " + "day int, " * dated
+                             + "_starts array<int>, _lengths array<int>, _rates binary")
+    return packed.groupBy(*_SLICE).agg(F.collect_list(F.struct("_starts", "_lengths", "_rates")).alias("_parts"),
+                                       *[F.min("day").alias("day") for _ in days])
+
+
+def slices_of(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The number of each slice, its seconds in order and the smallest reading of each; for ``SLICES_AT_ONCE`` rows."""
+    lists = batch.column("_parts")
+    starts, lengths, rates = lists.flatten().flatten()
+    lengths = lengths.flatten().to_numpy()
+    row = np.repeat(np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), pc.binary_length(rates).to_numpy())
+    second = np.repeat(starts.flatten().to_numpy() - np.cumsum(lengths) + lengths, lengths) + np.arange(len(row))
+    # A slice, a second and its reading as one number, so that one sort puts all of them in order.
+    number = (row << 40) + ((second + (1 << 31)) << 8) + np.frombuffer(b"".join(rates.to_pylist()), np.uint8)
+    number.sort(kind="stable")
+    number = number[np.append(True, number[1:] >> 8 != number[:-1] >> 8)]
+    number = number[number & 255 != _NO_READING]
+    second, hr = (number >> 8 & (1 << 32) - 1) - (1 << 31), number & 255
+    bounds = np.searchsorted(number, np.arange(len(lists) + 1) << 40)
+    for slice_number, start, end in zip(batch.column("_slice").to_pylist(), bounds, bounds[1:]):
+        yield slice_number, second[start:end], hr[start:end]
 
 
 def from_slices(slices: DataFrame, work: Callable[[int, np.ndarray, np.ndarray], Sequence[np.ndarray]],
@@ -98,12 +164,7 @@ def from_slices(slices: DataFrame, work: Callable[[int, np.ndarray, np.ndarray],
         for batch in batches:
             for start in range(0, batch.num_rows, SLICES_AT_ONCE):
                 part = batch.slice(start, SLICES_AT_ONCE)
-                made = []
-                for number, readings in zip(part.column("_slice").to_pylist(), arrays_of(part, "_readings")):
-                    readings = np.sort(readings, kind="stable")
-                    second = readings >> 8
-                    first = np.append(True, second[1:] != second[:-1])
-                    made.append(work(number, second[first], readings[first] & 255))
+                made = [work(*found) for found in slices_of(part)]
                 row = pa.array(np.repeat(np.arange(len(made)), [len(m[0]) for m in made]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c).take(row) for c in WORKOUT_KEY] + [pa.array(np.concatenate(c)) for c in zip(*made)], names)
@@ -127,6 +188,15 @@ def unbroken(second: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero(second[length - 1:] - second[:max(len(second) - length + 1, 0)] == length - 1)
 
 
+def lowest_of(values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest of each ``length`` successive values."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def clean_hr_series(samples: DataFrame, max_gap_s: int = MAX_GAP_S, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Each workout's heart-rate curve, one row a second, without repeats and artefacts.
 

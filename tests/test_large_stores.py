@@ -11,7 +11,7 @@ from pulsekit.operators.copies import _curves
 from pulsekit.operators.intervals import workout_intervals
 from pulsekit.operators.keys import conflicting_exports
 from pulsekit.operators.personal import daily_heart_rates, heart_rate_seconds
-from pulsekit.operators.series import best_hr_efforts, clean_hr_series
+from pulsekit.operators.series import best_hr_efforts, clean_hr_series, readings_by_slice
 from pulsekit.plans.ingest import Store
 from pulsekit.plans.restore import restore_exports
 from pulsekit.sources.folder import _FILE, _empty_files
@@ -40,6 +40,12 @@ def test_efforts_sort_no_single_readings(spark):
     assert "Window" not in plan(best_hr_efforts(samples(spark)))
 
 
+def test_a_second_is_shuffled_as_one_byte(spark):
+    twice = samples(spark).unionAll(samples(spark)).coalesce(1)
+    parts = [p for r in readings_by_slice(twice).collect() for p in r["_parts"]]
+    assert [(p["_starts"], p["_lengths"], len(p["_rates"])) for p in parts] == [([0], [200], 200)]
+
+
 def test_peaks_sort_no_single_readings(spark):
     assert "Window" not in plan(heart_rate_seconds(samples(spark)))
 
