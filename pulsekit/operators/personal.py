@@ -1,21 +1,23 @@
 """Zone thresholds and heart-rate levels that follow an athlete over time.
 
 Samples are read once and reduced to the seconds at each heart rate of each
-workout, a few hundred rows however long it is. Thresholds, zones and levels
+workout, one row with a few hundred numbers however long it is. Thresholds, zones and levels
 all follow from these counts. What is put in order of time is one row for each
 day of an athlete's calendar, never workouts or samples.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekit.operators.series import HIGHEST_HR_BPM, SLICE_SECONDS, from_slices, readings_by_slice, unbroken
+from pulsekit.operators.series import (
+    HIGHEST_HR_BPM, SLICE_SECONDS, SLICES_AT_ONCE, lowest_of, readings_by_slice, slices_of, unbroken)
 from pulsekit.sources.tables import WORKOUT_KEY
 from pulsekit.sources.zones import ZoneScheme
 
@@ -28,27 +30,37 @@ LEVEL_PERCENTS = (50, 95)
 
 
 def heart_rate_seconds(samples: DataFrame, held_s: int = HELD_SECONDS, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Measured ``seconds`` of each workout at each ``hr_bpm``, and its ``day``.
+    """One row for each workout with its ``day``, its peak and its measured ``seconds`` at each ``hr_bpm``.
 
     A second's reading is its smallest plausible one, and a workout's day its
     smallest date. ``held_bpm`` is the highest rate that ``held_s`` successive
-    seconds ending at such a second all reach, null if there are none.
+    seconds all reach, null if there are none. ``counts`` holds pairs of
+    ``hr_bpm`` and ``seconds``; a rate may have several, which add up.
     """
-    def count(number: int, second: np.ndarray, hr: np.ndarray) -> tuple[np.ndarray, ...]:
-        held = np.zeros(HIGHEST_HR_BPM + 1, np.int64)
-        starts = unbroken(second, held_s)
-        if len(starts):
-            lowest = np.lib.stride_tricks.sliding_window_view(hr, held_s).min(axis=1)
-            np.maximum.at(held, hr[starts + held_s - 1], lowest[starts])
-        seconds = np.bincount(hr[second // slice_seconds == number], minlength=len(held))
-        rates = np.flatnonzero(seconds + held)
-        return rates.astype(np.int32), seconds[rates], held[rates].astype(np.int32)
-
-    slices = readings_by_slice(samples, slice_seconds, reach=held_s - 1)
-    counts = from_slices(slices, count, "hr_bpm int, seconds long, held_bpm int").groupBy(*WORKOUT_KEY, "hr_bpm").agg(
-        F.sum("seconds").alias("seconds"), F.nullif(F.max("held_bpm"), F.lit(0)).alias("held_bpm"))
-    days = samples.groupBy(*WORKOUT_KEY).agg(F.min("workout_date").alias("day"))
-    return counts.join(days, list(WORKOUT_KEY)).select(*WORKOUT_KEY, "day", "hr_bpm", "seconds", "held_bpm")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICES_AT_ONCE):
+                part = batch.slice(start, SLICES_AT_ONCE)
+                peaks, rates, seconds = [], [], []
+                for number, second, hr in slices_of(part):
+                    starts = unbroken(second, held_s)
+                    peaks.append(int(lowest_of(hr, held_s)[starts].max()) if len(starts) else None)
+                    counted = np.bincount(hr[second // slice_seconds == number])
+                    rates.append(np.flatnonzero(counted))
+                    seconds.append(counted[rates[-1]])
+                bounds = np.cumsum([0, *map(len, rates)]).astype(np.int32)
+                counts = pa.StructArray.from_arrays(
+                    [pa.array(np.concatenate(c).astype(np.int32)) for c in (rates, seconds)], ["hr_bpm", "seconds"])
+                yield pa.RecordBatch.from_arrays(
+                    [*[part.column(c) for c in (*WORKOUT_KEY, "day")], pa.array(peaks, pa.int32()),
+                     pa.ListArray.from_arrays(bounds, counts)], [*WORKOUT_KEY, "day", "held_bpm", "counts"])
+
+    slices = readings_by_slice(samples, slice_seconds, reach=held_s - 1, dated=True)
+    workouts = slices.mapInArrow(count, "athlete string, workout_id string, day int, held_bpm int, "
+                                 "counts array<struct<hr_bpm: int, seconds: int>>").groupBy(*WORKOUT_KEY).agg(
+        F.date_from_unix_date(F.min("day")).alias("day"), F.max("held_bpm").alias("held_bpm"),
+        F.flatten(F.collect_list("counts")).alias("counts"))
+    return workouts.where(F.size("counts") > 0)
 
 
 def _uppers(scheme: ZoneScheme, peak: Column) -> list[Column]:
@@ -95,13 +107,15 @@ def personal_zone_seconds(seconds: DataFrame, thresholds: DataFrame, scheme: Zon
     zone = F.lit(scheme.top)
     for label, upper in reversed(list(zip(scheme.labels[:-1], _uppers(scheme, F.col("peak_bpm"))))):
         zone = F.when(F.col("hr_bpm") < upper, label).otherwise(zone)
-    return dated.groupBy(*WORKOUT_KEY, zone.alias("zone")).agg(
+    counts = dated.select(*WORKOUT_KEY, "peak_bpm", F.inline("counts"))
+    return counts.groupBy(*WORKOUT_KEY, zone.alias("zone")).agg(
         F.sum("seconds").alias("seconds"), F.first("peak_bpm").alias("peak_bpm"))
 
 
 def daily_heart_rates(seconds: DataFrame) -> DataFrame:
     """How many ``readings`` each athlete has at each heart rate on each day; any period's levels follow from these."""
-    return seconds.groupBy("athlete", "day", "hr_bpm").agg(F.sum("seconds").alias("readings"))
+    counts = seconds.select("athlete", "day", F.inline("counts"))
+    return counts.groupBy("athlete", "day", "hr_bpm").agg(F.sum("seconds").alias("readings"))
 
 
 def hr_quantile_trend(daily: DataFrame, window_days: int = LEVEL_DAYS, percents: Sequence[int] = LEVEL_PERCENTS) -> DataFrame:

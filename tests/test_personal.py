@@ -60,6 +60,13 @@ def test_personal_zones_match_the_plain_version(spark, seed, slice_seconds):
     assert {(r.athlete, r.workout_id, r.zone, r.peak_bpm): r.seconds for r in found} == expected
 
 
+def test_a_workout_is_one_row_dated_by_all_its_samples(spark):
+    rows = [("Ann", "a", DAY, s, 100 + s % 2) for s in range(10)] + [("Ann", "a", DAY - dt.timedelta(1), 900, None)]
+    found = P.heart_rate_seconds(spark.createDataFrame(rows, DDL), 5, 50).collect()
+    assert [(r.day, r.held_bpm, sorted(map(tuple, r.counts))) for r in found] == [
+        (DAY - dt.timedelta(1), 100, [(100, 5), (101, 5)])]
+
+
 def test_thresholds_change_the_day_after_a_higher_peak(spark):
     rows = [("Ann", str(d), DAY + dt.timedelta(d), s, hr) for d, hr in ((0, 150), (1, 140), (5, 160)) for s in range(60)]
     thresholds = P.personal_thresholds(P.heart_rate_seconds(spark.createDataFrame(rows, DDL)), ZONES)
