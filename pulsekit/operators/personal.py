@@ -11,13 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.operators.series import (
-    HIGHEST_HR_BPM, SLICE_SECONDS, SLICES_AT_ONCE, lowest_of, readings_by_slice, slices_of, unbroken)
+    HIGHEST_HR_BPM, SLICE_SECONDS, SLICES_AT_ONCE, arrays_of, gathered, lowest_of, readings_by_slice, slices_of, unbroken)
 from pulsekit.sources.tables import WORKOUT_KEY
 from pulsekit.sources.zones import ZoneScheme
 
@@ -114,7 +113,8 @@ def personal_zone_seconds(seconds: DataFrame, thresholds: DataFrame, scheme: Zon
 
 def daily_heart_rates(seconds: DataFrame) -> DataFrame:
     """How many ``readings`` each athlete has at each heart rate on each day; any period's levels follow from these."""
-    counts = seconds.select("athlete", "day", F.inline("counts"))
+    # Workouts are sent to their day as single rows, not as one for each heart rate.
+    counts = seconds.select("athlete", "day", "counts").repartition("athlete", "day").select("athlete", "day", F.inline("counts"))
     return counts.groupBy("athlete", "day", "hr_bpm").agg(F.sum("seconds").alias("readings"))
 
 
@@ -125,18 +125,26 @@ def hr_quantile_trend(daily: DataFrame, window_days: int = LEVEL_DAYS, percents:
     it. ``hr_bpm`` is the smallest of them that covers the percentage. One task
     works on an athlete, with one row of counts for each day of their calendar.
     """
-    def trend(counts: pd.DataFrame) -> pd.DataFrame:
-        days, row = np.unique(counts["_day"], return_inverse=True)
-        table = np.zeros((len(days) + 1, HIGHEST_HR_BPM + 1), np.int64)
-        table[row + 1, counts["hr_bpm"]] = counts["readings"]
-        until = table.cumsum(axis=0)
-        window = until[1:] - until[np.searchsorted(days, days - window_days + 1)]
-        covered = window.cumsum(axis=1)
-        total = covered[:, -1]
-        return pd.concat([pd.DataFrame({
-            "athlete": counts["athlete"].iloc[0], "_day": days, "percent": percent, "readings": total,
-            "hr_bpm": ((covered > 0) & (covered * 100 >= percent * total[:, None])).argmax(axis=1)}) for percent in percents])
-
-    found = daily.select("athlete", F.unix_date("day").alias("_day"), "hr_bpm", "readings").groupBy("athlete").applyInPandas(
-        trend, "athlete string, _day int, percent int, hr_bpm int, readings long")
+    def trend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for day, hr, readings in zip(*(arrays_of(batch, c) for c in ("_day", "hr_bpm", "readings"))):
+                days, row = np.unique(day, return_inverse=True)
+                table = np.zeros((len(days) + 1, HIGHEST_HR_BPM + 1), np.int64)
+                table[row + 1, hr] = readings
+                until = table.cumsum(axis=0)
+                window = until[1:] - until[np.searchsorted(days, days - window_days + 1)]
+                covered = window.cumsum(axis=1)
+                total = covered[:, -1]
+                found += [(days, np.full(len(days), percent, np.int32), total, (
+                    (covered > 0) & (covered * 100 >= percent * total[:, None])).argmax(axis=1).astype(np.int32))
+                    for percent in percents]
+            row = np.repeat(np.arange(len(found)) // len(percents), [len(f[0]) for f in found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("athlete").take(pa.array(row)), *[pa.array(np.concatenate(c)) for c in zip(*found)]],
+                ["athlete", "_day", "percent", "readings", "hr_bpm"])
+
+    counts = daily.select("athlete", F.unix_date("day").alias("_day"), "hr_bpm", "readings")
+    found = gathered(counts, ["athlete"], ["_day", "hr_bpm", "readings"]).mapInArrow(
+        trend, "athlete string, _day int, percent int, readings long, hr_bpm int")
     return found.select("athlete", F.date_from_unix_date("_day").alias("day"), "percent", "hr_bpm", "readings")

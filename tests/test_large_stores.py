@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulsekit.operators.copies import _curves
 from pulsekit.operators.intervals import workout_intervals
 from pulsekit.operators.keys import conflicting_exports
-from pulsekit.operators.personal import daily_heart_rates, heart_rate_seconds
+from pulsekit.operators.personal import daily_heart_rates, heart_rate_seconds, hr_quantile_trend
 from pulsekit.operators.series import best_hr_efforts, clean_hr_series, readings_by_slice
 from pulsekit.plans.ingest import Store
 from pulsekit.plans.restore import restore_exports
@@ -54,6 +54,11 @@ def test_daily_counts_gather_readings_as_numbers(spark):
     assert "collect_set" not in plan(daily_heart_rates(heart_rate_seconds(samples(spark))))
 
 
+def test_levels_gather_counts_before_the_shuffle(spark):
+    daily = daily_heart_rates(heart_rate_seconds(samples(spark)))
+    assert "FlatMapGroupsInPandas" not in plan(hr_quantile_trend(daily))
+
+
 def test_intervals_gather_curves_before_the_shuffle(spark):
     series = samples(spark).withColumn("hr_bpm", F.col("hr_bpm").cast("double"))
     assert "FlatMapGroupsInPandas" not in plan(workout_intervals(series))
