@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -90,6 +91,25 @@ def test_perplexity_equals_its_definition(spark, order):
     assert not got
 
 
+def test_scoring_leaves_no_shuffled_sequences_on_disk(spark):
+    def held():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f.getPath(): f.length() for f in (files.apply(i) for i in range(files.size())) if f.getName().startswith("shuffle_")}
+
+    texts = [prose(i, 2000, 0) for i in range(40)]
+    docs = documents(spark, [*enumerate(texts)])
+    before = held()
+    scores = perplexity.score_perplexity(docs, perplexity.fit_model(docs))
+    assert scores.count() == len(texts)
+    # Spark removes them in the background.
+    for _ in range(50):
+        left = sum(size for path, size in held().items() if path not in before)
+        if left < sum(map(len, texts)) / 10:
+            break
+        time.sleep(0.2)
+    assert left < sum(map(len, texts)) / 10
+
+
 def test_quality_keeps_text_like_the_trusted(spark):
     # Invented phrases in any order are good text; the same words shuffled are not.
     phrases = [prose(i, 6, 0).replace("\n", " ") for i in range(40)]
